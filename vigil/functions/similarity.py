@@ -130,11 +130,80 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(best, partial_token_ratio(a, b) * UNBASE_SCALE * partial_scale)
 
 
-def rank_candidates(name: str, candidates: list[tuple[str, str]], k: int) -> list[tuple[str, float]]:
-    """Top ``k`` ``(candidate, score)`` by score, ties by candidate text.
-
-    ``candidates`` holds ``(original, normalised)`` pairs.
+class Matcher:
+    """Scores one name against a fixed candidate list, with per-candidate work done once.
+
+    For every candidate the normalised text, its sorted-token form, token set
+    and LCS bit masks are prepared up front.  Per pair, the full-string and
+    sorted-token LCS are computed; the token-set score differs from the
+    token-sort score only when the two share a token; and the costly
+    best-window scores are only computed when their LCS-based upper bound
+    ``200 L / (m + L)`` could still change the ranking.
     """
+
+    def __init__(self, candidates: list[str]):
+        self.entries = []
+        for orig in candidates:
+            norm = normalise(orig)
+            tokens = set(norm.split())
+            srt = _sorted_tokens(tokens) if tokens else ""
+            self.entries.append((orig, norm, tokens, srt, _masks(norm), _masks(srt)))
+
+    def _bounds(self, key: str, ktokens: set, ksorted: str, entry) -> tuple[float, float]:
+        """(lower, upper) bounds of the pair's score; equal when the score is already exact."""
+        orig, norm, tokens, srt, masks, smasks = entry
+        if not key or not norm:
+            return 0.0, 0.0
+        lk, ln = len(key), len(norm)
+        lcs = _lcs_with(masks, ln, key)
+        base = 200.0 * lcs / (lk + ln)
+        slcs = _lcs_with(smasks, len(srt), ksorted) if srt and ksorted else 0
+        common = bool(ktokens & tokens)
+        len_ratio = max(lk, ln) / min(lk, ln)
+        if len_ratio < 1.5:
+            token = 200.0 * slcs / (len(srt) + len(ksorted)) if (srt or ksorted) else 100.0
+            if common:
+                token = max(token, token_set_ratio(key, norm))
+            exact = max(base, token * UNBASE_SCALE)
+            return exact, exact
+        scale = 0.9 if len_ratio < 8.0 else 0.6
+        lower = max(base, 100.0 * UNBASE_SCALE * scale) if common else base
+        upper = max(lower, scale * 200.0 * lcs / (min(lk, ln) + lcs) if lcs else 0.0)
+        if not common and slcs:
+            upper = max(upper, UNBASE_SCALE * scale * 200.0 * slcs / (min(len(srt), len(ksorted)) + slcs))
+        return lower, upper
+
+    def score(self, key: str, entry) -> float:
+        """The exact weighted score of one pair."""
+        return weighted_ratio(key, entry[1])
+
+    def top(self, name: str, k: int) -> list[tuple[str, float]]:
+        """The ``k`` best ``(candidate, score)``, highest first, ties by candidate text."""
+        key = normalise(name)
+        ktokens = set(key.split())
+        ksorted = _sorted_tokens(ktokens)
+        exact: list[tuple[float, str]] = []
+        pending = []
+        for entry in self.entries:
+            lower, upper = self._bounds(key, ktokens, ksorted, entry)
+            if lower == upper:
+                exact.append((lower, entry[0]))
+            else:
+                pending.append((upper, entry))
+        exact.sort(key=lambda p: (-p[0], p[1]))
+        kept = exact[:k]
+        pending.sort(key=lambda p: -p[0])
+        for upper, entry in pending:
+            if len(kept) == k and upper < kept[-1][0]:
+                break
+            kept.append((self.score(key, entry), entry[0]))
+            kept.sort(key=lambda p: (-p[0], p[1]))
+            del kept[k:]
+        return [(n, sc) for sc, n in kept]
+
+
+def rank_candidates(name: str, candidates: list[tuple[str, str]], k: int) -> list[tuple[str, float]]:
+    """Top ``k`` ``(candidate, score)`` by score, ties by candidate text (reference implementation)."""
     key = normalise(name)
     scored = [(orig, weighted_ratio(key, norm)) for orig, norm in candidates]
     scored.sort(key=lambda p: (-p[1], p[0]))

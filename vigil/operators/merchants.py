@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
-from vigil.functions.similarity import normalise, rank_candidates, weighted_ratio
+from vigil.functions.similarity import Matcher, weighted_ratio
 
 MAX_ALLOWLIST = 100_000
 WHITESPACE_EDGES = r"^\s+|\s+$"
@@ -64,14 +64,17 @@ def prefix_flag(column: str) -> Column:
 
 def _fuzzy_table(keys: DataFrame, allow: list[tuple[str, str]], cfg: Settings) -> DataFrame:
     """Best match and suggestions for each distinct name key, scored in Arrow batches."""
-    candidates = [(name, normalise(name)) for name, _ in allow]
+    names = [name for name, _ in allow]
     k, cutoff = cfg.suggestions, cfg.fuzzy_cutoff
+    spark = keys.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def score(batches):
+        matcher = Matcher(names)
         for pdf in batches:
             best_name, best_score, sugg = [], [], []
             for raw in pdf["_raw"]:
-                top = rank_candidates(raw or "", candidates, max(k, 1))
+                top = matcher.top(raw or "", max(k, 1))
                 if top and top[0][1] >= cutoff:
                     best_name.append(top[0][0]), best_score.append(top[0][1])
                 else:
@@ -80,7 +83,9 @@ def _fuzzy_table(keys: DataFrame, allow: list[tuple[str, str]], cfg: Settings) -
             yield pd.DataFrame({"_raw": pdf["_raw"], "fuzzy_name": best_name, "fuzzy_score": best_score, "suggestions": sugg})
 
     schema = "_raw string, fuzzy_name string, fuzzy_score double, suggestions array<struct<name:string,score:double>>"
-    return keys.mapInPandas(score, schema)
+    # Distinct names are few bytes but much CPU: spread them over a fixed
+    # number of tasks so adaptive coalescing cannot fold them into one.
+    return keys.repartition(tasks).mapInPandas(score, schema)
 
 
 def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
