@@ -1,14 +1,18 @@
 """Geodesic distance on the WGS-84 ellipsoid as a Spark expression.
 
 Vincenty's inverse method (Survey Review, 1975) iterates on the longitude
-difference on the auxiliary sphere.  Each step of the iteration is a projected
-column, so the work stays in Spark's generated code; six steps settle every
-pair that is not nearly antipodal to well below a millimetre.
+difference on the auxiliary sphere until it settles (to well below a
+millimetre for every pair that is not nearly antipodal).
 """
 
 from __future__ import annotations
 
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,60 +32,70 @@ def coordinates_valid(lat: str | Column, lon: str | Column) -> Column:
     return la.isNotNull() & lo.isNotNull() & (F.abs(la) <= 90) & (F.abs(lo) <= 180) & ~F.isnan(la) & ~F.isnan(lo)
 
 
-def with_geodesic_km(df: DataFrame, name: str, lat1, lon1, lat2, lon2, iterations: int = 6) -> DataFrame:
-    """Add ``name``: ellipsoidal distance in km, null when a coordinate is missing or out of range.
-
-    Each Vincenty step is its own projected column, so every intermediate is
-    computed once per row and the whole chain stays in generated code.
-    """
+def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray, max_iter: int = 50) -> np.ndarray:
+    """Vectorised Vincenty inverse distance in km; NaN where any input is NaN or out of range."""
     f, a, b = WGS84_F, WGS84_A, WGS84_B
+    ok = (np.abs(lat1) <= 90) & (np.abs(lat2) <= 90) & (np.abs(lon1) <= 180) & (np.abs(lon2) <= 180)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    big_l = np.radians(lon2 - lon1)
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    ss = cs = sig = c2a = c2sm = np.zeros_like(lam)
+    for _ in range(max_iter):
+        sl, cl = np.sin(lam), np.cos(lam)
+        ss = np.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
+        cs = su1 * su2 + cu1 * cu2 * cl
+        sig = np.arctan2(ss, cs)
+        safe_ss = np.where(ss == 0, 1.0, ss)
+        sa = np.where(ss == 0, 0.0, cu1 * cu2 * sl / safe_ss)
+        c2a = 1 - sa * sa
+        safe_c2a = np.where(c2a == 0, 1.0, c2a)
+        c2sm = np.where(c2a == 0, 0.0, cs - 2 * su1 * su2 / safe_c2a)
+        cc = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
+        prev = lam
+        lam = big_l + (1 - cc) * f * sa * (sig + cc * ss * (c2sm + cc * cs * (-1 + 2 * c2sm * c2sm)))
+        if np.all(~np.isfinite(lam) | (np.abs(lam - prev) < 1e-12)):
+            break
+    u_sq = c2a * (a * a - b * b) / (b * b)
+    big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+    big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+    dsig = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm ** 2) - big_b / 6 * c2sm * (-3 + 4 * ss ** 2) * (-3 + 4 * c2sm ** 2)))
+    dist = np.where(ss == 0, 0.0, b * big_a * (sig - dsig) / 1000.0)
+    return np.where(ok, dist, np.nan)
+
+
+def _vincenty_batch(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    arrays = [s.to_numpy(dtype=float, na_value=np.nan) for s in (lat1, lon1, lat2, lon2)]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        km = vincenty_km(*arrays)
+    return pd.Series(km).where(~np.isnan(km), None)
+
+
+_UDF = {}
+
+
+def _geodesic_udf(*cols: Column) -> Column:
+    if "udf" not in _UDF:
+        _UDF["udf"] = F.pandas_udf(_vincenty_batch, "double")
+    return _UDF["udf"](*cols)
+
+
+def geodesic_km(lat1, lon1, lat2, lon2) -> Column:
+    """Ellipsoidal distance in km; null when a coordinate is missing or out of range.
+
+    Evaluated in Arrow batches with NumPy, iterating each batch to
+    convergence.  As one opaque expression it also keeps Catalyst from
+    inlining the iteration into every filter that mentions the distance.
+    """
     la1, lo1, la2, lo2 = (_col(c) for c in (lat1, lon1, lat2, lon2))
     ok = coordinates_valid(la1, lo1) & coordinates_valid(la2, lo2)
-    p = f"_{name}_"
-    c = lambda k: F.col(p + k)
-    out = (
-        df.withColumns({
-            p + "ok": ok,
-            p + "u1": F.atan(F.lit(1 - f) * F.tan(F.radians(la1))),
-            p + "u2": F.atan(F.lit(1 - f) * F.tan(F.radians(la2))),
-            p + "L": F.radians(lo2 - lo1),
-        })
-        .withColumns({
-            p + "su1": F.sin(c("u1")), p + "cu1": F.cos(c("u1")),
-            p + "su2": F.sin(c("u2")), p + "cu2": F.cos(c("u2")), p + "lam": c("L"),
-        })
-    )
-    for _ in range(iterations):
-        out = (
-            out.withColumns({p + "sl": F.sin(c("lam")), p + "cl": F.cos(c("lam"))})
-            .withColumns({
-                p + "ss": F.sqrt((c("cu2") * c("sl")) ** 2 + (c("cu1") * c("su2") - c("su1") * c("cu2") * c("cl")) ** 2),
-                p + "cs": c("su1") * c("su2") + c("cu1") * c("cu2") * c("cl"),
-            })
-            .withColumns({
-                p + "sig": F.atan2(c("ss"), c("cs")),
-                p + "sa": F.when(c("ss") == 0, F.lit(0.0)).otherwise(c("cu1") * c("cu2") * c("sl") / c("ss")),
-            })
-            .withColumn(p + "c2a", 1 - c("sa") * c("sa"))
-            .withColumns({
-                p + "c2sm": F.when(c("c2a") == 0, F.lit(0.0)).otherwise(c("cs") - 2 * c("su1") * c("su2") / c("c2a")),
-                p + "C": F.lit(f / 16) * c("c2a") * (4 + F.lit(f) * (4 - 3 * c("c2a"))),
-            })
-            .withColumn(
-                p + "lam",
-                c("L") + (1 - c("C")) * F.lit(f) * c("sa")
-                * (c("sig") + c("C") * c("ss") * (c("c2sm") + c("C") * c("cs") * (-1 + 2 * c("c2sm") * c("c2sm")))),
-            )
-        )
-    u_sq = c("c2a") * F.lit((a * a - b * b) / (b * b))
-    out = out.withColumn(p + "A", 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))).withColumn(
-        p + "B", u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-    )
-    bb, c2sm, cs, ss = c("B"), c("c2sm"), c("cs"), c("ss")
-    dsig = bb * ss * (c2sm + bb / 4 * (cs * (-1 + 2 * c2sm * c2sm) - bb / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-    dist = F.when(ss == 0, F.lit(0.0)).otherwise(F.lit(b / 1000.0) * c("A") * (c("sig") - dsig))
-    out = out.withColumn(name, F.when(c("ok"), dist))
-    return out.drop(*[col for col in out.columns if col.startswith(p)])
+    return F.when(ok, _geodesic_udf(la1, lo1, la2, lo2))
+
+
+def with_geodesic_km(df: DataFrame, name: str, lat1, lon1, lat2, lon2) -> DataFrame:
+    """Add ``name`` = :func:`geodesic_km` of the four coordinate columns."""
+    return df.withColumn(name, geodesic_km(lat1, lon1, lat2, lon2))
 
 
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0088) -> Column:
@@ -91,4 +105,7 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0088) -> Column
     return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
 
 
-__all__ = ["with_geodesic_km", "haversine_km", "coordinates_valid"]
+__all__ = ["geodesic_km", "with_geodesic_km", "vincenty_km", "haversine_km", "coordinates_valid"]
+
+# Tasks receive these helpers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
