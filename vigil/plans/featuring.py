@@ -84,3 +84,44 @@ def sample_transactions(spark: SparkSession, tables_dir: str, n: int = 75, seed:
         F.col("draw").cast("bigint"), "trans_num", "account_id", "trans_date_trans_time", "merchant", "category", "amt",
         "merch_lat", "merch_long", "is_fraud",
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests: the same results stated declaratively.
+EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END"
+)
+
+TIME_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT trans_num, {EVENT_TIME_SQL} AS t FROM card_txns)
+SELECT trans_num, hour(t) AS hour, isodow(t) - 1 AS day_of_week,
+       coalesce(CAST(isodow(t) - 1 >= 5 AS INT), 0) AS is_weekend,
+       coalesce(CAST(hour(t) < 6 OR hour(t) >= 22 AS INT), 0) AS is_night
+FROM t
+"""
+
+AMOUNT_FEATURES_SQL = """
+WITH d AS (SELECT DISTINCT trans_num, amt, merchant FROM card_txns)
+SELECT trans_num, CASE WHEN amt > -1 THEN ln(1 + amt) END AS log_amount,
+       coalesce(CAST(amt < 10 AS INT), 0) AS amount_bin_small,
+       coalesce(CAST(amt >= 10 AND amt < 100 AS INT), 0) AS amount_bin_medium,
+       coalesce(CAST(amt >= 100 AND amt < 1000 AS INT), 0) AS amount_bin_large,
+       coalesce(CAST(amt >= 1000 AS INT), 0) AS amount_bin_xlarge,
+       coalesce(CAST(contains(lower(merchant), 'fraud') AS INT), 0) AS suspicious_merchant
+FROM d
+"""
+
+COERCE_TRANSACTION_TYPES_SQL = f"""
+WITH d AS (SELECT DISTINCT trans_num, trans_date_trans_time, amt, merch_lat, merch_long FROM card_txns)
+SELECT trans_num, {EVENT_TIME_SQL} AS event_time, amt,
+       CASE WHEN abs(merch_lat) <= 90 THEN merch_lat END AS merch_lat,
+       CASE WHEN abs(merch_long) <= 180 THEN merch_long END AS merch_long,
+       ({EVENT_TIME_SQL}) IS NOT NULL AS time_ok
+FROM d
+"""
+
+CONFORM_TRANSACTIONS_SQL = """
+SELECT trans_num, trans_date_trans_time, amt, merchant, category, is_fraud FROM card_txns
+"""
+
+DEDUPLICATE_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_txns"

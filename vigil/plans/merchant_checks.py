@@ -67,3 +67,26 @@ def screen_transaction_merchants(spark: SparkSession, tables_dir: str) -> DataFr
     tx = deduplicate_transactions(load_table(spark, tables_dir, "card_txns")).select("trans_num", "merchant")
     out = m.screen_names(tx, "merchant", _allow(spark, tables_dir))
     return out.select("trans_num", "merchant", "is_legitimate", "match_type", "matched_name", "reason")
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+CLEAN_ALLOWLIST_SQL = """
+SELECT DISTINCT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
+       lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS name_key
+FROM allowlist WHERE regexp_replace(name, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+MERCHANT_PREFIX_CHECK_SQL = """
+SELECT check_id, merchant_name,
+       coalesce(starts_with(lower(regexp_replace(merchant_name, '^\\s+|\\s+$', '', 'g')), 'fraud_'), false) AS suspicious_prefix
+FROM merchant_checks
+"""
+
+MERCHANT_EXACT_MATCH_SQL = """
+WITH allow AS (
+  SELECT lower(n) AS name_key, min(n) AS matched_name
+  FROM (SELECT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS n FROM allowlist) WHERE n <> '' GROUP BY 1
+)
+SELECT c.check_id, c.merchant_name, a.matched_name IS NOT NULL AS exact_match, a.matched_name
+FROM merchant_checks c LEFT JOIN allow a ON lower(regexp_replace(c.merchant_name, '^\\s+|\\s+$', '', 'g')) = a.name_key
+"""

@@ -116,3 +116,33 @@ def approx_distinct_merchants(spark: SparkSession, tables_dir: str, rsd: float =
         .groupBy("category", F.to_date("t").alias("event_date"))
         .agg(F.approx_count_distinct("merchant", rsd).alias("merchants_estimate"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+_TIMED_SQL = """
+WITH timed AS (
+  SELECT trans_num, amt,
+         CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM (SELECT DISTINCT * FROM card_txns)
+)
+"""
+
+TRANSACTIONS_BY_HOUR_SQL = _TIMED_SQL + """
+SELECT h.hour, count(t.t) AS transactions
+FROM range(24) AS h(hour) LEFT JOIN timed t ON hour(t.t) = h.hour
+GROUP BY h.hour
+"""
+
+TRANSACTIONS_BY_WEEKDAY_SQL = _TIMED_SQL + """
+SELECT d.day_of_week, d.day_name, count(t.t) AS transactions
+FROM (VALUES (0, 'Monday'), (1, 'Tuesday'), (2, 'Wednesday'), (3, 'Thursday'), (4, 'Friday'), (5, 'Saturday'),
+             (6, 'Sunday')) AS d(day_of_week, day_name)
+LEFT JOIN timed t ON isodow(t.t) - 1 = d.day_of_week
+GROUP BY d.day_of_week, d.day_name
+"""
+
+DAILY_VOLUME_SQL = _TIMED_SQL + """
+SELECT CAST(t AS DATE) AS event_date, count(*) AS transactions, sum(amt) AS total_amt
+FROM timed WHERE t IS NOT NULL GROUP BY 1
+"""

@@ -132,3 +132,47 @@ def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("seq") + 1).alias("seq"), "trans_num", "trans_date_trans_time", "account_id", "merchant", "amt",
         "rule_flags", "rule_triggered",
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+_ACCOUNT_TIMES_SQL = """
+WITH timed AS (
+  SELECT trans_num, account_id, amt,
+         CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM (SELECT DISTINCT * FROM card_txns)
+), ordered AS (
+  SELECT *, lag(t) OVER (PARTITION BY account_id ORDER BY t, trans_num) AS prev_t
+  FROM timed WHERE account_id IS NOT NULL AND t IS NOT NULL
+)
+"""
+
+UNIQUE_MERCHANTS_SQL = "SELECT count(DISTINCT merchant) AS unique_merchants FROM card_txns"
+
+TRANSACTION_GAPS_SQL = _ACCOUNT_TIMES_SQL + """
+SELECT trans_num, account_id, t AS event_time, date_diff('second', prev_t, t) / 60.0 AS gap_minutes FROM ordered
+"""
+
+ACCOUNT_SESSIONS_SQL = _ACCOUNT_TIMES_SQL + """
+, marked AS (
+  SELECT *, sum(CASE WHEN prev_t IS NULL OR date_diff('second', prev_t, t) > 3600 THEN 1 ELSE 0 END)
+           OVER (PARTITION BY account_id ORDER BY t, trans_num ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM ordered
+)
+SELECT account_id, min(t) AS session_start, max(t) AS session_end, count(*) AS transactions, sum(amt) AS total_amt
+FROM marked GROUP BY account_id, session_no
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+WITH timed AS (
+  SELECT received_at,
+         CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}')
+              THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM (SELECT DISTINCT * FROM card_txns)
+), d AS (
+  SELECT t, CAST(floor(date_diff('microsecond', t, received_at) / 1e6) AS BIGINT) AS delay FROM timed WHERE t IS NOT NULL
+)
+SELECT CAST(t AS DATE) AS event_date, count(*) AS transactions, count(*) FILTER (WHERE delay > 3600) AS late_rows,
+       max(delay) AS max_delay_s, count(*) FILTER (WHERE delay < 0) AS negative_rows
+FROM d GROUP BY 1
+"""
