@@ -122,6 +122,13 @@ def current_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts(spark, tables_dir)
 
 
+def export_flagged_csv(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Overwrite ``path`` with the flagged rows as CSV (header, quoted fields, empty nulls) in event-time order."""
+    from vigil.sources.files import write_ordered_csv
+
+    write_ordered_csv(export_rows(spark, tables_dir), path, ["seq"])
+
+
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged rows numbered in event-time order, invalid times last, ties by ``trans_num``."""
     from vigil.operators.prepare import row_index
