@@ -91,7 +91,8 @@ def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
 
 def classifier_features(tx: DataFrame, current: DataFrame) -> DataFrame:
     """Un-imputed classifier features per distinct transaction (bins before imputation)."""
-    base = attach_accounts(deduplicate_transactions(tx), current)
+    wanted = ["account_id", "trans_date_trans_time", "merchant", "category", "is_fraud", *CLASSIFIER_NUMERIC]
+    base = attach_accounts(deduplicate_transactions(tx, wanted), current)
     return amount_features(time_features(distance_features(base)))
 
 
@@ -121,14 +122,14 @@ def engineer_features(
 
 
 def anomaly_inputs(tx: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """The anomaly features as doubles, out-of-range merchant coordinates set to null."""
-    base = deduplicate_transactions(tx)
+    """The anomaly features as doubles, merchant coordinates out of range set to null."""
+    base = deduplicate_transactions(tx, ["is_fraud", *cfg.anomaly_features])
     out = base.select("trans_num", *[c for c in ("is_fraud",) if c in base.columns], *cfg.anomaly_features)
     for c in cfg.anomaly_features:
         v = F.col(c).cast("double")
-        if c.endswith("lat"):
+        if c == "merch_lat":
             v = F.when(F.abs(v) <= 90, v)
-        elif c.endswith("long"):
+        elif c == "merch_long":
             v = F.when(F.abs(v) <= 180, v)
         out = out.withColumn(c, v)
     return out

@@ -16,13 +16,19 @@ TRANSACTION_COLUMNS = [
 REQUIRED_COLUMNS = ("trans_num", "trans_date_trans_time", "amt", "merchant", "category")
 
 
-def deduplicate_transactions(tx: DataFrame) -> DataFrame:
+def deduplicate_transactions(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``trans_num``; re-deliveries are exact copies, so any copy will do.
 
-    Because copies are equal in every column, a whole-row ``distinct`` keeps
-    exactly one per ``trans_num``; it runs as a hash aggregate with map-side
-    combine, so copies collapse before the shuffle.
+    Because copies are equal in every column, ``distinct`` over any
+    projection that keeps ``trans_num`` leaves exactly one row per
+    transaction.  Projecting first (``columns``) lets the Parquet scan read
+    only those columns and keeps the shuffle narrow; the distinct runs as a
+    hash aggregate with map-side combine, so copies collapse before the
+    shuffle.
     """
+    if columns:
+        keep = ["trans_num"] + [c for c in dict.fromkeys(columns) if c != "trans_num" and c in tx.columns]
+        tx = tx.select(*keep)
     return tx.distinct()
 
 

@@ -33,7 +33,12 @@ def _num(value: float) -> str:
     return str(int(value)) if float(value).is_integer() else str(value)
 
 
-def prepare_rule_inputs(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+RULE_INPUTS = ["trans_num", "account_id", "trans_date_trans_time", "amt", "merch_lat", "merch_long"]
+
+
+def prepare_rule_inputs(
+    tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT, columns: list[str] | None = None
+) -> DataFrame:
     """Distinct transactions with account, parsed time, age, distance and 24-hour count.
 
     Adds ``t``, ``_s`` (epoch seconds), ``age_days``, ``distance_km``,
@@ -43,7 +48,8 @@ def prepare_rule_inputs(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAU
     transaction's look-back is younger still, so older accounts never enter
     the window.
     """
-    base = attach_accounts(deduplicate_transactions(tx), current)
+    wanted = RULE_INPUTS + list(columns) if columns is not None else None
+    base = attach_accounts(deduplicate_transactions(tx, wanted), current)
     base = (
         base.withColumn("t", event_time("trans_date_trans_time"))
         .withColumn("_s", epoch_seconds("t"))
@@ -132,9 +138,13 @@ def apply_rules(prepared: DataFrame, cfg: Settings = DEFAULT, extra_rules: list[
     )
 
 
-def flag_detail(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """Every distinct transaction with all its columns, account fields and rule results."""
-    return apply_rules(prepare_rule_inputs(tx, current, cfg), cfg)
+def flag_detail(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT, columns: list[str] | None = None) -> DataFrame:
+    """Every distinct transaction with account fields and rule results.
+
+    All transaction columns are kept unless ``columns`` names the extra ones
+    to keep besides the rule inputs.
+    """
+    return apply_rules(prepare_rule_inputs(tx, current, cfg, columns), cfg)
 
 
 FLAG_COLUMNS = [
@@ -145,12 +155,12 @@ FLAG_COLUMNS = [
 
 def flag_transactions(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """The flagged-transaction table: one row per ``trans_num``."""
-    return flag_detail(tx, current, cfg).select(*FLAG_COLUMNS)
+    return flag_detail(tx, current, cfg, ["merchant", "is_fraud"]).select(*FLAG_COLUMNS)
 
 
 def rule_far_from_home(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Transactions whose merchant is beyond the distance limit from a known home."""
-    base = attach_accounts(deduplicate_transactions(tx), current)
+    base = attach_accounts(deduplicate_transactions(tx, RULE_INPUTS), current)
     base = base.filter(F.col("home_lat").isNotNull() & F.col("home_long").isNotNull())
     base = with_geodesic_km(base, "distance_km", "merch_lat", "merch_long", "home_lat", "home_long")
     hit = F.col("distance_km").isNull() | (F.col("distance_km") > cfg.far_from_home_km)
@@ -159,7 +169,7 @@ def rule_far_from_home(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAUL
 
 def rule_velocity(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
     """Sixth-or-later transaction within 24 hours on an account at most 30 days old."""
-    prepared = prepare_rule_inputs(tx, current, cfg)
+    prepared = prepare_rule_inputs(tx, current, cfg, [])
     return prepared.filter(velocity_fired(cfg)).select(
         "trans_num", "account_id", "age_days", F.col("trans_24h").cast("bigint").alias("trans_24h"),
         velocity_text(cfg).alias("flag"),
@@ -168,7 +178,7 @@ def rule_velocity(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) ->
 
 def data_quality_notes(tx: DataFrame, current: DataFrame) -> DataFrame:
     """One row per (transaction, non-triggering note)."""
-    base = attach_accounts(deduplicate_transactions(tx), current)
+    base = attach_accounts(deduplicate_transactions(tx, RULE_INPUTS), current)
     text = F.col("trans_date_trans_time")
     notes = F.array_compact(
         F.array(

@@ -63,8 +63,8 @@ def score_unlabelled_transactions(spark: SparkSession, tables_dir: str, model_pa
 
 def top_anomalies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     scores = detect_anomalies(spark, tables_dir)
-    details = deduplicate_transactions(transactions(spark, tables_dir)).select(
-        "trans_num", "trans_date_trans_time", "amt", "merchant", "category"
+    details = deduplicate_transactions(
+        transactions(spark, tables_dir), ["trans_date_trans_time", "amt", "merchant", "category"]
     )
     top = scores.select("trans_num", "anomaly_score").orderBy("anomaly_score", "trans_num").limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("anomaly_score", "trans_num")).cast("int"))
@@ -75,8 +75,8 @@ def top_anomalies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 
 def top_fraud_probabilities(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     scores = classify_fraud(spark, tables_dir)
-    details = deduplicate_transactions(transactions(spark, tables_dir)).select(
-        "trans_num", "trans_date_trans_time", "amt", "merchant", "category"
+    details = deduplicate_transactions(
+        transactions(spark, tables_dir), ["trans_date_trans_time", "amt", "merchant", "category"]
     )
     order = [F.desc("fraud_probability"), F.asc("trans_num")]
     top = scores.select("trans_num", "is_fraud", "fraud_probability").orderBy(*order).limit(k)
@@ -89,7 +89,7 @@ def top_fraud_probabilities(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def assess(spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT, models_dir: str | None = None) -> DataFrame:
     """Rules, anomaly model, classifier and risk blend as one table-to-table job."""
     tx, current = inputs(spark, tables_dir)
-    detail = rules.flag_detail(tx, current, cfg)
+    detail = rules.flag_detail(tx, current, cfg, ["merchant", "category", "is_fraud"])
     anomaly_path = f"{models_dir}/anomaly" if models_dir else None
     classifier_path = f"{models_dir}/classifier" if models_dir else None
     rows = iforest.anomaly_inputs(tx, cfg)

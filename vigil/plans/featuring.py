@@ -14,17 +14,17 @@ from vigil.plans.common import inputs, transactions
 
 def distance_from_home(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx, current = inputs(spark, tables_dir)
-    base = attach_accounts(deduplicate_transactions(tx), current)
+    base = attach_accounts(deduplicate_transactions(tx, ["account_id", "merch_lat", "merch_long"]), current)
     return feat.distance_features(base).select("trans_num", "distance_km", "dist_bin_close", "dist_bin_medium", "dist_bin_far")
 
 
 def time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = deduplicate_transactions(transactions(spark, tables_dir))
+    base = deduplicate_transactions(transactions(spark, tables_dir), ["trans_date_trans_time"])
     return feat.time_features(base).select("trans_num", "hour", "day_of_week", "is_weekend", "is_night")
 
 
 def amount_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = deduplicate_transactions(transactions(spark, tables_dir))
+    base = deduplicate_transactions(transactions(spark, tables_dir), ["amt", "merchant"])
     return feat.amount_features(base).select(
         "trans_num", "log_amount", "amount_bin_small", "amount_bin_medium", "amount_bin_large", "amount_bin_xlarge",
         "suspicious_merchant",
@@ -32,7 +32,7 @@ def amount_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_hot_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = deduplicate_transactions(transactions(spark, tables_dir))
+    base = deduplicate_transactions(transactions(spark, tables_dir), ["category"])
     return feat.one_hot(base, feat.category_vocabulary(base)).select("trans_num", "category_onehot")
 
 
@@ -66,7 +66,8 @@ def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_transaction_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coerce_types(deduplicate_transactions(transactions(spark, tables_dir)))
+    cols = ["trans_date_trans_time", "amt", "merch_lat", "merch_long"]
+    return coerce_types(deduplicate_transactions(transactions(spark, tables_dir), cols))
 
 
 def conform_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

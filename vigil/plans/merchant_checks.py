@@ -64,7 +64,7 @@ def merchant_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_transaction_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A verdict for every distinct merchant name, attached to each transaction."""
-    tx = deduplicate_transactions(load_table(spark, tables_dir, "card_txns")).select("trans_num", "merchant")
+    tx = deduplicate_transactions(load_table(spark, tables_dir, "card_txns"), ["merchant"])
     out = m.screen_names(tx, "merchant", _allow(spark, tables_dir))
     return out.select("trans_num", "merchant", "is_legitimate", "match_type", "matched_name", "reason")
 

@@ -16,12 +16,12 @@ from vigil.plans.screening import flagged_detail
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return deduplicate_transactions(transactions(spark, tables_dir))
+def _distinct(spark: SparkSession, tables_dir: str, columns: list[str] = ("amt", "category")) -> DataFrame:
+    return deduplicate_transactions(transactions(spark, tables_dir), list(columns))
 
 
 def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _distinct(spark, tables_dir).withColumn("t", event_time("trans_date_trans_time")).filter(F.col("t").isNotNull())
+    return _distinct(spark, tables_dir, ["trans_date_trans_time", "amt"]).withColumn("t", event_time("trans_date_trans_time")).filter(F.col("t").isNotNull())
 
 
 def amount_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +77,8 @@ def hourly_flag_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx, current = inputs(spark, tables_dir)
-    return distance_features(attach_accounts(deduplicate_transactions(tx), current))
+    cols = ["account_id", "amt", "merch_lat", "merch_long"]
+    return distance_features(attach_accounts(deduplicate_transactions(tx, cols), current))
 
 
 def distance_histogram_by_rule_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 from vigil.plans.common import accounts, inputs, transactions
 
 
+REPORT_COLUMNS = ["merchant", "category", "is_fraud"]
+
+
 def flagged_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule results with the columns the reports need; the scan reads only those."""
     tx, current = inputs(spark, tables_dir)
-    return rules.flag_detail(tx, current)
+    return rules.flag_detail(tx, current, columns=REPORT_COLUMNS)
 
 
 def flag_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +117,7 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its current account's home and creation time."""
     tx, current = inputs(spark, tables_dir)
-    return attach_accounts(deduplicate_transactions(tx), current).select(
+    return attach_accounts(deduplicate_transactions(tx, ["account_id"]), current).select(
         "trans_num", "account_id", "home_lat", "home_long", "created_at", "creation_valid", "account_found"
     )
 
