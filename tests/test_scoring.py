@@ -85,3 +85,17 @@ def test_density_matches_numpy(spark):
     grid = np.linspace(vals.min(), vals.max(), 200)
     dens = np.exp(-((grid[:, None] - vals[None, :]) ** 2) / (2 * h * h)).sum(1) / (len(vals) * h * math.sqrt(2 * math.pi))
     assert len(got) == 200 and all(math.isclose(r.density, d, rel_tol=1e-9) for r, d in zip(got, dens))
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    a = rng.normal(0, 1, 3001)
+    b = np.round(rng.integers(0, 5, 3000).astype(float), 0)
+    rows = [(float(x), float(y) if i < len(b) else None) for i, (x, y) in enumerate(zip(a, list(b) + [0.0]))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    # A tiny candidate budget forces narrow brackets and many repeated values at the bounds.
+    got = stats.exact_quantiles(df, ["a", "b"], 0.5, candidates=50)
+    assert math.isclose(got["a"], float(np.median(a)), rel_tol=0, abs_tol=1e-12)
+    assert got["b"] == float(np.median(b))
+    q = stats.exact_quantiles(df, ["a"], 0.25, candidates=50)["a"]
+    assert math.isclose(q, float(np.percentile(a, 25)), abs_tol=1e-12)

@@ -179,3 +179,67 @@ def descending_running_totals(df: DataFrame, group: str, order: str, sums: list[
     for c in sums:
         out = out.withColumn(f"cum_{c}", F.col(f"_in_{c}") + F.col(f"_off_{c}"))
     return out.drop("_lo", "_hi", "_b", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums])
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5, candidates: int = 200_000) -> dict[str, float | None]:
+    """Exact quantile of each column (linear interpolation at rank ``(n - 1) * q``), without a global buffer.
+
+    A mergeable sketch (``percentile_approx``, rank error at most ``1/A``)
+    brackets the wanted ranks between two values; one pass counts the rows
+    below the bracket, and only the distinct values inside it (about
+    ``4 n / A`` of them, with ``A`` chosen to keep that near ``candidates``)
+    are gathered with their counts.  Three jobs in all, whatever the number
+    of columns.
+    """
+    if not columns:
+        return {}
+    vals = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first()
+    n = {c: counts[c] for c in columns}
+    biggest = max(n.values())
+    if biggest == 0:
+        return {c: None for c in columns}
+    accuracy = int(min(max(10_000, 4 * biggest / candidates), 10_000_000))
+    slack = 2.0 / accuracy
+    lo_p, hi_p = max(0.0, q - slack), min(1.0, q + slack)
+    row = vals.agg(*[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(c) for c in columns]).first()
+    bounds = {c: (row[c][0], row[c][1]) if row[c] else (None, None) for c in columns}
+    below = vals.agg(
+        *[F.count_if(F.col(c) < F.lit(bounds[c][0])).alias(c) if bounds[c][0] is not None else F.lit(0).alias(c)
+          for c in columns]
+    ).first()
+    inside = F.array(
+        *[
+            F.when((F.col(c) >= F.lit(bounds[c][0])) & (F.col(c) <= F.lit(bounds[c][1])), F.struct(F.lit(i).alias("i"), F.col(c).alias("v")))
+            for i, c in enumerate(columns) if bounds[c][0] is not None
+        ]
+    )
+    picked = (
+        vals.select(F.explode(F.array_compact(inside)).alias("e"))
+        .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
+        .agg(F.count(F.lit(1)).alias("k"))
+        .collect()
+    )
+    by_col: dict[int, list[tuple[float, int]]] = {}
+    for r in picked:
+        by_col.setdefault(r["i"], []).append((r["v"], r["k"]))
+    out: dict[str, float | None] = {}
+    for i, c in enumerate(columns):
+        if n[c] == 0:
+            out[c] = None
+            continue
+        pos = (n[c] - 1) * q
+        r1, r2 = int(math.floor(pos)), int(math.ceil(pos))
+        seen = below[c]
+        v1 = v2 = None
+        for v, k in sorted(by_col.get(i, [])):
+            if v1 is None and r1 < seen + k:
+                v1 = v
+            if r2 < seen + k:
+                v2 = v
+                break
+            seen += k
+        if v1 is None or v2 is None:
+            raise RuntimeError(f"quantile bracket missed for {c}")
+        out[c] = v1 + (v2 - v1) * (pos - r1)
+    return out

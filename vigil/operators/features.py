@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
 from vigil.functions.geo import with_geodesic_km
+from vigil.functions.stats import exact_quantiles
 from vigil.functions.times import event_time
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 
@@ -78,9 +79,11 @@ def one_hot(df: DataFrame, vocabulary: list[str], column: str = "category", name
 
 
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact median of each column over its non-null values (mean of the middle two for even counts)."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact median of each column over its non-null values (mean of the middle two for even counts).
+
+    Computed by distributed selection, so no task holds a column's values.
+    """
+    return exact_quantiles(df, columns, 0.5)
 
 
 def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -32,9 +32,14 @@ def deduplicate_transactions(tx: DataFrame, columns: list[str] | None = None) ->
     return tx.distinct()
 
 
-def current_accounts(accounts: DataFrame) -> DataFrame:
-    """Latest version of every account, with its creation time parsed and validated."""
-    others = [c for c in accounts.columns if c != "account_id"]
+def current_accounts(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Latest version of every account, with its creation time parsed and validated.
+
+    ``columns`` limits the carried fields (``updated_at`` and the creation
+    date are always kept), so the scan of the account table stays narrow.
+    """
+    keep = set(columns or accounts.columns) | {"updated_at", "account_creation_date"}
+    others = [c for c in accounts.columns if c != "account_id" and c in keep]
     latest = (
         accounts.groupBy("account_id")
         .agg(F.max_by(F.struct(*others), F.col("updated_at")).alias("_v"))

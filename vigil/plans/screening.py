@@ -21,7 +21,8 @@ def flagged_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the four rules to every distinct transaction and record its flags and notes."""
-    return flagged_detail(spark, tables_dir).select(*rules.FLAG_COLUMNS)
+    tx, current = inputs(spark, tables_dir)
+    return rules.flag_transactions(tx, current)
 
 
 def rule_far_from_home(spark: SparkSession, tables_dir: str) -> DataFrame:
