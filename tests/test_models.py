@@ -67,3 +67,15 @@ def test_classifier_beats_base_rate_on_held_out_rows(spark, data_root, work_dir)
     a = {r.trans_num: r.fraud_probability for r in scores.collect()}
     b = {r.trans_num: r.fraud_probability for r in again.collect()}
     assert all(abs(a[k] - b[k]) < 1e-12 for k in a)
+
+
+def test_single_class_labels_give_that_class(spark):
+    from helpers import accounts, tx_rows
+
+    txs = [{"trans_date_trans_time": f"2024-01-0{1 + i % 9} 10:00:00", "amt": float(i), "is_fraud": 0} for i in range(30)]
+    tx = tx_rows(spark, txs)
+    current = current_accounts(accounts(spark, [{"account_id": "A"}]))
+    model, assembled = rf.train_classifier(tx, current, Settings(rf_trees=5))
+    out = rf.predict(model, assembled).collect()
+    assert model.constant == 0.0
+    assert {(r.fraud_probability, r.predicted_fraud) for r in out} == {(0.0, 0)}

@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL run by DuckDB over the same Parquet tables."""
+"""Jobs compared with SQL statements of their results, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

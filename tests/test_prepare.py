@@ -43,3 +43,12 @@ def test_conform_names_missing_columns(spark):
         conform(df)
     ok = conform(tx_rows(spark, [{}]).drop("is_fraud"))
     assert ok.first().is_fraud == 0
+
+
+def test_median_imputation_fills_nulls(spark):
+    from vigil.operators.features import exact_medians, impute
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (10.0,), (None,)], "amt double")
+    medians = exact_medians(df, ["amt"])
+    assert medians == {"amt": 3.0}
+    assert sorted(r.amt for r in impute(df, medians).collect()) == [1.0, 2.0, 3.0, 4.0, 10.0]

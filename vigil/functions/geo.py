@@ -1,6 +1,6 @@
 """Geodesic distance on the WGS-84 ellipsoid as a Spark expression.
 
-Vincenty's inverse method (Survey Review, 1975) iterates on the longitude
+Vincenty's inverse method (1975) iterates on the longitude
 difference on the auxiliary sphere until it settles (to well below a
 millimetre for every pair that is not nearly antipodal).
 """

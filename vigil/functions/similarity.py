@@ -203,7 +203,7 @@ class Matcher:
 
 
 def rank_candidates(name: str, candidates: list[tuple[str, str]], k: int) -> list[tuple[str, float]]:
-    """Top ``k`` ``(candidate, score)`` by score, ties by candidate text (reference implementation)."""
+    """Top ``k`` ``(candidate, score)`` by score, ties by candidate text, scoring every candidate in full."""
     key = normalise(name)
     scored = [(orig, weighted_ratio(key, norm)) for orig, norm in candidates]
     scored.sort(key=lambda p: (-p[1], p[0]))

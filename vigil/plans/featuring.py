@@ -87,7 +87,7 @@ def sample_transactions(spark: SparkSession, tables_dir: str, n: int = 75, seed:
     )
 
 
-# Reference SQL (DuckDB dialect) for the tests: the same results stated declaratively.
+# The same results stated as DuckDB SQL, for the tests.
 EVENT_TIME_SQL = (
     "CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
     "THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END"

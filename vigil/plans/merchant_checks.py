@@ -69,7 +69,7 @@ def screen_transaction_merchants(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select("trans_num", "merchant", "is_legitimate", "match_type", "matched_name", "reason")
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# The same results stated as DuckDB SQL, for the tests.
 CLEAN_ALLOWLIST_SQL = """
 SELECT DISTINCT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
        lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g')) AS name_key

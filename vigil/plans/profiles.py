@@ -119,7 +119,7 @@ def approx_distinct_merchants(spark: SparkSession, tables_dir: str, rsd: float =
     )
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# The same results stated as DuckDB SQL, for the tests.
 _TIMED_SQL = """
 WITH timed AS (
   SELECT trans_num, amt,

@@ -146,7 +146,7 @@ def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# The same results stated as DuckDB SQL, for the tests.
 _ACCOUNT_TIMES_SQL = """
 WITH timed AS (
   SELECT trans_num, account_id, amt,
