@@ -169,9 +169,14 @@ def _score_frame(df: DataFrame, model: AnomalyModel) -> DataFrame:
 
 
 def fit_isolation_forest(
-    df: DataFrame, cfg: Settings = DEFAULT, key: str = "trans_num"
-) -> AnomalyModel:
-    """Fit the scaling, the rotation and the forest on ``df`` (one row per transaction)."""
+    df: DataFrame, cfg: Settings = DEFAULT, key: str = "trans_num", keep_scores: bool = False
+):
+    """Fit the scaling, the rotation and the forest on ``df`` (one row per transaction).
+
+    With ``keep_scores`` it returns ``(model, scored)``: the training rows
+    already scored (persisted), so callers scoring the same rows do not
+    traverse the forest twice.
+    """
     features = list(cfg.anomaly_features)
     medians = exact_medians(df, features)
     empty = [c for c, v in medians.items() if v is None]
@@ -209,15 +214,22 @@ def fit_isolation_forest(
     grown = picks.groupBy("tree").applyInPandas(grow, "tree int, nodes string").orderBy("tree").collect()
     model.trees = [json.loads(r["nodes"]) for r in grown]
 
-    scored = _score_frame(rotated, model)
+    scored = _score_frame(prepare(df, model), model).drop("pc").persist()
     share = contamination_for(n, cfg)
     model.offset = float(scored.agg(F.percentile_approx("_raw", share, 100_000)).first()[0])
+    if keep_scores:
+        return model, scored
+    scored.unpersist()
     return model
 
 
-def score_anomalies(df: DataFrame, model: AnomalyModel, decimals: int = 6) -> DataFrame:
-    """``anomaly_score`` = -s - offset (rounded), ``anomaly`` = 1 when it is below 0."""
-    scored = _score_frame(prepare(df, model), model)
+def score_anomalies(df: DataFrame, model: AnomalyModel, decimals: int = 6, scored: DataFrame | None = None) -> DataFrame:
+    """``anomaly_score`` = -s - offset (rounded), ``anomaly`` = 1 when it is below 0.
+
+    ``scored`` may pass rows already scored by :func:`fit_isolation_forest`.
+    """
+    if scored is None:
+        scored = _score_frame(prepare(df, model), model)
     raw = F.col("_raw") - F.lit(model.offset)
     return scored.withColumn("anomaly_score", F.round(raw, decimals)).withColumn(
         "anomaly", (raw < 0).cast("int")
@@ -245,10 +257,19 @@ def fit_or_load(spark: SparkSession, df: DataFrame, path: str | None, force: boo
     return model
 
 
+def fit_and_score(df: DataFrame, cfg: Settings = DEFAULT) -> tuple[AnomalyModel, DataFrame]:
+    """Fit on ``df`` and return the model with ``df`` scored, traversing the forest once."""
+    model, scored = fit_isolation_forest(df, cfg, keep_scores=True)
+    return model, score_anomalies(df, model, scored=scored)
+
+
 def detect_anomalies(tx: DataFrame, cfg: Settings = DEFAULT, model: AnomalyModel | None = None) -> DataFrame:
     rows = anomaly_inputs(tx, cfg)
-    model = model or fit_isolation_forest(rows, cfg)
-    return score_anomalies(rows, model).select("trans_num", "is_fraud", "anomaly", "anomaly_score")
+    if model is None:
+        _, scored = fit_and_score(rows, cfg)
+    else:
+        scored = score_anomalies(rows, model)
+    return scored.select("trans_num", "is_fraud", "anomaly", "anomaly_score")
 
 
 # Tasks receive these helpers by value, so executors need no copy of the package.

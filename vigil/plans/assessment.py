@@ -31,8 +31,11 @@ def detect_anomalies(spark: SparkSession, tables_dir: str, model_path: str | Non
     unreadable or ``force``) and the fitted one is saved there.
     """
     rows = iforest.anomaly_inputs(transactions(spark, tables_dir))
-    model = iforest.fit_or_load(spark, rows, model_path, force)
-    return iforest.score_anomalies(rows, model).select("trans_num", "is_fraud", "anomaly", "anomaly_score")
+    if model_path is None:
+        _, scored = iforest.fit_and_score(rows)
+    else:
+        scored = iforest.score_anomalies(rows, iforest.fit_or_load(spark, rows, model_path, force))
+    return scored.select("trans_num", "is_fraud", "anomaly", "anomaly_score")
 
 
 def classifier_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None, cfg: Settings = DEFAULT):
@@ -93,8 +96,10 @@ def assess(spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT, models
     anomaly_path = f"{models_dir}/anomaly" if models_dir else None
     classifier_path = f"{models_dir}/classifier" if models_dir else None
     rows = iforest.anomaly_inputs(tx, cfg)
-    a_model = iforest.fit_or_load(spark, rows, anomaly_path, force=False, cfg=cfg)
-    anomaly = iforest.score_anomalies(rows, a_model)
+    if anomaly_path is None:
+        _, anomaly = iforest.fit_and_score(rows, cfg)
+    else:
+        anomaly = iforest.score_anomalies(rows, iforest.fit_or_load(spark, rows, anomaly_path, force=False, cfg=cfg))
     c_model, assembled = rf.train_classifier(tx, current, cfg)
     if classifier_path:
         rf.save(c_model, spark, classifier_path)
