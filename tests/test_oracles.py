@@ -25,6 +25,13 @@ CASES = [
     ("transaction_gaps", screening.transaction_gaps, screening.TRANSACTION_GAPS_SQL),
     ("account_sessions", screening.account_sessions, screening.ACCOUNT_SESSIONS_SQL),
     ("late_arrival_profile", screening.late_arrival_profile, screening.LATE_ARRIVAL_PROFILE_SQL),
+    ("attach_accounts", screening.attach_accounts_job, screening.ATTACH_ACCOUNTS_SQL),
+    ("rule_velocity", screening.rule_velocity, screening.RULE_VELOCITY_SQL),
+    ("data_quality_notes", screening.data_quality_notes, screening.DATA_QUALITY_NOTES_SQL),
+    ("current_accounts", screening.current_accounts_job, screening.CURRENT_ACCOUNTS_SQL),
+    ("amount_histogram", profiles.amount_histogram, profiles.AMOUNT_HISTOGRAM_SQL),
+    ("log_amount_histogram", profiles.log_amount_histogram, profiles.LOG_AMOUNT_HISTOGRAM_SQL),
+    ("amount_box_stats", profiles.amount_box_stats, profiles.AMOUNT_BOX_STATS_SQL),
     ("clean_allowlist", merchant_checks.clean_allowlist, merchant_checks.CLEAN_ALLOWLIST_SQL),
     ("merchant_prefix_check", merchant_checks.merchant_prefix_check, merchant_checks.MERCHANT_PREFIX_CHECK_SQL),
     ("merchant_exact_match", merchant_checks.merchant_exact_match, merchant_checks.MERCHANT_EXACT_MATCH_SQL),

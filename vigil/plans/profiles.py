@@ -147,3 +147,38 @@ DAILY_VOLUME_SQL = _TIMED_SQL + """
 SELECT CAST(t AS DATE) AS event_date, count(*) AS transactions, sum(amt) AS total_amt
 FROM timed WHERE t IS NOT NULL GROUP BY 1
 """
+
+
+def _histogram_sql(values_sql: str, bins: int) -> str:
+    return f"""
+WITH v AS ({values_sql}),
+r AS (
+  SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+         CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi
+  FROM v HAVING count(*) > 0
+),
+b AS (SELECT least(greatest(CAST(floor((x - lo) / ((hi - lo) / {bins})) AS INT), 0), {bins - 1}) AS bin FROM v, r)
+SELECT g.bin, lo + g.bin * ((hi - lo) / {bins}) AS lower, lo + (g.bin + 1) * ((hi - lo) / {bins}) AS upper,
+       count(b.bin) AS count
+FROM range({bins}) AS g(bin) CROSS JOIN r LEFT JOIN b ON b.bin = g.bin
+GROUP BY g.bin, lo, hi
+"""
+
+
+AMOUNT_HISTOGRAM_SQL = _histogram_sql("SELECT amt AS x FROM (SELECT DISTINCT * FROM card_txns) WHERE amt IS NOT NULL", 30)
+
+LOG_AMOUNT_HISTOGRAM_SQL = _histogram_sql("SELECT ln(1 + amt) AS x FROM (SELECT DISTINCT * FROM card_txns) WHERE amt > 0", 30)
+
+AMOUNT_BOX_STATS_SQL = """
+WITH v AS (SELECT amt AS x FROM (SELECT DISTINCT * FROM card_txns) WHERE amt IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v),
+w AS (
+  SELECT min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+         max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+  FROM v, q
+)
+SELECT n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM v WHERE x < whisker_low OR x > whisker_high) AS outliers
+FROM q, w
+"""

@@ -188,3 +188,71 @@ SELECT CAST(t AS DATE) AS event_date, count(*) AS transactions, count(*) FILTER
        max(delay) AS max_delay_s, count(*) FILTER (WHERE delay < 0) AS negative_rows
 FROM d GROUP BY 1
 """
+
+CURRENT_ACCOUNTS_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC) AS rn
+    FROM (SELECT DISTINCT * FROM accounts)
+  ) WHERE rn = 1
+), parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(account_creation_date,
+                                        '\\d{4}-\\d{2}-\\d{2}[T ]\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,6})?')
+                 THEN try_cast(replace(account_creation_date, 'T', ' ') AS TIMESTAMP) END AS created_at
+  FROM latest
+)
+SELECT account_id, cc_num, "first", "last", gender, street, city, state, zip, lat, long, city_pop, job, dob,
+       account_creation_date, email, updated_at, created_at,
+       CASE WHEN account_creation_date IS NULL OR account_creation_date = '' THEN NULL
+            ELSE created_at IS NOT NULL END AS creation_valid
+FROM parsed
+"""
+
+_EVENT_TIME_SQL = (
+    "CASE WHEN regexp_full_match(trans_date_trans_time, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+    "THEN try_strptime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S') END"
+)
+
+ATTACH_ACCOUNTS_SQL = f"""
+WITH acc AS ({CURRENT_ACCOUNTS_SQL}),
+tx AS (SELECT DISTINCT trans_num, account_id FROM card_txns)
+SELECT tx.trans_num, tx.account_id, a.lat AS home_lat, a.long AS home_long, a.created_at, a.creation_valid,
+       a.account_id IS NOT NULL AS account_found
+FROM tx LEFT JOIN acc a ON tx.account_id = a.account_id
+"""
+
+RULE_VELOCITY_SQL = f"""
+WITH acc AS ({CURRENT_ACCOUNTS_SQL}),
+tx AS (SELECT DISTINCT trans_num, account_id, {_EVENT_TIME_SQL} AS t FROM card_txns),
+timed AS (
+  SELECT tx.trans_num, tx.account_id, tx.t, a.created_at
+  FROM tx JOIN acc a ON tx.account_id = a.account_id
+  WHERE tx.t IS NOT NULL AND a.created_at IS NOT NULL
+),
+counted AS (
+  SELECT x.trans_num, x.account_id,
+         CAST(floor(date_diff('microsecond', x.created_at, x.t) / 86400000000.0) AS BIGINT) AS age_days,
+         1 + (SELECT count(*) FROM tx y WHERE y.account_id = x.account_id AND y.t >= x.t - INTERVAL 1 DAY AND y.t < x.t)
+           AS trans_24h
+  FROM timed x
+)
+SELECT trans_num, account_id, age_days, trans_24h,
+       'RULE_VIOLATION:HIGH_VELOCITY_RECENT_ACCOUNT (' || trans_24h || ' trans in 24h > 5)' AS flag
+FROM counted WHERE age_days <= 30 AND trans_24h > 5
+"""
+
+DATA_QUALITY_NOTES_SQL = f"""
+WITH acc AS ({CURRENT_ACCOUNTS_SQL}),
+j AS (
+  SELECT tx.trans_num, tx.trans_date_trans_time, tx.amt, a.account_id IS NOT NULL AS found, a.lat, a.long,
+         a.creation_valid, {_EVENT_TIME_SQL} AS t
+  FROM (SELECT DISTINCT trans_num, account_id, trans_date_trans_time, amt FROM card_txns) tx
+  LEFT JOIN acc a ON tx.account_id = a.account_id
+)
+SELECT trans_num, 'INVALID_TIMESTAMP' AS note FROM j
+  WHERE trans_date_trans_time IS NOT NULL AND trans_date_trans_time <> '' AND t IS NULL
+UNION ALL SELECT trans_num, 'INVALID_ACCOUNT_DATE_FORMAT' FROM j WHERE creation_valid = false
+UNION ALL SELECT trans_num, 'INFO:Missing_Account_Coordinates_For_Location_Check' FROM j
+  WHERE NOT found OR lat IS NULL OR long IS NULL
+UNION ALL SELECT trans_num, 'INFO:Missing_Amount_For_Check' FROM j WHERE amt IS NULL
+"""
