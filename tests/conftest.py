@@ -11,7 +11,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="vigil-tests-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("vigil-tests")
@@ -19,17 +18,21 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{work}/checkpoints")
-        .config("spark.sql.warehouse.dir", f"{work}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the shared folder the cluster names; only a bare test setup gets its own.
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vigil-tests-"))
     yield session
 
 
 @pytest.fixture(scope="session")
 def work_dir(spark):
-    return spark.conf.get("spark.checkpoint.dir").rsplit("/", 1)[0]
+    """A fresh folder for this test run inside the shared folder."""
+    from vigil.session import run_dir
+
+    return run_dir(spark, "tests")
 
 
 @pytest.fixture(scope="session")

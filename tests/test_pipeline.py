@@ -26,7 +26,7 @@ def test_export_keeps_time_order(spark, small_tables, work_dir):
     screening.export_flagged_csv(spark, small_tables, path)
     screening.export_flagged_csv(spark, small_tables, path)
     lines = []
-    for part in sorted(glob.glob(f"{path}/part-*.csv")):
+    for part in sorted(glob.glob(f"{path.removeprefix('file:')}/part-*.csv")):
         with open(part, encoding="utf-8") as fh:
             rows = fh.read().splitlines()
             assert rows[0].startswith("seq,trans_num")
