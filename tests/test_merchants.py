@@ -14,7 +14,8 @@ def test_screening_cascade(spark):
     assert out[2].match_type == "prefix" and not out[2].is_legitimate
     assert out[3].match_type == "fuzzy" and out[3].reason == "Fuzzy match found: 'Amazon' with 91% similarity"
     assert out[4].match_type == "none" and len(out[4].suggestions) == 3
-    assert out[5].match_type == "none" and not out[5].is_legitimate
+    assert out[5].match_type == "none" and not out[5].is_legitimate and out[5].reason == "No merchant name given"
+    assert out[6].reason == "No match found in legitimate companies list"
     exact = {r.check_id: (r.exact_match, r.matched_name) for r in m.exact_matches(names, allow, "merchant_name").collect()}
     assert exact[1] == (True, "Amazon") and exact[5] == (False, None) and exact[6] == (False, None)
 

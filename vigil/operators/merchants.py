@@ -124,11 +124,11 @@ def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = D
         F.when(match_type == "none", F.col("suggestions")).alias("suggestions"),
     ).withColumn("is_legitimate", F.col("match_type").isin("exact", "fuzzy"))
     out = df.withColumn("_raw", trimmed(column)).join(verdicts, "_raw", "left").drop("_raw")
-    none = F.col("match_type").isNull()
+    # A null name has no verdict row: it is suspicious with its own reason.
     return (
         out.withColumn("is_legitimate", F.coalesce(F.col("is_legitimate"), F.lit(False)))
         .withColumn("match_type", F.coalesce(F.col("match_type"), F.lit("none")))
-        .withColumn("reason", F.when(none, F.lit("No merchant name given")).otherwise(F.col("reason")))
+        .withColumn("reason", F.coalesce(F.col("reason"), F.lit("No merchant name given")))
     )
 
 

@@ -53,9 +53,7 @@ def merchant_fuzzy_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merchant_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three closest allow-list entries, with scores, for each request that matched nothing."""
     out = m.screen_names(_checks(spark, tables_dir), "merchant_name", _allow(spark, tables_dir))
-    none = out.filter(
-        (F.col("match_type") == "none") & F.col("suggestions").isNotNull()
-    )
+    none = out.filter((F.col("match_type") == "none") & F.col("suggestions").isNotNull())
     return none.select("check_id", "merchant_name", F.posexplode("suggestions").alias("pos", "s")).select(
         "check_id", "merchant_name", (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("s.name").alias("suggestion"), F.col("s.score").alias("score"),
