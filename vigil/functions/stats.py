@@ -103,27 +103,25 @@ def joint_histogram(df: DataFrame, x: str, y: str, bins: int = 20, by: list[str]
 
 
 def box_stats(df: DataFrame, value: str, by: list[str] = ()) -> DataFrame:
-    """Quartiles by linear interpolation, whiskers at the last values within 1.5 IQR, outliers."""
-    grouped = list(by) or ["_all"]
+    """Quartiles by linear interpolation, whiskers at the last values within 1.5 IQR, outliers.
+
+    A value lies below the low whisker exactly when it lies below the lower
+    fence (and likewise above), so whiskers and outliers come from one pass.
+    """
+    keys = list(by) or ["_all"]
     vals = df.select(*by, _col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     if not by:
         vals = vals.withColumn("_all", F.lit(0))
-    by = grouped
-    q = vals.groupBy(*by).agg(
+    q = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(*by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    joined = vals.join(q, by)
-    fences = joined.groupBy(*by).agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("whisker_high"),
-        F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-    )
-    fences = fences.select(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high")
-    out = vals.join(fences, by).groupBy(*by, "n", "q1", "median", "q3", "whisker_low", "whisker_high").agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers")
+    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    iqr = F.col("q3") - F.col("q1")
+    q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
+    v = F.col("v")
+    out = vals.join(q, keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
+        F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
+        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
     )
     return out.drop("_all")
 
