@@ -52,3 +52,15 @@ def test_median_imputation_fills_nulls(spark):
     medians = exact_medians(df, ["amt"])
     assert medians == {"amt": 3.0}
     assert sorted(r.amt for r in impute(df, medians).collect()) == [1.0, 2.0, 3.0, 4.0, 10.0]
+
+
+def test_account_upsert_keeps_newest_version(spark):
+    from vigil.operators.prepare import upsert_accounts
+
+    stored = current_accounts(accounts(spark, [{"account_id": "A", "lat": 1.0, "updated_at": dt.datetime(2024, 2, 1)}]))
+    newer = accounts(spark, [{"account_id": "A", "lat": 2.0, "updated_at": dt.datetime(2024, 3, 1)},
+                             {"account_id": "B", "lat": 5.0}])
+    older = accounts(spark, [{"account_id": "A", "lat": 0.5, "updated_at": dt.datetime(2024, 1, 1)}])
+    merged = upsert_accounts(upsert_accounts(stored, newer), older)
+    got = {r.account_id: r.lat for r in merged.collect()}
+    assert got == {"A": 2.0, "B": 5.0}
