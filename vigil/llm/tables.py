@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigil.session import load_table, run_dir
 
@@ -21,3 +22,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows at most, chosen by a hash of doc_id: the same rows in every run and partitioning."""
+    share = min(1.0, most / max(1, df.count()))
+    return df.where((F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003) | F.lit(share == 1))
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """Fold number of a document, from the CRC-32 of its id's decimal text; null for a null id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
