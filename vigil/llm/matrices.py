@@ -98,22 +98,20 @@ def _matrices(tokenizer: bytes, capacity: int):
             sequences = best_fit_decreasing(np.array([len(p[2]) for p in pieces]), capacity)
             for first in range(0, len(sequences), ROWS):
                 rows = sequences[first : first + ROWS]
-                matrix, bounds, resets, order = np.full((len(rows), capacity), END, "<u4"), [0], [], []
+                matrix, bounds, resets, names = np.full((len(rows), capacity), END, "<u4"), [0], [], []
                 for r, members in enumerate(rows):
                     at = 0
                     for k in members:
-                        ids = pieces[k][2]
+                        doc_id, piece, ids = pieces[k]
                         matrix[r, at : at + len(ids)] = ids
                         resets.append(r * capacity + at)
+                        names.append((doc_id, piece))
                         at += len(ids)
                         bounds.append(r * capacity + at)
                     if at < capacity:
-                        resets.append(r * capacity + at)
-                        bounds.append((r + 1) * capacity)
-                    order += members
                 row = {
                     "matrix_id": [number], "n_rows": [len(rows)], "ids": [matrix.tobytes()], "cu_seqlens": [bounds],
-                    "position_resets": [resets], "doc_ids": [[pieces[k][0] for k in order]], "pieces": [[pieces[k][1] for k in order]],
+                    "position_resets": [resets], "doc_ids": [[n[0] for n in names]], "pieces": [[n[1] for n in names]],
                 }
                 number += 1
                 yield pa.RecordBatch.from_pydict(row, _ARROW)
@@ -136,7 +134,7 @@ def token_matrices(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
     holds the cumulative segment lengths over the matrix read row by row,
     unfilled row ends included as segments of their own; ``position_resets``
     the places where position ids start again at 0; ``doc_ids`` and ``pieces``
-    name the segments that hold text, in order.  Every document is followed by
+    name the segments, an unfilled row end being piece -1 of no document.  Every document is followed by
     one end token and cut only if it is longer than a row; joining its pieces
     gives back all its ids.  Null and empty texts are a single end token.
     """

@@ -277,7 +277,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
 def drop_near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without the documents that are near-duplicates of one with a smaller doc_id."""
     dropped = near_duplicates(docs, shingle_size, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

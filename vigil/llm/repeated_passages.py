@@ -128,13 +128,23 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     ).where("n_removed > 0")
 
 
-def with_texts(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (row, text) in place of their own; column order stays."""
+def with_texts(docs: DataFrame, changed: DataFrame, drop_blank: bool = False) -> DataFrame:
+    """``docs`` with the texts of ``changed`` (row, text) in place of their own.
+
+    ``drop_blank`` leaves out documents whose new text has no words.
+    """
     new = changed.select(F.col("row").alias("_row"), F.col("text").alias("_text"))
     joined = docs.join(new, F.xxhash64(docs["doc_id"], docs["text"]) == new["_row"], "left")
+    if drop_blank:
+        joined = joined.where(F.col("_text").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
     return joined.select(*[F.coalesce("_text", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 
+def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+    """``docs`` without the words that :func:`cut_repeats` removes; documents that lose all their words go."""
+    return with_texts(docs, cut_repeats(docs, length), drop_blank=True)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = [(t or "").encode().split() for t in batch.column("text").to_pylist()]

@@ -24,10 +24,10 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_sample(df: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows at most, chosen by a hash of doc_id: the same rows in every run and partitioning."""
+def bounded_sample(df: DataFrame, most: int, key: str = "doc_id") -> DataFrame:
+    """About ``most`` rows at most, chosen by a hash of ``key``: the same rows in every run and partitioning."""
     share = min(1.0, most / max(1, df.count()))
-    return df.where((F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003) | F.lit(share == 1))
+    return df.where((F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_003)) < share * 1_000_003) | F.lit(share == 1))
 
 
 def fold(doc_id: str, folds: int) -> Column:

@@ -55,12 +55,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of several texts: their hashes, byte spans and each text's first word."""
+    """Words of several texts: their hashes and byte spans, each text's first word and its first byte."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
+    texts: np.ndarray
     data: np.ndarray
 
 
@@ -85,7 +86,7 @@ def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
         a, b = starts[i:j] - lo, ends[i:j] - lo
         hashes[i:j] = (sums[b] - sums[a]) * inverse[a]
         i = j
-    return Words(mix(hashes), starts, ends, np.searchsorted(starts, bounds), data)
+    return Words(mix(hashes), starts, ends, np.searchsorted(starts, bounds), bounds, data)
 
 
 def runs_of(hashes: np.ndarray, n: int) -> np.ndarray:
