@@ -109,6 +109,9 @@ def _matrices(tokenizer: bytes, capacity: int):
                         at += len(ids)
                         bounds.append(r * capacity + at)
                     if at < capacity:
+                        resets.append(r * capacity + at)
+                        names.append((None, -1))
+                        bounds.append((r + 1) * capacity)
                 row = {
                     "matrix_id": [number], "n_rows": [len(rows)], "ids": [matrix.tobytes()], "cu_seqlens": [bounds],
                     "position_resets": [resets], "doc_ids": [[n[0] for n in names]], "pieces": [[n[1] for n in names]],
