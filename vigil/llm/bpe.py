@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import functools
 import hashlib
 import os
 from collections.abc import Iterator
@@ -22,12 +24,24 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.astype(np.int32)))
 
 
+@functools.lru_cache(1)
+def rank_encoder(ranks: bytes) -> Encoder:
+    """The encoder for a rank file; a worker process keeps it from task to task."""
+    return Encoder(Merger(ranks).encode_pieces)
+
+
+@functools.lru_cache(1)
+def _token_bytes(ranks: bytes) -> list[bytes]:
+    tokens = {int(i): base64.b64decode(t) for t, i in map(bytes.split, ranks.splitlines())}
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """doc_id and the token ids of each whole text (array ``ids``); null and empty texts have none."""
     ranks = file_bytes(docs.sparkSession, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Merger(ranks).encode_pieces)
+        encoder = rank_encoder(ranks)
         for batch in batches:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(*encoder.encode(part.column("text")))], ["doc_id", "ids"])
@@ -48,11 +62,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(run, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary")
 
 
-def _token_bytes(ranks: bytes) -> list[bytes]:
-    tokens = {i: t for t, i in Merger(ranks).ranks.items()}
-    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
-
-
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, decoded = batch.column("ids").to_pylist(), batch.column("decoded").to_pylist()

@@ -9,6 +9,7 @@ and encodes only new ones.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -96,6 +97,7 @@ class Encoder:
         return ids, np.r_[0, np.cumsum(lengths)][np.searchsorted(starts, bounds)]
 
 
+@functools.lru_cache(1)  # a worker process keeps what it has learned from task to task
 def library_encoder(tokenizer_json: bytes) -> Encoder:
     """Ids as the ``tokenizers`` library gives them; strings of special tokens are ordinary text."""
     from tokenizers import Tokenizer
