@@ -120,31 +120,34 @@ def _leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _near_copies(lines: DataFrame, docs: DataFrame) -> DataFrame:
+#: Places compare as one number, so that Spark can aggregate them in hash tables: doc_id first, then the line's number.
+_PLACE = "cast(coalesce(doc_id, -9223372036854775808) as decimal(20, 0)) * 1099511627776 + cast(number as decimal(13, 0))"
+
+
+def _near_copies(lines: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Classes (column ``line``) with a near copy that occurs earlier."""
-    classes = lines.groupBy("line").agg(F.min(F.struct("doc_id", "number", "row")).alias("at"), F.first("halves").alias("halves"))
-    classes = stored(classes, "line-classes")
-    halves = classes.select("line", F.explode(F.array_distinct("halves")).alias("half"))
+    halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("x"), F.max("line").alias("y")).where("x <> y").select("half")
     chosen = halves.join(shared, "half").select("line").distinct()
-    places = classes.select("line", "at").join(chosen, "line")
-    wanted = places.groupBy(F.col("at.row").alias("row")).agg(F.collect_list(F.struct("line", "at.number")).alias("wanted"))
+    places = stored(classes.join(chosen, "line").select("line", "place"), "chosen-lines")
+    held = lines.select("line", "row", "number", F.expr(_PLACE).alias("place")).join(places, ["line", "place"])
+    wanted = held.groupBy("row").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
     texts = stored(docs.join(wanted, "row").select("text", "wanted").mapInArrow(_pick, "line long, text string").dropDuplicates(["line"]), "lines")
 
-    first = F.struct("at.doc_id", "at.number", "line")
-    met = texts.mapInArrow(_variants, "line long, variant long, gap long").join(places.select("line", first.alias("own")), "line")
-    met = stored(met, "variants")
+    variants = stored(texts.mapInArrow(_variants, "line long, variant long, gap long"), "variants")
+    common = variants.groupBy("variant").agg(F.min("line").alias("x"), F.max("line").alias("y")).where("x <> y").select("variant")
+    met = stored(variants.join(common, "variant").join(places, "line"), "met")
     # A line meets those that lack the same word, lines that are its variant, and lines of which it is a variant.
-    by_gap = met.groupBy("variant", "gap").agg(F.min("own").alias("least"), F.count("*").alias("n"))
-    whole = by_gap.where("gap = -1").select("variant", F.col("least").alias("whole"))
-    longer = by_gap.where("gap >= 0").groupBy("variant").agg(F.min("least").alias("longer"))
-    replaced = met.join(by_gap.where("gap >= 0 and n > 1"), ["variant", "gap"]).select("line", "own", F.col("least").alias("other"))
-    removed = met.where("gap >= 0").join(whole, "variant").select("line", "own", F.col("whole").alias("other"))
-    added = met.where("gap = -1").join(longer, "variant").select("line", "own", F.col("longer").alias("other"))
-    pairs = replaced.union(removed).union(added).where("other < own").groupBy("line").agg(F.min("other").alias("other"))
-    pairs = pairs.select("line", F.col("other.line").alias("other_line")).join(texts, "line")
-    others = texts.select(F.col("line").alias("other_line"), F.col("text").alias("other"))
-    return pairs.join(others, "other_line").select("line", "text", "other").mapInArrow(_verify, "line long")
+    own = met.withColumnRenamed("place", "own")
+    alike = met.where("gap >= 0").groupBy("variant", "gap").agg(F.min("place").alias("place"))
+    whole = met.where("gap = -1").groupBy("variant").agg(F.min("place").alias("place"))
+    longer = alike.groupBy("variant").agg(F.min("place").alias("place"))
+    pairs = own.join(alike, ["variant", "gap"]).select("line", "own", "place")
+    pairs = pairs.union(own.where("gap >= 0").join(whole, "variant").select("line", "own", "place"))
+    pairs = pairs.union(own.where("gap = -1").join(longer, "variant").select("line", "own", "place"))
+    pairs = pairs.where("place < own").groupBy("line").agg(F.min("place").alias("place")).join(texts, "line")
+    others = texts.withColumnRenamed("text", "other").join(places, "line").drop("line")
+    return pairs.join(others, "place").select("line", "text", "other").mapInArrow(_verify, "line long").distinct()
 
 
 def cut_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -158,10 +161,10 @@ def cut_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = keyed(docs).where("text is not null")
     lines = stored(docs.mapInArrow(_describe, "line long, doc_id long, row long, number long, halves array<long>"), "described")
-    near = _near_copies(lines, docs).withColumn("near", F.lit(True))
-    place = F.struct("doc_id", "number", "row")
-    first = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    repeated = first.join(near, "line", "left").where("n > 1 or near")
+    place = F.expr(_PLACE)
+    classes = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line-classes")
+    near = _near_copies(lines, classes, docs).withColumn("near", F.lit(True))
+    repeated = classes.withColumnRenamed("place", "first").join(near, "line", "left").where("n > 1 or near")
     gone = lines.drop("halves").join(repeated, "line").where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
     gone = gone.groupBy("row").agg(F.collect_list("number").alias("gone"))
     return docs.join(gone, "row").select("row", "text", "gone").mapInArrow(_leave_out, "row long, text string, n_removed long")
