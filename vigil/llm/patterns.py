@@ -3,7 +3,7 @@
 Works on the histogram of lengths, so its cost depends on the capacity and not
 on the number of pieces.  Patterns of two or three lengths that fill a
 sequence exactly are fitted to the histogram by non-negative least squares and
-rounded to whole repeat counts; pieces left over are packed best fit first.
+rounded down to whole repeat counts; pieces left over are packed best fit first.
 """
 
 from __future__ import annotations
@@ -35,11 +35,14 @@ def enumerate_patterns(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_counts(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Repeats x >= 0 of each pattern that bring the lengths used closest to ``counts`` (accelerated projected gradient)."""
-    used = lambda x: sum(np.bincount(patterns[:, k], x, len(counts)) for k in range(3)) * (np.arange(len(counts)) > 0)
-    back = lambda r: r[patterns].sum(1)
-    goal = counts.astype(float)
-    goal[0] = 0
+    """Repeats x >= 0 of each pattern that bring the lengths used closest to ``counts`` (accelerated projected gradient).
+
+    Errors weigh by length: a long piece left over costs a sequence, a short one fits in anywhere.
+    """
+    weights = np.arange(len(counts)) / len(counts)
+    used = lambda x: sum(np.bincount(patterns[:, k], x, len(counts)) for k in range(3)) * weights
+    back = lambda r: (r * weights)[patterns].sum(1)
+    goal = counts * weights
     v = np.ones(len(patterns))
     for _ in range(20):  # the largest curvature, for the step length
         v = back(used(v))
@@ -106,7 +109,7 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     patterns = enumerate_patterns(plan.left)
     if len(patterns):
         patterns = patterns[np.lexsort(patterns.T)]
-        repeats = np.diff(np.floor(np.r_[0, np.cumsum(fit_counts(patterns, plan.left))] + 0.5)).astype(np.int64)
+        repeats = np.floor(fit_counts(patterns, plan.left)).astype(np.int64)
         for k in np.flatnonzero(repeats):
             lengths = [int(x) for x in patterns[k] if x]
             number = min([int(repeats[k]), *(int(plan.left[x]) // lengths.count(x) for x in lengths)])
