@@ -12,10 +12,10 @@ def test_screening_cascade(spark):
     out = {r.check_id: r for r in m.screen_names(names, "merchant_name", allow).collect()}
     assert out[1].match_type == "exact" and out[1].matched_name == "Amazon" and out[1].is_legitimate
     assert out[2].match_type == "prefix" and not out[2].is_legitimate
-    assert out[3].match_type == "fuzzy" and out[3].reason == "Fuzzy match found: 'Amazon' with 91% similarity"
+    assert out[3].match_type == "fuzzy" and out[3].matched_name == "Amazon" and round(out[3].score) == 91
     assert out[4].match_type == "none" and len(out[4].suggestions) == 3
-    assert out[5].match_type == "none" and not out[5].is_legitimate and out[5].reason == "No merchant name given"
-    assert out[6].reason == "No match found in legitimate companies list"
+    assert out[5].match_type == "none" and not out[5].is_legitimate and out[5].reason == "no name given"
+    assert out[6].reason == "not on the allow-list"
     exact = {r.check_id: (r.exact_match, r.matched_name) for r in m.exact_matches(names, allow, "merchant_name").collect()}
     assert exact[1] == (True, "Amazon") and exact[5] == (False, None) and exact[6] == (False, None)
 
@@ -24,3 +24,12 @@ def test_empty_allowlist_fails(spark):
     allow = m.clean_allowlist(spark.createDataFrame([(" ",), ("\t",)], "name string"))
     with pytest.raises(ValueError):
         m.require_names(allow)
+
+
+def test_allowlist_blocks_give_the_same_verdicts(spark, monkeypatch):
+    # Made-up company names for the test.
+    allow = m.clean_allowlist(spark.createDataFrame([(f"Company {c}{d}",) for c in "ABCDE" for d in "xyz"], "name string"))
+    names = spark.createDataFrame([("Compny Ax",), ("Comp By",), ("Zzz",)], "merchant_name string")
+    whole = m.screen_names(names, "merchant_name", allow).orderBy("merchant_name").collect()
+    monkeypatch.setattr(m, "name_blocks", lambda clean, real=m.name_blocks: real(clean, 4))
+    assert m.screen_names(names, "merchant_name", allow).orderBy("merchant_name").collect() == whole

@@ -98,14 +98,7 @@ def with_geodesic_km(df: DataFrame, name: str, lat1, lon1, lat2, lon2) -> DataFr
     return df.withColumn(name, geodesic_km(lat1, lon1, lat2, lon2))
 
 
-def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = 6371.0088) -> Column:
-    """Great-circle distance on a sphere; a cheap prefilter, not used by the rules."""
-    la1, lo1, la2, lo2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
-    h = F.sin((la2 - la1) / 2) ** 2 + F.cos(la1) * F.cos(la2) * F.sin((lo2 - lo1) / 2) ** 2
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
-
-
-__all__ = ["geodesic_km", "with_geodesic_km", "vincenty_km", "haversine_km", "coordinates_valid"]
+__all__ = ["geodesic_km", "with_geodesic_km", "vincenty_km", "coordinates_valid"]
 
 # Tasks receive these helpers by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Accuracy of the sketches that :func:`exact_quantiles` starts from; results don't depend on it.
+_ACCURACY = 10_000
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -64,7 +68,7 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int = 20) ->
         F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     counts = (
-        vals.join(ranges, group)
+        vals.join(F.broadcast(ranges), group)  # a row per group
         .groupBy(group, bin_index(F.col("v"), F.col("_lo"), F.col("_w"), bins).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -118,7 +122,7 @@ def box_stats(df: DataFrame, value: str, by: list[str] = ()) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
     v = F.col("v")
-    out = vals.join(q, keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
+    out = vals.join(F.broadcast(q), keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
         F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
@@ -179,65 +183,47 @@ def descending_running_totals(df: DataFrame, group: str, order: str, sums: list[
     return out.drop("_lo", "_hi", "_b", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5, candidates: int = 200_000) -> dict[str, float | None]:
-    """Exact quantile of each column (linear interpolation at rank ``(n - 1) * q``), without a global buffer.
+def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5) -> dict[str, float | None]:
+    """Exact quantile of each column (linear interpolation at rank ``(n - 1) * q``), without gathering values.
 
-    A mergeable sketch (``percentile_approx``, rank error at most ``1/A``)
-    brackets the wanted ranks between two values; one pass counts the rows
-    below the bracket, and only the distinct values inside it (about
-    ``4 n / A`` of them, with ``A`` chosen to keep that near ``candidates``)
-    are gathered with their counts.  Three jobs in all, whatever the number
-    of columns.
+    Narrows an open interval around each wanted rank: a mergeable sketch picks
+    two values near the rank, and counts below and up to them tell whether one
+    of them is the answer or between which values it lies.  Two or three rounds
+    of two aggregates do for any number of rows and columns.
     """
     if not columns:
         return {}
     vals = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first()
-    n = {c: counts[c] for c in columns}
-    biggest = max(n.values())
-    if biggest == 0:
-        return {c: None for c in columns}
-    accuracy = int(min(max(10_000, 4 * biggest / candidates), 10_000_000))
-    slack = 2.0 / accuracy
-    lo_p, hi_p = max(0.0, q - slack), min(1.0, q + slack)
-    row = vals.agg(*[F.percentile_approx(c, [lo_p, hi_p], accuracy).alias(c) for c in columns]).first()
-    bounds = {c: (row[c][0], row[c][1]) if row[c] else (None, None) for c in columns}
-    below = vals.agg(
-        *[F.count_if(F.col(c) < F.lit(bounds[c][0])).alias(c) if bounds[c][0] is not None else F.lit(0).alias(c)
-          for c in columns]
-    ).first()
-    inside = F.array(
-        *[
-            F.when((F.col(c) >= F.lit(bounds[c][0])) & (F.col(c) <= F.lit(bounds[c][1])), F.struct(F.lit(i).alias("i"), F.col(c).alias("v")))
-            for i, c in enumerate(columns) if bounds[c][0] is not None
-        ]
-    )
-    picked = (
-        vals.select(F.explode(F.array_compact(inside)).alias("e"))
-        .groupBy(F.col("e.i").alias("i"), F.col("e.v").alias("v"))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .collect()
-    )
-    by_col: dict[int, list[tuple[float, int]]] = {}
-    for r in picked:
-        by_col.setdefault(r["i"], []).append((r["v"], r["k"]))
-    out: dict[str, float | None] = {}
-    for i, c in enumerate(columns):
-        if n[c] == 0:
-            out[c] = None
-            continue
-        pos = (n[c] - 1) * q
-        r1, r2 = int(math.floor(pos)), int(math.ceil(pos))
-        seen = below[c]
-        v1 = v2 = None
-        for v, k in sorted(by_col.get(i, [])):
-            if v1 is None and r1 < seen + k:
-                v1 = v
-            if r2 < seen + k:
-                v2 = v
-                break
-            seen += k
-        if v1 is None or v2 is None:
-            raise RuntimeError(f"quantile bracket missed for {c}")
-        out[c] = v1 + (v2 - v1) * (pos - r1)
+    ranks = {c: (math.floor((counts[c] - 1) * q), math.ceil((counts[c] - 1) * q)) for c in columns if counts[c]}
+    # (column, rank) -> lower bound, upper bound, values up to the lower bound, values between the bounds
+    open_ = {(c, r): (None, None, 0, counts[c]) for c, both in ranks.items() for r in both}
+    found: dict[tuple[str, int], float] = {}
+    while open_:
+        wanted = list(open_.items())
+        picks = []
+        for (c, r), (low, high, before, inside) in wanted:
+            v, share, slack = F.col(c), (r - before + 0.5) / inside, 2.0 / _ACCURACY
+            within = (F.lit(True) if low is None else v > low) & (F.lit(True) if high is None else v < high)
+            picks.append(F.percentile_approx(F.when(within, v), [max(0.0, share - slack), min(1.0, share + slack)], _ACCURACY))
+        pairs = vals.agg(*[p.alias(f"p{i}") for i, p in enumerate(picks)]).first()
+        sums = [F.count_if(test) for (((c, _), _), pair) in zip(wanted, pairs) for x in pair for test in (F.col(c) < x, F.col(c) <= x)]
+        below = vals.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums)]).first()
+        for i, ((key, (low, high, before, inside)), (x, y)) in enumerate(zip(wanted, pairs)):
+            under_x, to_x, under_y, to_y = below[4 * i : 4 * i + 4]
+            if under_x <= key[1] < to_x:
+                found[key] = x
+            elif under_y <= key[1] < to_y:
+                found[key] = y
+            elif key[1] < under_x:
+                open_[key] = (low, x, before, under_x - before)
+            elif key[1] < under_y:
+                open_[key] = (x, y, to_x, under_y - to_x)
+            else:
+                open_[key] = (y, high, to_y, before + inside - to_y)
+            if key in found:
+                del open_[key]
+    out: dict[str, float | None] = dict.fromkeys(columns)
+    for c, (r1, r2) in ranks.items():
+        out[c] = found[c, r1] + (found[c, r2] - found[c, r1]) * ((counts[c] - 1) * q - r1)
     return out

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A transaction time is exactly "yyyy-MM-dd HH:mm:ss"; anything else is invalid.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # An account creation time is ISO 8601: date, "T" or one space, time, and an
 # optional fraction of 1 to 6 digits.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 DAY_SECONDS = 86_400
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
+from vigil.functions.stats import exact_quantiles
 from vigil.operators.features import anomaly_inputs, exact_medians, fit_standardizer, impute
 
 EULER_GAMMA = 0.5772156649
@@ -216,7 +217,7 @@ def fit_isolation_forest(
 
     scored = _score_frame(prepare(df, model), model).drop("pc").persist()
     share = contamination_for(n, cfg)
-    model.offset = float(scored.agg(F.percentile_approx("_raw", share, 100_000)).first()[0])
+    model.offset = float(exact_quantiles(scored, ["_raw"], share)["_raw"])
     if keep_scores:
         return model, scored
     scored.unpersist()

@@ -16,7 +16,6 @@ from vigil.functions.stats import exact_quantiles
 from vigil.functions.times import event_time
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 
-MAX_VOCABULARY = 10_000
 CLASSIFIER_NUMERIC = ["amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long"]
 IMPUTED = ["distance_km", "hour", "day_of_week", "log_amount", *CLASSIFIER_NUMERIC]
 
@@ -60,15 +59,9 @@ def amount_features(df: DataFrame) -> DataFrame:
 def category_vocabulary(df: DataFrame, column: str = "category") -> list[str]:
     """Distinct non-null categories in code-point order (the one-hot layout).
 
-    The vocabulary is fitted state: it is gathered once, and refused when
-    it grows beyond ``MAX_VOCABULARY`` entries.
+    The vocabulary is fitted state and is gathered once.
     """
-    vocab = (
-        df.filter(F.col(column).isNotNull()).select(column).distinct().orderBy(column).limit(MAX_VOCABULARY + 1).collect()
-    )
-    if len(vocab) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct values in {column}")
-    return [r[0] for r in vocab]
+    return [r[0] for r in df.filter(F.col(column).isNotNull()).select(column).distinct().orderBy(column).collect()]
 
 
 def one_hot(df: DataFrame, vocabulary: list[str], column: str = "category", name: str = "category_onehot") -> DataFrame:

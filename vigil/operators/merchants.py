@@ -5,12 +5,17 @@ The cascade per name: exact case-insensitive match (legitimate), a
 cut-off (legitimate), else suspicious with the closest suggestions.
 
 Work is done once per distinct normalised name and joined back, so a
-merchant that appears millions of times is screened once.  The allow-list
-is small by nature; its size is checked before it is shipped to tasks.
+merchant that appears millions of times is screened once.  Names are matched
+exactly by a join; for similarity the allow-list is taken in blocks, so no
+task ever holds more than one block of it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +23,10 @@ from pyspark.sql import functions as F
 from vigil.config import DEFAULT, Settings
 from vigil.functions.similarity import Matcher, weighted_ratio
 
-MAX_ALLOWLIST = 100_000
+BLOCK = 20_000
 WHITESPACE_EDGES = r"^\s+|\s+$"
 PREFIX = "fraud_"
+NO_NAME = "no name given"
 
 
 def trimmed(c: str | Column) -> Column:
@@ -34,14 +40,17 @@ def clean_allowlist(allowlist: DataFrame, column: str = "name") -> DataFrame:
     return names.withColumn("name_key", F.lower("name"))
 
 
-def require_names(clean: DataFrame) -> list[tuple[str, str]]:
-    """The cleaned allow-list as ``(name, name_key)`` pairs; fails when empty or oversized."""
-    rows = clean.limit(MAX_ALLOWLIST + 1).collect()
-    if not rows:
+def require_names(clean: DataFrame) -> None:
+    """Fails when the cleaned allow-list is empty."""
+    if clean.isEmpty():
         raise ValueError("the cleaned allow-list is empty")
-    if len(rows) > MAX_ALLOWLIST:
-        raise ValueError(f"the allow-list holds more than {MAX_ALLOWLIST} names")
-    return sorted((r["name"], r["name_key"]) for r in rows)
+
+
+def name_blocks(clean: DataFrame, size: int = BLOCK) -> Iterator[list[str]]:
+    """The allow-list's names in order, ``size`` at a time."""
+    names = (r["name"] for r in clean.select("name").orderBy("name").toLocalIterator())
+    while block := list(islice(names, size)):
+        yield block
 
 
 def name_key(c: str | Column) -> Column:
@@ -53,7 +62,7 @@ def exact_matches(names: DataFrame, clean: DataFrame, column: str) -> DataFrame:
     require_names(clean)
     keys = clean.groupBy("name_key").agg(F.min("name").alias("matched_name"))
     out = names.withColumn("_key", name_key(column)).join(
-        F.broadcast(keys), F.col("_key") == F.col("name_key"), "left"
+        keys, F.col("_key") == F.col("name_key"), "left"
     )
     return out.withColumn("exact_match", F.col("matched_name").isNotNull()).drop("_key", "name_key")
 
@@ -62,30 +71,36 @@ def prefix_flag(column: str) -> Column:
     return F.coalesce(name_key(column).startswith(PREFIX), F.lit(False))
 
 
-def _fuzzy_table(keys: DataFrame, allow: list[tuple[str, str]], cfg: Settings) -> DataFrame:
-    """Best match and suggestions for each distinct name key, scored in Arrow batches."""
-    names = [name for name, _ in allow]
-    k, cutoff = cfg.suggestions, cfg.fuzzy_cutoff
+def _closest(keys: DataFrame, names: list[str], k: int) -> DataFrame:
+    """The ``k`` entries of one block that are most similar to each distinct name, scored in Arrow batches."""
     spark = keys.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def score(batches):
         matcher = Matcher(names)
         for pdf in batches:
-            best_name, best_score, sugg = [], [], []
-            for raw in pdf["_raw"]:
-                top = matcher.top(raw or "", max(k, 1))
-                if top and top[0][1] >= cutoff:
-                    best_name.append(top[0][0]), best_score.append(top[0][1])
-                else:
-                    best_name.append(None), best_score.append(None)
-                sugg.append([{"name": n, "score": float(s)} for n, s in top[:k]])
-            yield pd.DataFrame({"_raw": pdf["_raw"], "fuzzy_name": best_name, "fuzzy_score": best_score, "suggestions": sugg})
-
-    schema = "_raw string, fuzzy_name string, fuzzy_score double, suggestions array<struct<name:string,score:double>>"
+            rows = [(raw, name, float(score)) for raw in pdf["_raw"] for name, score in matcher.top(raw or "", k)]
+            yield pd.DataFrame(rows, columns=["_raw", "name", "score"])
+
     # Distinct names are few bytes but much CPU: spread them over a fixed
     # number of tasks so adaptive coalescing cannot fold them into one.
-    return keys.repartition(tasks).mapInPandas(score, schema)
+    return keys.repartition(tasks).mapInPandas(score, "_raw string, name string, score double")
+
+
+def _fuzzy_table(keys: DataFrame, clean: DataFrame, cfg: Settings) -> DataFrame:
+    """Best match and suggestions for each distinct name: the best of every block, merged."""
+    k = max(cfg.suggestions, 1)
+    found = reduce(DataFrame.union, [_closest(keys, names, k) for names in name_blocks(clean)])
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("lower"), "name", "score")))
+    top = found.groupBy("_raw").agg(F.slice(ranked, 1, k).alias("top"))
+    best = F.try_element_at("top", F.lit(1))
+    good = best["score"] >= cfg.fuzzy_cutoff
+    return top.select(
+        "_raw",
+        F.when(good, best["name"]).alias("fuzzy_name"),
+        F.when(good, best["score"]).alias("fuzzy_score"),
+        F.transform(F.slice("top", 1, cfg.suggestions), lambda t: F.struct(t["name"].alias("name"), t["score"].alias("score"))).alias("suggestions"),
+    )
 
 
 def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
@@ -94,13 +109,13 @@ def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = D
     The cascade runs on distinct trimmed names only; results join back to
     every row.  Suggestions are filled only for names that matched nothing.
     """
-    allow = require_names(clean)
+    require_names(clean)
     keys = clean.groupBy("name_key").agg(F.min("name").alias("_exact_name"))
     distinct = df.select(trimmed(column).alias("_raw")).filter(F.col("_raw").isNotNull()).distinct()
-    staged = distinct.withColumn("_key", F.lower("_raw")).join(F.broadcast(keys), F.col("_key") == F.col("name_key"), "left")
+    staged = distinct.withColumn("_key", F.lower("_raw")).join(keys, F.col("_key") == F.col("name_key"), "left")
     staged = staged.withColumn("_prefix", F.col("_key").startswith(PREFIX))
     need_fuzzy = staged.filter(F.col("_exact_name").isNull() & ~F.col("_prefix")).select("_raw")
-    fuzzy = _fuzzy_table(need_fuzzy, allow, cfg)
+    fuzzy = _fuzzy_table(need_fuzzy, clean, cfg)
     verdicts = staged.join(fuzzy, "_raw", "left")
     match_type = (
         F.when(F.col("_exact_name").isNotNull(), "exact")
@@ -110,10 +125,10 @@ def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = D
     )
     rounded = F.round(F.col("fuzzy_score")).cast("int").cast("string")
     reason = (
-        F.when(match_type == "exact", F.concat(F.lit("Exact match found for '"), F.col("_raw"), F.lit("'")))
-        .when(match_type == "prefix", F.lit("Suspicious prefix 'fraud_' found in merchant name"))
-        .when(match_type == "fuzzy", F.concat(F.lit("Fuzzy match found: '"), F.col("fuzzy_name"), F.lit("' with "), rounded, F.lit("% similarity")))
-        .otherwise(F.lit("No match found in legitimate companies list"))
+        F.when(match_type == "exact", F.lit("on the allow-list"))
+        .when(match_type == "prefix", F.lit(f"starts with {PREFIX}"))
+        .when(match_type == "fuzzy", F.concat(F.lit("close to an allow-list name, score "), rounded))
+        .otherwise(F.lit("not on the allow-list"))
     )
     verdicts = verdicts.select(
         "_raw",
@@ -128,7 +143,7 @@ def screen_names(df: DataFrame, column: str, clean: DataFrame, cfg: Settings = D
     return (
         out.withColumn("is_legitimate", F.coalesce(F.col("is_legitimate"), F.lit(False)))
         .withColumn("match_type", F.coalesce(F.col("match_type"), F.lit("none")))
-        .withColumn("reason", F.coalesce(F.col("reason"), F.lit("No merchant name given")))
+        .withColumn("reason", F.coalesce(F.col("reason"), F.lit(NO_NAME)))
     )
 
 

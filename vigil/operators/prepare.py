@@ -42,7 +42,7 @@ def current_accounts(accounts: DataFrame, columns: list[str] | None = None) -> D
     others = [c for c in accounts.columns if c != "account_id" and c in keep]
     latest = (
         accounts.groupBy("account_id")
-        .agg(F.max_by(F.struct(*others), F.col("updated_at")).alias("_v"))
+        .agg(F.max_by(F.struct(*others), F.coalesce("updated_at", F.lit("0001-01-01").cast("timestamp_ntz"))).alias("_v"))
         .select("account_id", *[F.col(f"_v.{c}").alias(c) for c in others])
     )
     return latest.withColumn("created_at", iso_time("account_creation_date")).withColumn(
@@ -100,10 +100,6 @@ def coerce_types(tx: DataFrame) -> DataFrame:
     ).withColumn("time_ok", F.col("event_time").isNotNull())
 
 
-def valid_merchant_point(df: DataFrame) -> Column:
-    return coordinates_valid("merch_lat", "merch_long")
-
-
 def row_index(df: DataFrame, order: list[str], name: str = "row_idx", partitions: int | None = None) -> DataFrame:
     """Dense 0-based position of every row in ``order`` without a single-task window.
 

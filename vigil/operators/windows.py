@@ -21,11 +21,12 @@ def trailing_counts(events: DataFrame, key: str, seconds: str, span: int) -> Dat
     one span finds all its rows in its own bucket.  Returns ``key, seconds,
     before, at`` where ``at`` counts the events sharing that exact second.
     """
-    per_second = events.groupBy(key, seconds).agg(F.count(F.lit(1)).alias("at"))
+    # Explicit exchanges: an earlier join on the key alone would otherwise keep all its rows in one task.
+    per_second = events.repartition(key, seconds).groupBy(key, seconds).agg(F.count(F.lit(1)).alias("at"))
     own_bucket = F.floor(F.col(seconds) / span)
     spread = per_second.withColumn("_own", own_bucket).withColumn(
         "_b", F.explode(F.array(own_bucket, own_bucket + 1))
-    )
+    ).repartition(key, "_b")
     w = Window.partitionBy(key, "_b").orderBy(seconds).rangeBetween(-span, -1)
     return (
         spread.withColumn("before", F.coalesce(F.sum("at").over(w), F.lit(0)))

@@ -209,7 +209,7 @@ def run_assessment(spark: SparkSession, tables_dir: str, out_dir: str, cfg: Sett
             status[name] = f"failed: {exc}"
             return False
 
-    if not step("flagged", lambda: rules.flag_detail(tx, current, cfg).drop("violations")):
+    if not step("flagged", lambda: rules.flag_detail(tx, current, cfg)):
         return status
     for name, build, dec in (
         ("anomaly", lambda: iforest.score_anomalies(iforest.anomaly_inputs(tx, cfg),

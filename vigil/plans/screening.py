@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from vigil.operators import activity, flags, rules
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
+from vigil.operators.prepare import row_index
 from vigil.plans.common import accounts, inputs, transactions
+from vigil.session import run_dir, written
+from vigil.sources.files import write_ordered_csv
 
 
 REPORT_COLUMNS = ["merchant", "category", "is_fraud"]
@@ -124,26 +127,28 @@ def attach_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return accounts(spark, tables_dir)
+    """The account dimension, as written to the shared folder."""
+    return written(accounts(spark, tables_dir), "accounts")
+
+
+def _flagged_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All transaction columns with their flags, numbered in event-time order, invalid times last, ties by ``trans_num``."""
+    tx, current = inputs(spark, tables_dir)
+    detail = rules.flag_detail(tx, current).withColumn("_null_t", F.col("t").isNull())
+    numbered = row_index(detail, ["_null_t", "t", "trans_num"], "seq")
+    return numbered.select((F.col("seq") + 1).alias("seq"), *tx.columns, "rule_flags", "rule_triggered")
 
 
 def export_flagged_csv(spark: SparkSession, tables_dir: str, path: str) -> None:
     """Overwrite ``path`` with the flagged rows as CSV (header, quoted fields, empty nulls) in event-time order."""
-    from vigil.sources.files import write_ordered_csv
-
-    write_ordered_csv(export_rows(spark, tables_dir), path, ["seq"])
+    write_ordered_csv(_flagged_by_time(spark, tables_dir), path, ["seq"])
 
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagged rows numbered in event-time order, invalid times last, ties by ``trans_num``."""
-    from vigil.operators.prepare import row_index
-
-    detail = flagged_detail(spark, tables_dir).withColumn("_null_t", F.col("t").isNull())
-    numbered = row_index(detail, ["_null_t", "t", "trans_num"], "seq")
-    return numbered.select(
-        (F.col("seq") + 1).alias("seq"), "trans_num", "trans_date_trans_time", "account_id", "merchant", "amt",
-        "rule_flags", "rule_triggered",
-    )
+    """Write the flagged rows as a CSV folder in the shared folder, and return their main columns."""
+    rows = written(_flagged_by_time(spark, tables_dir), "flagged")
+    write_ordered_csv(rows, run_dir(spark, "flagged-csv"), ["seq"])
+    return rows.select("seq", "trans_num", "trans_date_trans_time", "account_id", "merchant", "amt", "rule_flags", "rule_triggered")
 
 
 # The same results stated as DuckDB SQL, for the tests.

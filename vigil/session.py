@@ -16,14 +16,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints, models and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    failing both, the session's table warehouse, which the cluster also
-    shares.  A machine-local temporary folder is never substituted.
+    no other folder is ever substituted.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir", None)
-        if path:
-            path = f"{path.rstrip('/')}/_vigil_work"
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path.rstrip("/")
@@ -44,3 +39,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store Spark reads; faults of the store are errors."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in a new folder under the shared folder, and read it back."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
-from vigil.operators.merchants import screen_names, trimmed
+from vigil.operators.merchants import NO_NAME, screen_names, trimmed
 from vigil.streaming import tables
 
 VERDICT_COLUMNS = ["is_legitimate", "match_type", "matched_name", "score", "reason", "suggestions"]
@@ -30,7 +30,7 @@ def process_checks(spark: SparkSession, batch: DataFrame, batch_id: int, clean:
     out = batch.withColumn("name_text", trimmed("merchant_name")).join(verdicts, "name_text", "left").drop("name_text")
     out = out.withColumn("is_legitimate", F.coalesce("is_legitimate", F.lit(False))).withColumn(
         "match_type", F.coalesce("match_type", F.lit("none"))
-    )
+    ).withColumn("reason", F.coalesce("reason", F.lit(NO_NAME)))
     tables.write_batch(out.select("check_id", "merchant_name", "requested_at", *VERDICT_COLUMNS), out_path, batch_id)
 
 
