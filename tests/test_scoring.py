@@ -88,15 +88,15 @@ def test_density_matches_numpy(spark):
 
 
 def test_exact_quantiles_match_numpy(spark, monkeypatch):
-    monkeypatch.setattr(stats, "_ACCURACY", 50)  # several rounds
+    monkeypatch.setattr(stats, "_ACCURACY", 50)
     rng = np.random.default_rng(11)
     a = rng.normal(0, 1, 3001)
     b = np.round(rng.integers(0, 5, 3000).astype(float), 0)
     rows = [(float(x), float(y) if i < len(b) else None) for i, (x, y) in enumerate(zip(a, list(b) + [0.0]))]
     df = spark.createDataFrame(rows, "a double, b double")
-    # A tiny candidate budget forces narrow brackets and many repeated values at the bounds.
+    # A coarse sketch forces several rounds, with many repeated values at the bounds.
     got = stats.exact_quantiles(df, ["a", "b"], 0.5)
     assert math.isclose(got["a"], float(np.median(a)), rel_tol=0, abs_tol=1e-12)
     assert got["b"] == float(np.median(b))
-    q = stats.exact_quantiles(df, ["a"], 0.25, candidates=50)["a"]
+    q = stats.exact_quantiles(df, ["a"], 0.25)["a"]
     assert math.isclose(q, float(np.percentile(a, 25)), abs_tol=1e-12)
