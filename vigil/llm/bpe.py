@@ -49,6 +49,12 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def _id_lists(column: pa.Array) -> list[list[int]]:
+    """The ids of each row as plain integers; null counts as none."""
+    flat, ends = column.flatten().to_numpy().tolist(), np.cumsum(column.value_lengths().fill_null(0).to_numpy()).tolist()
+    return [flat[a:b] for a, b in zip([0, *ends], ends)]
+
+
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The columns of ``encoded`` and the bytes that its ``ids`` stand for (column ``decoded``)."""
     ranks = file_bytes(encoded.sparkSession, ranks_path)
@@ -56,7 +62,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks)
         for batch in batches:
-            decoded = [b"".join([table[i] for i in ids or ()]) for ids in batch.column("ids").to_pylist()]
+            decoded = [b"".join(map(table.__getitem__, ids)) for ids in _id_lists(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary")
@@ -64,7 +70,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, decoded = batch.column("ids").to_pylist(), batch.column("decoded").to_pylist()
+        ids, decoded = _id_lists(batch.column("ids")), batch.column("decoded").to_pylist()
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
