@@ -28,6 +28,7 @@ CASES = [
     ("attach_accounts", screening.attach_accounts_job, screening.ATTACH_ACCOUNTS_SQL),
     ("rule_velocity", screening.rule_velocity, screening.RULE_VELOCITY_SQL),
     ("data_quality_notes", screening.data_quality_notes, screening.DATA_QUALITY_NOTES_SQL),
+    ("compromise_points", screening.find_compromise_points, screening.COMPROMISE_POINTS_SQL),
     ("current_accounts", screening.current_accounts_job, screening.CURRENT_ACCOUNTS_SQL),
     ("amount_histogram", profiles.amount_histogram, profiles.AMOUNT_HISTOGRAM_SQL),
     ("log_amount_histogram", profiles.log_amount_histogram, profiles.LOG_AMOUNT_HISTOGRAM_SQL),

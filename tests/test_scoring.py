@@ -39,7 +39,7 @@ def test_running_totals_match_cumsum(spark):
     rng = np.random.default_rng(1)
     vals = np.unique(np.round(rng.random(500), 3))
     df = spark.createDataFrame([("g", float(v), 1) for v in vals], "g string, v double, one int")
-    got = {r.v: r.cum_one for r in stats.descending_running_totals(df, "g", "v", ["one"], buckets=16).collect()}
+    got = {r.v: r.cum_one for r in stats.descending_running_totals(df, "g", "v", ["one"]).collect()}
     assert all(got[float(v)] == int((vals >= v).sum()) for v in vals)
 
 

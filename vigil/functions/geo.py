@@ -1,8 +1,9 @@
 """Geodesic distance on the WGS-84 ellipsoid as a Spark expression.
 
 Vincenty's inverse method (1975) iterates on the longitude
-difference on the auxiliary sphere until it settles (to well below a
-millimetre for every pair that is not nearly antipodal).
+difference on the auxiliary sphere until it settles.  It does not settle for
+nearly opposite points; their distance is the shortest way over a point about
+halfway, whose two parts the method does measure.
 """
 
 from __future__ import annotations
@@ -32,15 +33,31 @@ def coordinates_valid(lat: str | Column, lon: str | Column) -> Column:
     return la.isNotNull() & lo.isNotNull() & (F.abs(la) <= 90) & (F.abs(lo) <= 180) & ~F.isnan(la) & ~F.isnan(lo)
 
 
+def _over_halfway_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Distance of nearly opposite points: the least over all points a quarter turn from the first, by finer and finer grids."""
+    lat, lon = np.radians(lat1)[:, None], np.radians(lon1)[:, None]
+    bearing, width = np.zeros((len(lat1), 1)), np.pi
+    for _ in range(6):
+        tried = bearing + np.linspace(-width, width, 65)
+        mid = np.arcsin(np.cos(lat) * np.cos(tried))
+        along = lon + np.arctan2(np.sin(tried) * np.cos(lat), -np.sin(lat) * np.sin(mid))
+        mid, along = np.degrees(mid).ravel(), np.degrees(np.arctan2(np.sin(along), np.cos(along))).ravel()
+        a1, o1, a2, o2 = (np.repeat(x, 65) for x in (lat1, lon1, lat2, lon2))
+        km = (vincenty_km(a1, o1, mid, along) + vincenty_km(mid, along, a2, o2)).reshape(-1, 65)
+        best = km.argmin(1)[:, None]
+        bearing, width = np.take_along_axis(tried, best, 1), width / 16
+    return km.min(1)
+
+
 def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray, max_iter: int = 50) -> np.ndarray:
     """Vectorised Vincenty inverse distance in km; NaN where any input is NaN or out of range."""
     f, a, b = WGS84_F, WGS84_A, WGS84_B
     ok = (np.abs(lat1) <= 90) & (np.abs(lat2) <= 90) & (np.abs(lon1) <= 180) & (np.abs(lon2) <= 180)
     u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
     u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
-    big_l = np.radians(lon2 - lon1)
+    big_l = np.radians((lon2 - lon1 + 180.0) % 360.0 - 180.0)
     su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
-    lam = big_l.copy()
+    lam = prev = big_l.copy()
     ss = cs = sig = c2a = c2sm = np.zeros_like(lam)
     for _ in range(max_iter):
         sl, cl = np.sin(lam), np.cos(lam)
@@ -62,6 +79,9 @@ def vincenty_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.n
     big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
     dsig = big_b * ss * (c2sm + big_b / 4 * (cs * (-1 + 2 * c2sm ** 2) - big_b / 6 * c2sm * (-3 + 4 * ss ** 2) * (-3 + 4 * c2sm ** 2)))
     dist = np.where(ss == 0, 0.0, b * big_a * (sig - dsig) / 1000.0)
+    opposite = ok & ~((np.abs(lam - prev) < 1e-9) & (np.abs(lam) <= np.pi))
+    if opposite.any():
+        dist[opposite] = _over_halfway_km(lat1[opposite], lon1[opposite], lat2[opposite], lon2[opposite])
     return np.where(ok, dist, np.nan)
 
 

@@ -133,10 +133,11 @@ def weighted_ratio(a: str, b: str) -> float:
 class Matcher:
     """Scores one name against a fixed candidate list, with per-candidate work done once.
 
-    For every candidate the normalised text, its sorted-token form, token set
-    and LCS bit masks are prepared up front.  Per pair, the full-string and
-    sorted-token LCS are computed; the token-set score differs from the
-    token-sort score only when the two share a token; and the costly
+    For every candidate the normalised text, its sorted words with and without
+    repeats, and their LCS bit masks are prepared up front.  Per pair, the
+    full-string and sorted-word LCS are computed; the token-set score differs
+    from the token-sort score only when the two share a word or one of them
+    repeats a word; and the costly
     best-window scores are only computed when their LCS-based upper bound
     ``200 L / (m + L)`` could still change the ranking.
     """
@@ -146,31 +147,31 @@ class Matcher:
         for orig in candidates:
             norm = normalise(orig)
             tokens = set(norm.split())
-            srt = _sorted_tokens(tokens) if tokens else ""
-            self.entries.append((orig, norm, tokens, srt, _masks(norm), _masks(srt)))
+            every, once = _sorted_tokens(norm.split()), _sorted_tokens(tokens)
+            self.entries.append((orig, norm, tokens, every, once, _masks(norm), _masks(every), _masks(once)))
 
-    def _bounds(self, key: str, ktokens: set, ksorted: str, entry) -> tuple[float, float]:
+    def _bounds(self, key: str, ktokens: set, kevery: str, konce: str, entry) -> tuple[float, float]:
         """(lower, upper) bounds of the pair's score; equal when the score is already exact."""
-        orig, norm, tokens, srt, masks, smasks = entry
+        orig, norm, tokens, every, once, masks, emasks, omasks = entry
         if not key or not norm:
             return 0.0, 0.0
         lk, ln = len(key), len(norm)
         lcs = _lcs_with(masks, ln, key)
         base = 200.0 * lcs / (lk + ln)
-        slcs = _lcs_with(smasks, len(srt), ksorted) if srt and ksorted else 0
         common = bool(ktokens & tokens)
         len_ratio = max(lk, ln) / min(lk, ln)
         if len_ratio < 1.5:
-            token = 200.0 * slcs / (len(srt) + len(ksorted)) if (srt or ksorted) else 100.0
-            if common:
+            token = 200.0 * _lcs_with(emasks, len(every), kevery) / (len(every) + len(kevery))
+            if common or every != once or kevery != konce:
                 token = max(token, token_set_ratio(key, norm))
             exact = max(base, token * UNBASE_SCALE)
             return exact, exact
         scale = 0.9 if len_ratio < 8.0 else 0.6
         lower = max(base, 100.0 * UNBASE_SCALE * scale) if common else base
         upper = max(lower, scale * 200.0 * lcs / (min(lk, ln) + lcs) if lcs else 0.0)
-        if not common and slcs:
-            upper = max(upper, UNBASE_SCALE * scale * 200.0 * slcs / (min(len(srt), len(ksorted)) + slcs))
+        shared = 0 if common else _lcs_with(omasks, len(once), konce)
+        if shared:
+            upper = max(upper, UNBASE_SCALE * scale * 200.0 * shared / (min(len(once), len(konce)) + shared))
         return lower, upper
 
     def score(self, key: str, entry) -> float:
@@ -181,11 +182,11 @@ class Matcher:
         """The ``k`` best ``(candidate, score)``, highest first, ties by candidate text."""
         key = normalise(name)
         ktokens = set(key.split())
-        ksorted = _sorted_tokens(ktokens)
+        kevery, konce = _sorted_tokens(key.split()), _sorted_tokens(ktokens)
         exact: list[tuple[float, str]] = []
         pending = []
         for entry in self.entries:
-            lower, upper = self._bounds(key, ktokens, ksorted, entry)
+            lower, upper = self._bounds(key, ktokens, kevery, konce, entry)
             if lower == upper:
                 exact.append((lower, entry[0]))
             else:

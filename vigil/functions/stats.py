@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vigil.session import cut_lineage
 
 #: Accuracy of the sketches that :func:`exact_quantiles` starts from; results don't depend on it.
 _ACCURACY = 10_000
@@ -106,26 +107,46 @@ def joint_histogram(df: DataFrame, x: str, y: str, bins: int = 20, by: list[str]
     )
 
 
-def box_stats(df: DataFrame, value: str, by: list[str] = ()) -> DataFrame:
+def ranked_values(df: DataFrame, by: str, value: str) -> DataFrame:
+    """``by, v, n, before, total``: each distinct value of a group with how many rows have it, how many less, and all.
+
+    Quantiles follow from it without any task holding all values of a group.
+    """
+    vals = df.select(by, _col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    counts = descending_running_totals(vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("n")), by, "v", ["n"])
+    totals = counts.groupBy(by).agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(totals), by).select(  # a row per group
+        by, "v", "n", (F.col("total") - F.col("cum_n")).alias("before"), "total"
+    )
+
+
+def quantile(q: float) -> Column:
+    """Aggregate over :func:`ranked_values`: the exact quantile by linear interpolation at rank ``(total - 1) * q``."""
+    at = (F.col("total") - 1) * F.lit(q)
+
+    def ranked(rank: Column) -> Column:
+        return F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("n")), F.col("v")))
+
+    low, high = ranked(F.floor(at)), ranked(F.ceil(at))
+    return low + (high - low) * F.max(at - F.floor(at))
+
+
+def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the last values within 1.5 IQR, outliers.
 
     A value lies below the low whisker exactly when it lies below the lower
     fence (and likewise above), so whiskers and outliers come from one pass.
     """
-    keys = list(by) or ["_all"]
-    vals = df.select(*by, _col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    if not by:
-        vals = vals.withColumn("_all", F.lit(0))
-    q = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    key = by or "_all"
+    values = ranked_values(df if by else df.withColumn(key, F.lit(0)), key, value)
+    q = values.groupBy(key).agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
     v = F.col("v")
-    out = vals.join(F.broadcast(q), keys).groupBy(*keys, "n", "q1", "median", "q3").agg(
+    out = values.join(F.broadcast(q), key).groupBy(key, F.col("total").alias("n"), "q1", "median", "q3").agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("outliers"),
+        F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("n"))), F.lit(0)).alias("outliers"),
     )
     return out.drop("_all")
 
@@ -158,29 +179,24 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     )
 
 
-def descending_running_totals(df: DataFrame, group: str, order: str, sums: list[str], buckets: int = 1024) -> DataFrame:
-    """Running totals of ``sums`` in descending ``order`` within ``group``, skew-safe.
+def descending_running_totals(df: DataFrame, group: str, order: str, sums: list[str]) -> DataFrame:
+    """Adds ``cum_<c>``, the running total of each ``c`` in ``sums`` in descending ``order`` within ``group``.
 
-    ``df`` holds one row per (group, order value).  Rows are split into
-    equal-width order buckets; totals inside a bucket come from a window over
-    that bucket only, and each bucket adds the totals of all higher buckets
-    from a summary of at most ``buckets`` rows per group.  Adds ``cum_<c>``.
+    ``df`` holds one row per (group, order value).  Rows are range-partitioned,
+    so that crowded values spread over as many tasks as they need; the split is
+    pinned in the shared folder.  Totals within a part come from a window, and
+    each part adds those of the parts before it.
     """
-    ranges = df.groupBy(group).agg(F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    width = F.when(F.col("_hi") > F.col("_lo"), (F.col("_hi") - F.col("_lo")) / buckets).otherwise(F.lit(1.0))
-    b = df.join(F.broadcast(ranges), group).withColumn(
-        "_b", F.least(F.floor((F.col(order) - F.col("_lo")) / width), F.lit(buckets - 1))
+    parts = cut_lineage(df.repartitionByRange(F.col(group), F.desc(order)).withColumn("_part", F.spark_partition_id()))
+    inner = Window.partitionBy(group, "_part").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    above = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.groupBy(group, "_part").agg(*[F.sum(c).alias(f"_in_{c}") for c in sums]).select(
+        group, "_part", *[F.coalesce(F.sum(f"_in_{c}").over(above), F.lit(0)).alias(f"_off_{c}") for c in sums]
+    )
+    within = parts.select("*", *[F.sum(c).over(inner).alias(f"_in_{c}") for c in sums])
+    return within.join(offsets, [group, "_part"]).select(
+        *df.columns, *[(F.col(f"_in_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums]
     )
-    inner = Window.partitionBy(group, "_b").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, 0)
-    for c in sums:
-        b = b.withColumn(f"_in_{c}", F.sum(c).over(inner))
-    summary = b.groupBy(group, "_b").agg(*[F.sum(c).alias(f"_bt_{c}") for c in sums])
-    above = Window.partitionBy(group).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(group, "_b", *[F.coalesce(F.sum(f"_bt_{c}").over(above), F.lit(0)).alias(f"_off_{c}") for c in sums])
-    out = b.join(F.broadcast(summary), [group, "_b"])
-    for c in sums:
-        out = out.withColumn(f"cum_{c}", F.col(f"_in_{c}") + F.col(f"_off_{c}"))
-    return out.drop("_lo", "_hi", "_b", *[f"_in_{c}" for c in sums], *[f"_off_{c}" for c in sums])
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5) -> dict[str, float | None]:

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
 from vigil.functions.stats import exact_quantiles
-from vigil.operators.features import anomaly_inputs, exact_medians, fit_standardizer, impute
+from vigil.operators.features import anomaly_features, anomaly_inputs, exact_medians, fit_standardizer, impute
+from vigil.session import cut_lineage
 
 EULER_GAMMA = 0.5772156649
 
@@ -175,10 +176,10 @@ def fit_isolation_forest(
     """Fit the scaling, the rotation and the forest on ``df`` (one row per transaction).
 
     With ``keep_scores`` it returns ``(model, scored)``: the training rows
-    already scored (persisted), so callers scoring the same rows do not
+    already scored and stored, so callers scoring the same rows do not
     traverse the forest twice.
     """
-    features = list(cfg.anomaly_features)
+    features = anomaly_features(df, cfg)
     medians = exact_medians(df, features)
     empty = [c for c, v in medians.items() if v is None]
     if empty:
@@ -201,7 +202,11 @@ def fit_isolation_forest(
     unit = (F.xxhash64(F.lit(cfg.seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
     pool = rotated.filter(unit < p)
     trees = F.explode(F.sequence(F.lit(0), F.lit(cfg.forest_trees - 1))).alias("tree")
-    picks = pool.select(trees, key, "pc").withColumn("_h", F.xxhash64(F.lit(cfg.seed), F.col("tree"), F.col(key)))
+    # A tree takes the m smallest hashes; twice the share that m rows make up holds them all.
+    most = int(min(1.0, 2.0 * m / (n * p)) * ((1 << 62) - 1))
+    picks = pool.select(trees, key, "pc").withColumn(
+        "_h", F.xxhash64(F.lit(cfg.seed), F.col("tree"), F.col(key)).bitwiseAND(F.lit((1 << 62) - 1))
+    ).filter(F.col("_h") <= most)
     max_depth = int(math.ceil(math.log2(max(m, 2))))
     seed = cfg.seed
 
@@ -215,13 +220,10 @@ def fit_isolation_forest(
     grown = picks.groupBy("tree").applyInPandas(grow, "tree int, nodes string").orderBy("tree").collect()
     model.trees = [json.loads(r["nodes"]) for r in grown]
 
-    scored = _score_frame(prepare(df, model), model).drop("pc").persist()
+    scored = cut_lineage(_score_frame(prepare(df, model), model).drop("pc"))
     share = contamination_for(n, cfg)
     model.offset = float(exact_quantiles(scored, ["_raw"], share)["_raw"])
-    if keep_scores:
-        return model, scored
-    scored.unpersist()
-    return model
+    return (model, scored) if keep_scores else model
 
 
 def score_anomalies(df: DataFrame, model: AnomalyModel, decimals: int = 6, scored: DataFrame | None = None) -> DataFrame:

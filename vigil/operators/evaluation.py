@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.stats import descending_running_totals
+from vigil.session import cut_lineage
 
 SIGNAL_COLUMNS = ["trans_num", "is_fraud", "rule_triggered", "anomaly", "anomaly_score", "predicted_fraud", "fraud_probability"]
 
@@ -37,13 +38,23 @@ def detector_rows(frame: DataFrame, with_risk: bool = False) -> DataFrame:
     ).select(F.col("d.detector").alias("detector"), "label", F.col("d.pred").alias("pred"), F.col("d.score").alias("score"))
 
 
+def score_counts(rows: DataFrame) -> DataFrame:
+    """How many rows (``n``) share a detector, label, prediction and score; stored, as every metric follows from it."""
+    if "n" in rows.columns:
+        return rows
+    return cut_lineage(rows.groupBy("detector", "label", "pred", "score").agg(F.count(F.lit(1)).alias("n")))
+
+
 def confusion_matrix(rows: DataFrame) -> DataFrame:
-    lab, pred = F.col("label"), F.col("pred")
+    """Counts by label and prediction, of rows or of :func:`score_counts`."""
+    n = F.col("n") if "n" in rows.columns else F.lit(1)
+
+    def cell(label: int, pred: int):
+        here = (F.col("label") == label) & (F.col("pred") == pred)
+        return F.coalesce(F.sum(F.when(here, n)), F.lit(0)).cast("bigint")
+
     return rows.groupBy("detector").agg(
-        F.count_if((lab == 0) & (pred == 0)).alias("tn"),
-        F.count_if((lab == 0) & (pred == 1)).alias("fp"),
-        F.count_if((lab == 1) & (pred == 0)).alias("fn"),
-        F.count_if((lab == 1) & (pred == 1)).alias("tp"),
+        cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp")
     )
 
 
@@ -68,12 +79,13 @@ def pr_points(rows: DataFrame) -> DataFrame:
     Adds precision and recall, and the previous point's values, so the curve
     area needs no ordered pass.  Detectors without a positive label are dropped.
     """
-    scored = rows.filter(F.col("score").isNotNull())
+    scored = score_counts(rows).filter(F.col("score").isNotNull())
     per = scored.groupBy("detector", "score").agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count(F.lit(1)).alias("tot")
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(F.lit(0))).alias("pos"), F.sum("n").alias("tot")
     ).withColumn("one", F.lit(1))
-    totals = per.groupBy("detector").agg(F.sum("pos").alias("_P")).filter(F.col("_P") > 0)
-    cum = descending_running_totals(per, "detector", "score", ["pos", "tot", "one"]).join(F.broadcast(totals), "detector")
+    cum = descending_running_totals(per, "detector", "score", ["pos", "tot", "one"])
+    totals = cum.groupBy("detector").agg(F.sum("pos").alias("_P")).filter(F.col("_P") > 0)
+    cum = cum.join(F.broadcast(totals), "detector")  # a row per detector
     prev_pos, prev_tot = F.col("cum_pos") - F.col("pos"), F.col("cum_tot") - F.col("tot")
     return cum.select(
         "detector",
@@ -102,6 +114,7 @@ def pr_curve(rows: DataFrame) -> DataFrame:
 
 def auprc(rows: DataFrame) -> DataFrame:
     """Trapezoid area under each detector's PR curve; null when it has no positive label."""
+    rows = score_counts(rows)
     pts = pr_points(rows)
     area = (F.col("recall") - F.col("_prev_recall")) * (F.col("precision") + F.col("_prev_precision")) / 2
     curves = pts.groupBy("detector").agg(F.sum(area).alias("auprc"))
@@ -111,6 +124,7 @@ def auprc(rows: DataFrame) -> DataFrame:
 
 def evaluate_detectors(rows: DataFrame) -> DataFrame:
     """Confusion counts, metrics and AUPRC per detector (AUPRC null for the unscored rules)."""
+    rows = score_counts(rows)
     metrics = classification_metrics(confusion_matrix(rows))
     return metrics.join(auprc(rows), "detector", "left").select(
         "detector", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1_score", "auprc"

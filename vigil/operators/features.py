@@ -15,6 +15,7 @@ from vigil.functions.geo import with_geodesic_km
 from vigil.functions.stats import exact_quantiles
 from vigil.functions.times import event_time
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
+from vigil.session import cut_lineage
 
 CLASSIFIER_NUMERIC = ["amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long"]
 IMPUTED = ["distance_km", "hour", "day_of_week", "log_amount", *CLASSIFIER_NUMERIC]
@@ -108,20 +109,33 @@ def engineer_features(
     ``medians`` to rebuild the exact layout used at training time.
     """
     raw = classifier_features(tx, current)
-    if vocabulary is None:
-        vocabulary = category_vocabulary(raw)
-    if medians is None:
-        medians = exact_medians(raw, IMPUTED)
+    if vocabulary is None or medians is None:
+        raw = cut_lineage(raw)
+        vocabulary = category_vocabulary(raw) if vocabulary is None else vocabulary
+        medians = exact_medians(raw, IMPUTED) if medians is None else medians
+    return feature_rows(raw, vocabulary, medians), vocabulary, medians
+
+
+def feature_rows(raw: DataFrame, vocabulary: list[str], medians: dict) -> DataFrame:
+    """Rows of :func:`classifier_features` imputed and laid out for the classifier."""
     feats = one_hot(impute(raw, medians), vocabulary)
-    cols = [F.col(c) for c in FEATURE_COLUMNS]
-    return feats.select(*cols, *[c for c in ("is_fraud",) if c in feats.columns]), vocabulary, medians
+    return feats.select(*FEATURE_COLUMNS, *[c for c in ("is_fraud",) if c in feats.columns])
+
+
+def anomaly_features(df: DataFrame, cfg: Settings = DEFAULT) -> list[str]:
+    """The configured feature columns present in ``df``; none at all is an error."""
+    found = [c for c in cfg.anomaly_features if c in df.columns]
+    if not found:
+        raise ValueError(f"none of the feature columns is present: {', '.join(cfg.anomaly_features)}")
+    return found
 
 
 def anomaly_inputs(tx: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
-    """The anomaly features as doubles, merchant coordinates out of range set to null."""
-    base = deduplicate_transactions(tx, ["is_fraud", *cfg.anomaly_features])
-    out = base.select("trans_num", *[c for c in ("is_fraud",) if c in base.columns], *cfg.anomaly_features)
-    for c in cfg.anomaly_features:
+    """The anomaly features that ``tx`` has, as doubles, merchant coordinates out of range set to null."""
+    features = anomaly_features(tx, cfg)
+    base = deduplicate_transactions(tx, ["is_fraud", *features])
+    out = base.select("trans_num", *[c for c in ("is_fraud",) if c in base.columns], *features)
+    for c in features:
         v = F.col(c).cast("double")
         if c == "merch_lat":
             v = F.when(F.abs(v) <= 90, v)
@@ -134,7 +148,7 @@ def anomaly_inputs(tx: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
 def impute_feature_medians(tx: DataFrame, cfg: Settings = DEFAULT) -> tuple[DataFrame, dict]:
     """Missing anomaly features replaced by the column's exact median; an empty column is an error."""
     raw = anomaly_inputs(tx, cfg)
-    medians = exact_medians(raw, list(cfg.anomaly_features))
+    medians = exact_medians(raw, anomaly_features(raw, cfg))
     empty = [c for c, m in medians.items() if m is None]
     if empty:
         raise ValueError(f"feature columns without any value: {', '.join(empty)}")

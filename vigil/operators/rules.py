@@ -191,9 +191,9 @@ def data_quality_notes(tx: DataFrame, current: DataFrame) -> DataFrame:
     return base.select("trans_num", F.explode(notes).alias("note"))
 
 
-def extract_violations(flags: DataFrame) -> DataFrame:
-    """Rule names recovered from flag text, one row per violation with its 1-based position."""
+def extract_violations(flags: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Rule names recovered from flag text, one row per violation with its 1-based position and the ``carry`` columns."""
     names = F.regexp_extract_all(F.col("rule_flags"), F.lit(VIOLATION_PATTERN), 1)
-    return flags.select("trans_num", F.posexplode(names).alias("position", "rule")).select(
-        "trans_num", (F.col("position") + 1).cast("int").alias("position"), F.trim("rule").alias("rule")
+    return flags.select("trans_num", *carry, F.posexplode(names).alias("position", "rule")).select(
+        "trans_num", (F.col("position") + 1).cast("int").alias("position"), F.trim("rule").alias("rule"), *carry
     )

@@ -12,9 +12,11 @@ from vigil.operators import anomaly as iforest
 from vigil.operators import classifier as rf
 from vigil.operators import evaluation, flags, risk, rules
 from vigil.operators.activity import transaction_gaps, velocity_stats
-from vigil.operators.prepare import deduplicate_transactions
+from vigil.operators.backtest import backtest
+from vigil.operators.prepare import current_accounts, deduplicate_transactions
 from vigil.plans.common import inputs, transactions
-from vigil.sources.files import table_complete, write_report, write_table
+from vigil.session import cut_lineage, written
+from vigil.sources.files import read_accounts, read_results, read_transactions, table_complete, write_report, write_table
 
 log = logging.getLogger(__name__)
 
@@ -112,6 +114,28 @@ def assess_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assess(spark, tables_dir)
 
 
+def backtest_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the classifier would have done each month, trained on the months before it."""
+    return backtest(*inputs(spark, tables_dir))
+
+
+def assess_files(
+    spark: SparkSession, transactions_csv: str, accounts_json: str, results: dict[str, str], out: str, cfg: Settings = DEFAULT
+) -> DataFrame:
+    """The risk table from stored files alone; also written to ``out`` as CSV.
+
+    ``results`` names the detectors' outputs, ``anomaly`` and ``classifier``; the
+    signals of an absent one count as 0.  Absent transactions or accounts are an error.
+    """
+    tx, current = read_transactions(spark, transactions_csv), current_accounts(read_accounts(spark, accounts_json))
+    detail = rules.flag_detail(tx, current, cfg, ["merchant", "category", "is_fraud"])
+    found = read_results(spark, results)
+    merged = risk.merge_signals(detail, found.get("anomaly"), found.get("classifier"))
+    rows = written(risk.blend(merged, cfg).select(*RISK_COLUMNS), "risk")
+    write_table(rows, out, {"risk_score": 4}, "csv")
+    return rows
+
+
 def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows flagged by each detector and the classifier's training accuracy."""
     scored = assess(spark, tables_dir)
@@ -179,7 +203,7 @@ def analyze_flags_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     import json
 
     tx, current = inputs(spark, tables_dir)
-    detail = rules.flag_detail(tx, current).persist()
+    detail = cut_lineage(rules.flag_detail(tx, current))
     sections = report_sections(detail, tx)
     data = [(name, json.dumps(body, default=str, sort_keys=True)) for name, body in sections.items()]
     return spark.createDataFrame(data, "section string, content string")

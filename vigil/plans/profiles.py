@@ -42,9 +42,7 @@ def amount_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_box_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = flagged_detail(spark, tables_dir)
-    per_rule = extract_violations(detail).join(detail.select("trans_num", "amt"), "trans_num")
-    return stats.box_stats(per_rule, "amt", by=["rule"])
+    return stats.box_stats(extract_violations(flagged_detail(spark, tables_dir), ["amt"]), "amt", by="rule")
 
 
 def transactions_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.operators import activity, flags, rules
+from vigil.operators import activity, flags, history, rules
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 from vigil.operators.prepare import row_index
 from vigil.plans.common import accounts, inputs, transactions
-from vigil.session import run_dir, written
+from vigil.session import cut_lineage, load_table, run_dir, written
 from vigil.sources.files import write_ordered_csv
 
 
@@ -92,8 +92,8 @@ def account_flag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_label_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detail = flagged_detail(spark, tables_dir).persist()
-    return flags.rule_label_precision(rules.extract_violations(detail), detail)
+    detail = cut_lineage(flagged_detail(spark, tables_dir).select("trans_num", "rule_flags", "is_fraud"))
+    return flags.rule_label_precision(rules.extract_violations(detail, ["is_fraud"]), detail)
 
 
 def transaction_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +131,21 @@ def current_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written(accounts(spark, tables_dir), "accounts")
 
 
+def score_against_account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction's amount and merchant against the account's earlier spending."""
+    return history.account_history(transactions(spark, tables_dir))
+
+
+def find_compromise_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants where many cards were used shortly before their first fraud."""
+    return history.compromise_points(transactions(spark, tables_dir))
+
+
+def review_moved_homes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose distance verdict depends on which of the account's homes is used."""
+    return history.moved_homes(transactions(spark, tables_dir), load_table(spark, tables_dir, "accounts"))
+
+
 def _flagged_by_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All transaction columns with their flags, numbered in event-time order, invalid times last, ties by ``trans_num``."""
     tx, current = inputs(spark, tables_dir)
@@ -261,3 +276,28 @@ UNION ALL SELECT trans_num, 'INFO:Missing_Account_Coordinates_For_Location_Check
   WHERE NOT found OR lat IS NULL OR long IS NULL
 UNION ALL SELECT trans_num, 'INFO:Missing_Amount_For_Check' FROM j WHERE amt IS NULL
 """
+
+_VISITS_SQL = f"""
+WITH timed AS (
+  SELECT trans_num, account_id, amt, is_fraud, {_EVENT_TIME_SQL} AS t,
+         nullif(lower(regexp_replace(merchant, '^\\s+|\\s+$', '', 'g')), '') AS merchant
+  FROM (SELECT DISTINCT trans_num, account_id, amt, is_fraud, trans_date_trans_time, merchant FROM card_txns)
+), visits AS (SELECT * FROM timed WHERE account_id IS NOT NULL AND t IS NOT NULL)
+"""
+
+ACCOUNT_HISTORY_SQL = _VISITS_SQL + """
+SELECT x.trans_num, x.account_id, count(y.trans_num) AS prior_transactions, avg(y.amt) AS prior_mean, stddev_samp(y.amt) AS prior_sd,
+       CASE WHEN min(y.amt) < max(y.amt) THEN (any_value(x.amt) - avg(y.amt)) / stddev_samp(y.amt) END AS amt_z,
+       CASE WHEN x.merchant IS NOT NULL THEN coalesce(NOT bool_or(y.merchant = x.merchant), true) END AS new_merchant
+FROM visits x LEFT JOIN visits y ON y.account_id = x.account_id AND y.t < x.t
+GROUP BY x.trans_num, x.account_id, x.merchant
+"""
+
+COMPROMISE_POINTS_SQL = _VISITS_SQL + """
+, frauds AS (SELECT account_id, min(t) AS fraud FROM visits WHERE is_fraud = 1 GROUP BY account_id)
+SELECT merchant, count(DISTINCT account_id) AS accounts,
+       count(DISTINCT account_id) FILTER (WHERE t < fraud AND t >= fraud - INTERVAL 30 DAY) AS exposed_accounts,
+       exposed_accounts / accounts AS exposed_share
+FROM visits LEFT JOIN frauds USING (account_id) WHERE merchant IS NOT NULL
+GROUP BY merchant HAVING exposed_accounts > 0
+"""
