@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.repeated_passages import keyed, with_texts
+from vigil.llm.repeated_passages import keyed
 from vigil.llm.tables import documents, stored
 from vigil.llm.words import Prefixes, Words, find_words, mix, ranges, slices
 
@@ -109,15 +110,21 @@ def _pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(texts, pa.string())], ["line", "text"])
 
 
-def _leave_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, gone = [], batch.column("gone").to_pylist()
-        for text, numbers in zip(batch.column("text").to_pylist(), gone):
-            numbers = set(numbers)
-            texts.append("\n".join(x for i, x in enumerate(text.split("\n")) if i not in numbers))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row"), pa.array(texts, pa.string()), pa.array([len(set(g)) for g in gone], pa.int64())], ["row", "text", "n_removed"]
-        )
+def _leave_out(text: int):
+    """Take the lines numbered in the last column, null for none, out of column ``text``; their count replaces that column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *own, gone = batch.columns
+            cut, texts = gone.is_valid(), []
+            numbers = [set(g) for g in gone.filter(cut).to_pylist()]
+            for whole, out in zip(own[text].filter(cut).to_pylist(), numbers):
+                texts.append("\n".join(x for i, x in enumerate(whole.split("\n")) if i not in out))
+            own[text] = pc.replace_with_mask(own[text], cut, pa.array(texts, own[text].type))
+            removed = pc.replace_with_mask(pa.array(np.zeros(len(cut), np.int64)), cut, pa.array([len(n) for n in numbers], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*own, removed], [*batch.schema.names[:-1], "n_removed"])
+
+    return run
 
 
 #: Places compare as one number, so that Spark can aggregate them in hash tables: doc_id first, then the line's number.
@@ -150,8 +157,8 @@ def _near_copies(lines: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     return pairs.join(others, "place").select("line", "text", "other").mapInArrow(_verify, "line long").distinct()
 
 
-def cut_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents that lose lines, as (row, text, n_removed); see ``keyed`` for ``row``.
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """The documents that lose lines, as (row, gone): the lines' numbers from 0; see ``keyed`` for ``row``.
 
     Of equal lines and near copies the earliest stays, in the order of doc_id
     and place in the document; null ids come first.  A line goes if any earlier
@@ -166,19 +173,25 @@ def cut_repeated_lines(docs: DataFrame) -> DataFrame:
     near = _near_copies(lines, classes, docs).withColumn("near", F.lit(True))
     repeated = classes.withColumnRenamed("place", "first").join(near, "line", "left").where("n > 1 or near")
     gone = lines.drop("halves").join(repeated, "line").where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
-    gone = gone.groupBy("row").agg(F.collect_list("number").alias("gone"))
-    return docs.join(gone, "row").select("row", "text", "gone").mapInArrow(_leave_out, "row long, text string, n_removed long")
+    return gone.groupBy("row").agg(F.collect_list("number").alias("gone"))
+
+
+def _cut(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated lines, its columns by number (c0 and so on), and ``n_removed``."""
+    gone = repeated_lines(docs)
+    columns = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    joined = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["row"], "left").select(*columns, gone["gone"])
+    schema = joined.drop("gone").schema.add("n_removed", "long")
+    return joined.mapInArrow(_leave_out(docs.columns.index("text")), schema)
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of their texts; documents left without any word they had go altogether."""
-    return with_texts(docs, cut_repeated_lines(docs), drop_blank=True)
+    text = F.col(f"c{docs.columns.index('text')}")
+    kept = _cut(docs).where((F.col("n_removed") == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without repeated lines, and how many lines it lost."""
-    docs = documents(spark, sf_dir)
-    cut = cut_repeated_lines(docs).select("row", F.col("text").alias("cut"), "n_removed")
-    return keyed(docs).join(cut, "row", "left").select(
-        "doc_id", F.coalesce("cut", "text").alias("text"), F.coalesce("n_removed", F.lit(0)).alias("n_removed")
-    )
+    return _cut(documents(spark, sf_dir)).withColumnsRenamed({"c0": "doc_id", "c1": "text"})
