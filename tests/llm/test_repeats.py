@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from samples import documents, words
 
 from vigil.llm import near_duplicates as near
@@ -39,6 +40,37 @@ def test_large_families_are_compared_by_region(spark, monkeypatch):
     assert {r.component_id for r in near.near_duplicates(documents(spark, texts), 3, 85).collect()} == {0}
 
 
+def test_large_families_keep_links_to_one_text_only(spark, monkeypatch):
+    monkeypatch.setattr(near, "FAMILY", 16)
+    base, texts = words(4, 402), {}
+    for i in range(1, 301):  # ten words changed, 30 shingles of 400: 0.86 like the base, about 0.75 like each other
+        copy = list(base)
+        for at in random.Random(i).sample(range(4, 396, 4), 10):
+            copy[at] = f"changed{i}x{at}"
+        texts[i] = " ".join(copy)
+    texts[150] = " ".join(base)
+    apart = list(base)
+    for at in range(4, 84, 4):  # 60 shingles: in the same family, but 0.74 like the base
+        apart[at] = "apart"
+    texts[301], texts[302] = " ".join(apart), " ".join([*apart, "end"])
+    found = {r.doc_id: r.component_id for r in near.near_duplicates(documents(spark, texts), 3, 85).collect()}
+    assert found == {i: 301 if i > 300 else 1 for i in texts}
+
+
+def test_text_like_a_large_group_of_close_copies_is_tied_to_it():
+    rng = np.random.default_rng(0)
+    core = rng.integers(0, 256, near.HASHES, dtype=np.uint8)
+    change = lambda share, n: np.where(rng.random((n, near.HASHES)) < share, rng.integers(0, 256, (n, near.HASHES), dtype=np.uint8), core)
+    signatures, tied = np.concatenate([change(0.02, 5000), change(0.15, 50)]), set()
+    for turn in range(near.ORDERS):
+        keys = np.concatenate([np.full((5050, 1), turn, np.uint8), np.roll(signatures, -turn * near.PREFIX, 1)], 1)
+        order = np.lexsort(keys.T[::-1])
+        batch = pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in keys[order]]), pa.array(order)], ["key", "node"])
+        for edges in near._families(53)(iter([batch])):
+            tied |= {*edges.column("a").to_pylist(), *edges.column("b").to_pylist()}
+    assert tied >= set(range(5000, 5050))
+
+
 def test_regions_are_cut_deeper_until_small():
     keys = np.sort(np.random.default_rng(0).integers(0, 3, (500, 8), dtype=np.uint8).view("V8").ravel()).view(np.uint8).reshape(-1, 8)
     keys = keys[np.lexsort(keys.T[::-1])]

@@ -4,21 +4,23 @@
    hash function.  Texts with equal sets form one class, so exact copies cost
    nothing further.
 2. The forest is a number of sorted orders of the signatures, each starting at
-   another hash.  Neighbours with a common prefix form a region; regions that
-   are too large are cut where the common prefix is longer (adaptive depth).
-   Inside a region, signatures that look alike are tied into families.
+   another hash.  Neighbours with a common prefix form a region; long regions
+   are searched in overlapping pieces.  Inside a region, signatures that look
+   alike are tied into families.
 3. Families get their texts back and are compared on full sets.  A family too
-   large for one task is compared region by region in every order instead.
+   large for one task is compared in blocks: first each block with the family's
+   most central members, which connects most of it, then whatever is not
+   connected yet with every block.
 4. Confirmed links are joined into groups by connected components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.graph import connected_components
@@ -28,8 +30,9 @@ from vigil.llm.words import find_words, mix, ranges, runs_of, slices
 ORDERS = 20
 PREFIX = 4
 HASHES = ORDERS * PREFIX
-REGION = 1024
+REGION = 16384
 FAMILY = 4096
+CENTRAL = 16
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -94,15 +97,11 @@ def _forest(nodes: DataFrame) -> DataFrame:
 
 
 def _regions(keys: np.ndarray, depth: int, limit: int) -> Iterator[tuple[int, int]]:
-    """Spans of sorted keys that share ``depth`` bytes, cut deeper until they hold ``limit`` rows at most."""
+    """Spans of sorted keys that share ``depth`` bytes; those of over ``limit`` rows as pieces that overlap by an eighth."""
     cuts = np.flatnonzero((keys[1:, :depth] != keys[:-1, :depth]).any(1)) + 1
     for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
-        if b - a > limit and depth < keys.shape[1]:
-            yield from ((a + x, a + y) for x, y in _regions(keys[a:b], depth + 1, limit))
-        elif b - a > limit:  # the same signature throughout: overlapping pieces keep it together
-            yield from ((x, min(b, x + limit)) for x in range(a, b - 1, limit - 1))
-        elif b - a > 1:
-            yield a, b
+        shared = limit // 8 if b - a > limit else 1
+        yield from ((x, min(b, x + limit)) for x in range(a, b - shared, limit - shared))
 
 
 def _sorted_regions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
@@ -112,27 +111,29 @@ def _sorted_regions(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[t
         flat = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, HASHES + 1)
         keys, nodes = np.concatenate([keys, flat]), np.concatenate([nodes, batch.column("node").to_numpy()])
         same = (keys[:, : PREFIX + 1] == keys[-1, : PREFIX + 1]).all(1) if len(keys) else np.zeros(0, bool)
-        done = len(keys) - int(same.sum())
-        if len(keys) - done > 16 * limit:
-            done = len(keys)
+        done = keep = len(keys) - int(same.sum())
+        if len(keys) - done > 4 * limit:
+            done, keep = len(keys), len(keys) - limit // 8
         if done:
             yield keys[:done], nodes[:done], list(_regions(keys[:done], PREFIX + 1, limit))
-        keys, nodes = keys[done:], nodes[done:]
+        keys, nodes = keys[keep:], nodes[keep:]
     if len(keys):
         yield keys, nodes, list(_regions(keys, PREFIX + 1, limit))
 
 
-def _spanning(alike: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Edges that connect what a symmetric boolean matrix connects."""
-    left = np.ones(len(alike), bool)
-    for root in range(len(alike)):
-        if left[root]:
-            left[root], queue = False, [root]
-            while queue:
-                found = np.flatnonzero(alike[queue.pop()] & left)
-                left[found] = False
-                queue.extend(found.tolist())
-                yield from ((root, int(x)) for x in found)
+def _spanning(signatures: np.ndarray, least_alike: int) -> Iterator[tuple[int, int]]:
+    """Edges that connect all signatures tied by agreeing in at least ``least_alike`` hashes."""
+    left, rest = np.arange(len(signatures)), signatures.T.copy()
+    while len(left):
+        root, queue = int(left[0]), [int(left[0])]
+        left, rest = left[1:], rest[:, 1:]
+        while queue and len(left):
+            alike = (rest == signatures[queue.pop()][:, None]).view(np.uint8).sum(0, dtype=np.uint8) >= least_alike
+            if alike.any():
+                found = left[alike].tolist()
+                left, rest = left[~alike], rest[:, ~alike]
+                queue.extend(found)
+                yield from ((root, x) for x in found)
 
 
 _EDGES = "a long, b long"
@@ -154,9 +155,8 @@ def _families(least_alike: int):
             pairs = pairs[(keys[pairs, 1:] == keys[pairs + 1, 1:]).sum(1) >= least_alike]
             a, b = nodes[pairs].tolist(), nodes[pairs + 1].tolist()
             for start, size in zip(starts[sizes > 2], sizes[sizes > 2]):
-                own = keys[start : start + size, 1:]
-                alike = np.stack([(own == row).sum(1) >= least_alike for row in own])
-                for x, y in _spanning(alike):
+                # Every order reads the hashes from another place on, which changes no count of equal ones.
+                for x, y in _spanning(keys[start : start + size, 1:], least_alike):
                     a.append(int(nodes[start + x]))
                     b.append(int(nodes[start + y]))
             yield _edge_batch(a, b)
@@ -164,41 +164,63 @@ def _families(least_alike: int):
     return run
 
 
-def _name_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(region, node) for the regions of a forest over large families."""
-    for keys, nodes, spans in _sorted_regions(batches, FAMILY):
-        for a, b in spans:
-            name = mix(nodes[a : a + 1].view(np.uint64) + keys[a, 0]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(name, b - a)), pa.array(nodes[a:b])], ["unit", "node"])
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(family, node, score): in how many hashes a signature equals the family's usual one."""
+    for batch in batches:
+        own, usual = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, HASHES) for c in ("signature", "usual"))
+        yield pa.RecordBatch.from_arrays([batch.column("family"), batch.column("node"), pa.array((own == usual).sum(1))], ["family", "node", "score"])
+
 
+def _central(members: DataFrame) -> DataFrame:
+    """(family, node) of each family's ``CENTRAL`` members that are most like the rest.
 
-def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    The most frequent value of each hash, among some 256 members, makes up the
+    usual signature; a text that many others were copied from comes closest.
+    """
+    some = members.where("pmod(xxhash64(node), n) < 256").withColumn("at", F.explode(F.sequence(F.lit(1), F.lit(HASHES))))
+    values = some.groupBy("family", "at", F.expr("hex(substring(signature, at, 1))").alias("value")).count()
+    most = values.groupBy("family", "at").agg(F.max(F.struct("count", "value"))["value"].alias("value"))
+    usual = most.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("all"))
+    usual = usual.select("family", F.expr("unhex(array_join(transform(all, x -> x.value), ''))").alias("usual"))
+    scored = members.join(F.broadcast(usual), "family").select("family", "node", "signature", "usual")
+    scored = scored.mapInArrow(_agreement, "family long, node long, score long")
+    order = Window.partitionBy("family").orderBy(F.desc("score"), "node")
+    return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRAL).select("family", "node")
+
+
+def linked(sets: list[np.ndarray], percent: int, joined: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
     """Spanning links of the graph in which sets with Jaccard similarity of ``percent`` or more are joined.
 
     Exact: a search from each set compares it, through an index of shingles,
     with all sets not reached yet, so large groups of alike sets stay cheap.
+    Sets marked in ``joined`` are known to be connected with each other: no
+    search starts from them, and one link to any of them is enough.
     """
+    joined = np.zeros(len(sets), bool) if joined is None else joined
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, shingle, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     bounds, n_shingles = np.r_[0, np.cumsum(sizes)], len(held)
-    left, waiting = np.ones(len(sets), bool), len(sets)
+    left, waiting, some_joined = np.ones(len(sets), bool), int((~joined).sum()), bool(joined.any())
 
     def index() -> tuple[np.ndarray, np.ndarray]:
         keep = left[owner] & (held[shingle] > 1)
         order = np.argsort(shingle[keep], kind="stable")
         return owner[keep][order], np.r_[0, np.cumsum(np.bincount(shingle[keep], minlength=n_shingles))]
 
-    (holders, first), indexed = index(), len(sets)
-    for root in range(len(sets)):
+    (holders, first), indexed = index(), waiting
+    for root in np.flatnonzero(~joined).tolist():
         if not left[root]:
             continue
         left[root], queue, waiting = False, [root], waiting - 1
-        while queue and waiting:
+        while queue and (waiting or some_joined):
             x = queue.pop()
             own = shingle[bounds[x] : bounds[x + 1]]
             common = np.bincount(holders[ranges(first[own], first[own + 1] - first[own])], minlength=len(sets))
             found = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[x] - common)))
+            if some_joined:
+                yield from ((x, int(y)) for y in found[joined[found]][:1])
+                found = found[~joined[found]]
             left[found] = False
             waiting -= len(found)
             queue.extend(found.tolist())
@@ -208,28 +230,62 @@ def linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
 
 
 def _compare(size: int, percent: int):
-    """Links within each unit of rows (unit, node, text), which arrive sorted by unit."""
+    """Links within each unit of rows (unit, node, joined, text), which arrive sorted by unit; see ``linked`` for ``joined``."""
 
-    def links(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
-        nodes, found = list(sets), list(linked(list(sets.values()), percent)) if len(sets) > 1 else []
+    def links(sets: dict[int, np.ndarray], joined: set[int]) -> pa.RecordBatch:
+        nodes = list(sets)
+        found = list(linked(list(sets.values()), percent, np.array([x in joined for x in nodes]))) if len(sets) > 1 else []
         return _edge_batch([nodes[x] for x, _ in found], [nodes[y] for _, y in found])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, sets = None, {}
+        unit, sets, joined = None, {}, set()
         for batch in batches:
             for part in slices(batch, "text"):
                 found = shingle_sets(part.column("text"), size)
-                for u, node, shingles in zip(part.column("unit").to_pylist(), part.column("node").to_pylist(), found):
+                for u, node, known, shingles in zip(*(part.column(c).to_pylist() for c in ("unit", "node", "joined")), found):
                     if u != unit:
-                        yield links(sets)
-                        unit, sets = u, {}
+                        yield links(sets, joined)
+                        unit, sets, joined = u, {}, set()
                     if len(shingles) and _node(shingles) == node:  # else another text under the same doc_id
                         sets[node] = shingles
-        yield links(sets)
+                        if known:
+                            joined.add(node)
+        yield links(sets, joined)
 
     return run
 
 
+def _links_across(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect families too large for one task, from rows (family, node, signature, n) with the family's size n.
+
+    No link between two parts is missed: all of a family but its largest
+    connected part is compared with every block.  ``compare`` finds the links
+    within each unit of rows (unit, node, joined).
+    """
+    half = max(1, FAMILY // 2)
+    blocks = members.withColumn("blocks", F.ceil(F.col("n") / half).cast("int"))
+    own = blocks.select("family", "node", F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("block"))
+    sizes = blocks.select("family", "blocks").distinct()
+    everywhere = _central(members).join(F.broadcast(sizes), "family").select("family", "node", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+    first = own.union(everywhere).select(F.xxhash64("family", "block").alias("unit"), "node", F.lit(False).alias("joined"))
+    links = stored(compare(first), "first-links")
+
+    parts = members.select("family", "node").join(connected_components(links), "node", "left")
+    largest = parts.where("root is not null").groupBy("family", "root").count().groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    parts = parts.join(F.broadcast(largest), "family", "left").select("family", "node", F.expr("coalesce(root = largest, false)").alias("joined"))
+    parts = stored(parts, "parts")
+    sizes = parts.groupBy("family").agg(
+        F.ceil(F.count_if(~F.col("joined")) / half).cast("int").alias("open"), F.ceil(F.count_if("joined") / half).cast("int").alias("closed")
+    )
+    # Blocks 0 to open - 1 hold what is not connected yet; each meets every other block once, and itself.
+    dealt = parts.join(F.broadcast(sizes.where("open > 0")), "family").withColumn(
+        "block", F.expr("cast(if(joined, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) as int)")
+    )
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, if(joined, open, open + closed) - 1)")))
+    rest = dealt.select(F.xxhash64("family", F.least("block", "other"), F.greatest("block", "other")).alias("unit"), "node", "joined")
+    return links.union(compare(rest))
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -250,17 +306,20 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     slack = 4.5 * (threshold * (1 - threshold) / HASHES) ** 0.5
     ties = _forest(nodes).mapInArrow(_families(int((threshold - slack) * HASHES)), _EDGES)
     families = connected_components(ties)
-    sizes = families.groupBy("root").count()
-    units = stored(families.join(sizes, "root").select("node", F.col("root").alias("unit"), (F.col("count") > FAMILY).alias("large")), "families")
-    large = nodes.join(units.where("large").select("node"), "node", "left_semi")
-    units = units.where("not large").select("unit", "node").union(
-        _forest(large).mapInArrow(_name_regions, "unit long, node long")
-    )
-
-    members = nodes.select("node", "doc_id").join(units, "node")
-    texts = docs.select("doc_id", "text").join(members.select("doc_id", "node", "unit"), "doc_id")
-    rows = texts.select("unit", "node", "text").repartition("unit").sortWithinPartitions("unit")
-    groups = connected_components(rows.mapInArrow(_compare(shingle_size, percent), _EDGES))
+    sizes = families.groupBy("root").agg(F.count("*").alias("n"))
+    families = stored(families.join(sizes, "root").select("node", F.col("root").alias("family"), "n"), "families")
+
+    def compare(units: DataFrame) -> DataFrame:
+        members = nodes.select("node", "doc_id").join(units, "node")
+        texts = docs.select("doc_id", "text").join(members, "doc_id")
+        rows = texts.select("unit", "node", "joined", "text").repartition("unit").sortWithinPartitions("unit")
+        return rows.mapInArrow(_compare(shingle_size, percent), _EDGES)
+
+    links = compare(families.where(F.col("n") <= FAMILY).select(F.col("family").alias("unit"), "node", F.lit(False).alias("joined")))
+    large = families.where(F.col("n") > FAMILY)
+    if not large.isEmpty():
+        links = links.union(_links_across(stored(large.join(nodes.select("node", "signature"), "node"), "large-families"), compare))
+    groups = connected_components(links)
 
     named = nodes.select("node", "doc_id").join(groups, "node")
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
