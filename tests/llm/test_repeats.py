@@ -95,6 +95,14 @@ def test_lines_within_one_word_go(spark):
     assert found == {1: texts[1], 2: "stays", 3: " ".join(far) + "\nshort two"}
 
 
+def test_short_lines_within_one_character_go(spark):
+    first = ["Are is anwh reenen.", "Contents", "Privacy notice", "Überblick über alles", "one two three four five six seven eight", "Menu 1"]
+    copies = ["Are,  is anwh reenen.", "Content", "Privacynotice", "Uberblick über alles", "one two three four five six seven", "Are is anwh reene."]
+    stay = ["Are is other reenen.", "Menu 2", "Private notices"]
+    found = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, {1: "\n".join(first), 2: "\n".join(copies + stay)})).collect()}
+    assert found == {1: "\n".join(first), 2: "\n".join(stay)}
+
+
 def test_one_word_apart():
     assert one_word_apart([1, 2, 3], [1, 2, 3]) and one_word_apart([1, 2, 3], [1, 9, 3]) and one_word_apart([1, 3], [1, 2, 3])
     assert not one_word_apart([1, 2, 3], [3, 2, 1]) and not one_word_apart([1], [1, 2, 3]) and not one_word_apart([2, 3, 9], [1, 2, 3, 4])

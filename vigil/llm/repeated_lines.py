@@ -1,13 +1,15 @@
-"""Removal of lines that repeat an earlier line, word for word or but for one word.
+"""Removal of lines that repeat an earlier line, word for word or but for one word or character.
 
 Lines are compared as sequences of words.  Two lines are near copies if one
 word inserted, left out or replaced turns one into the other, which is so
-exactly if they have an equal variant with at most one word deleted.
+exactly if they have an equal variant with at most one word deleted.  In lines
+of few words one word is too large a share, so these are compared as sequences
+of characters in the same way.
 
 1. Equal lines form a class, known by its first occurrence.
 2. A near copy shares its first or its last half with the other line, so only
    lines that share a half with a different line go on.
-3. These emit all variants with one word deleted, as hashes.  Lines that meet in
+3. These emit all variants with one word or character deleted, as hashes.  Lines that meet in
    a variant are near copies; each finds the earliest one it meets.
 4. That pair's edit distance is verified on the words before the line goes.
 """
@@ -26,8 +28,9 @@ from vigil.llm.repeated_passages import keyed
 from vigil.llm.tables import documents, stored
 from vigil.llm.words import Prefixes, Words, find_words, mix, ranges, slices
 
-#: Near copies are sought among lines of this many words; shorter ones repeat only if all words are equal.
+#: Near copies may differ in one word from this many words on, shorter lines in one character from this many characters on.
 LEAST_WORDS = 8
+LEAST_CHARACTERS = 8
 NEW_LINE = 10
 
 
@@ -43,47 +46,79 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line, doc_id, row, number, halves) for each line; ``line`` names its words."""
+    """(line, doc_id, row, number, halves, brief) for each line; ``line`` names its words, ``brief`` is true for one or two."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = find_words(part.column("text"))
             text, number, a, b = _lines(words)
             sums, n = Prefixes(words.hashes), b - a
             halves = []
-            for m in (n // 2, (n + 1) // 2):  # lines whose numbers of words differ by one share one of these
+            # Lines whose numbers of words differ by one share one of these; a blank more or less can split or join the middle word.
+            for m in (n // 2, np.where(n < LEAST_WORDS - 1, (n - 1) // 2, (n + 1) // 2)):
                 name = np.uint64(2) * m.astype(np.uint64)
                 halves += [mix(sums.spans(a, a + m) + name), mix(sums.spans(b - m, b) + name + np.uint64(1))]
-            long = np.repeat(n >= LEAST_WORDS, 4)
-            bounds = np.r_[0, np.cumsum(4 * (n >= LEAST_WORDS))]
+            several = np.repeat(n > 2, 4)
+            several[0::4] |= n == 2
+            several[1::4] |= n == 2
+            bounds = np.r_[0, np.cumsum(several.reshape(-1, 4).sum(1))]
             taken = part.take(pa.array(text))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(mix(sums.spans(a, b) + n.astype(np.uint64)).view(np.int64)), taken.column("doc_id"), taken.column("row"),
-                    pa.array(number), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.stack(halves, 1).ravel()[long].view(np.int64))),
+                    pa.array(number), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.stack(halves, 1).ravel()[several].view(np.int64))),
+                    pa.array(n < 3),
                 ],
-                ["line", "doc_id", "row", "number", "halves"],
+                ["line", "doc_id", "row", "number", "halves", "brief"],
             )
 
 
+def _one_left_out(hashes: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number, variant and gap for each span [a, b): itself, with gap -1, and with the entry at ``gap`` left out."""
+    sums, n = Prefixes(hashes), b - a
+    at = ranges(a, n)
+    shorter = sums.without(np.repeat(a, n), at, np.repeat(b, n)) + np.repeat(n - 1, n).astype(np.uint64)
+    variants = np.r_[sums.spans(a, b) + n.astype(np.uint64), shorter]
+    spans = np.arange(len(a))
+    return np.r_[spans, np.repeat(spans, n)], mix(variants), np.r_[np.full(len(a), -1), at - np.repeat(a, n)]
+
+
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(line, variant, gap) for each line of words: itself, with gap -1, and with the word at ``gap`` left out."""
+    """(line, variant, gap) for each line: itself, with gap -1, and with the word or character at ``gap`` left out."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = find_words(part.column("text"))
-            a, b = words.bounds[:-1], words.bounds[1:]
-            sums, n = Prefixes(words.hashes), b - a
-            at = ranges(a, n)
-            shorter = sums.without(np.repeat(a, n), at, np.repeat(b, n)) + np.repeat(n - 1, n).astype(np.uint64)
-            variants = np.r_[sums.spans(a, b) + n.astype(np.uint64), shorter]
-            lines = np.r_[np.arange(len(a)), np.repeat(np.arange(len(a)), n)]
-            gaps = np.r_[np.full(len(a), -1), at - np.repeat(a, n)]
+            n = np.diff(words.bounds)
+            lines, variants, gaps = _one_left_out(words.hashes, words.bounds[:-1], words.bounds[1:])
+            # One word less than the least number still equals a longer line without a word.
+            used = (n[lines] >= LEAST_WORDS) | ((n[lines] == LEAST_WORDS - 1) & (gaps == -1))
+            short = np.flatnonzero(n < LEAST_WORDS)
+            texts = [spaced(t) for t in part.column("text").take(pa.array(short)).to_pylist()]
+            ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+            characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+            own, others, places = _one_left_out(mix(characters + np.uint64(1)), np.r_[0, ends][:-1], ends)
+            long = np.diff(np.r_[0, ends])[own] >= LEAST_CHARACTERS - (places == -1)
             yield pa.RecordBatch.from_arrays(
-                [part.column("line").take(pa.array(lines)), pa.array(mix(variants).view(np.int64)), pa.array(gaps)], ["line", "variant", "gap"]
+                [
+                    part.column("line").take(pa.array(np.r_[lines[used], short[own[long]]])),
+                    pa.array(np.r_[variants[used], others[long]].view(np.int64)), pa.array(np.r_[gaps[used], places[long]]),
+                ],
+                ["line", "variant", "gap"],
             )
 
 
-def one_word_apart(a: list, b: list) -> bool:
-    """Whether inserting, removing or replacing at most one word turns ``a`` into ``b``."""
+def spaced(line: str) -> str:
+    """The words of a line with one blank between them."""
+    return b" ".join(line.encode().split()).decode()
+
+
+def near_copies(a: str, b: str) -> bool:
+    """Whether two lines differ in one word at most, or in one character if both have few words."""
+    x, y = a.encode().split(), b.encode().split()
+    return one_word_apart(x, y) if max(len(x), len(y)) >= LEAST_WORDS else one_word_apart(spaced(a), spaced(b))
+
+
+def one_word_apart(a: list | str, b: list | str) -> bool:
+    """Whether inserting, removing or replacing at most one word (of a string: character) turns ``a`` into ``b``."""
     if len(a) > len(b):
         a, b = b, a
     if len(b) - len(a) > 1:
@@ -95,7 +130,7 @@ def one_word_apart(a: list, b: list) -> bool:
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch.column("text").to_pylist(), batch.column("other").to_pylist())
-        same = pa.array([one_word_apart(a.encode().split(), b.encode().split()) for a, b in pairs], pa.bool_())
+        same = pa.array([near_copies(a, b) for a, b in pairs], pa.bool_())
         yield pa.RecordBatch.from_arrays([batch.column("line").filter(same)], ["line"])
 
 
@@ -135,7 +170,7 @@ def _near_copies(lines: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
     """Classes (column ``line``) with a near copy that occurs earlier."""
     halves = lines.select("line", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("x"), F.max("line").alias("y")).where("x <> y").select("half")
-    chosen = halves.join(shared, "half").select("line").distinct()
+    chosen = halves.join(shared, "half").select("line").union(lines.where("brief").select("line")).distinct()
     places = stored(classes.join(chosen, "line").select("line", "place"), "chosen-lines")
     held = lines.select("line", "row", "number", F.expr(_PLACE).alias("place")).join(places, ["line", "place"])
     wanted = held.groupBy("row").agg(F.collect_list(F.struct("line", "number")).alias("wanted"))
@@ -162,17 +197,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of equal lines and near copies the earliest stays, in the order of doc_id
     and place in the document; null ids come first.  A line goes if any earlier
-    line is within one word of it, whether or not that one stays.  Lines without
-    words always stay; a line of under ``LEAST_WORDS`` words is compared for equal
-    words only.  Rows equal in all columns lose the same lines.
+    line is within one word of it, whether or not that one stays; between lines of
+    under ``LEAST_WORDS`` words, within one character.  Lines without words always
+    stay.  Rows equal in all columns lose the same lines.
     """
     docs = keyed(docs).where("text is not null")
-    lines = stored(docs.mapInArrow(_describe, "line long, doc_id long, row long, number long, halves array<long>"), "described")
+    lines = stored(docs.mapInArrow(_describe, "line long, doc_id long, row long, number long, halves array<long>, brief boolean"), "described")
     place = F.expr(_PLACE)
     classes = stored(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n")), "line-classes")
     near = _near_copies(lines, classes, docs).withColumn("near", F.lit(True))
     repeated = classes.withColumnRenamed("place", "first").join(near, "line", "left").where("n > 1 or near")
-    gone = lines.drop("halves").join(repeated, "line").where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
+    gone = lines.drop("halves", "brief").join(repeated, "line").where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
     return gone.groupBy("row").agg(F.collect_list("number").alias("gone"))
 
 
