@@ -102,3 +102,17 @@ def test_neighbours_recall(spark):
         scores[q] = -np.inf
         hits.append(len(set(np.lexsort((np.arange(3000), -scores))[:10]) & set(found[q])) / 10)
     assert np.mean(hits) >= 0.9 and all(len(f) == 10 for f in found.values())
+
+
+def test_neighbours_recall_with_many_lists(spark, work_dir):
+    value = "(pmod(xxhash64(id, i), 1000003) + pmod(xxhash64(i, id), 1000003)) / 1000003D - 1"
+    spark.range(200_000).selectExpr("id as vec_id", f"transform(sequence(1, 64), i -> {value}) as embedding").write.parquet(f"{work_dir}/vectors")
+    table = spark.read.parquet(f"{work_dir}/vectors")
+    found: dict = {}
+    for r in nearest_neighbours(table, "vec_id % 2000 = 0").collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    rows = table.toArrow().sort_by("vec_id")
+    x = rows.column("embedding").combine_chunks().flatten().to_numpy().reshape(-1, 64)
+    hits = [len(found[q] & {i for i in np.argsort(-(x @ x[q]))[:21].tolist() if i != q}) / 20 for q in range(0, 200_000, 2000)]
+    print("recall", np.mean(hits))
+    assert np.mean(hits) >= 0.93

@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by inner product, with balanced posting lists.
 
 Centroids fitted to a bounded sample divide the vectors into posting lists; a
-vector near a boundary is put into several.  A query finds its nearest
-centroids through an in-memory neighbour graph and searches the lists whose
-distance is within a ratio of the nearest one's.  Long lists are searched in
-blocks, so that no task depends on how evenly the vectors fall.
+vector near a boundary is put into several, found through an in-memory graph of
+the centroids.  How many of the nearest lists a query has to search depends on
+the table, so it is measured: the true neighbours of some queries are found by
+comparing them with every vector, and all queries search as many lists as these
+need.  Long lists are searched in blocks, so that no task depends on how evenly
+the vectors fall.
 """
 
 from __future__ import annotations
@@ -57,6 +59,11 @@ class CentroidGraph:
         rest = np.sqrt(np.maximum(self.radius**2 - (vectors**2).sum(1), 0))
         return np.concatenate([vectors, rest[:, None]], 1)
 
+    def ranked(self, queries: np.ndarray) -> np.ndarray:
+        """All centroids for each query, nearest first."""
+        lifted = np.concatenate([queries, np.zeros((len(queries), 1))], 1)
+        return self._distances(lifted, self.points).argsort(1, kind="stable")
+
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``beam`` nearest centroids found for each query and their squared distances, nearest first."""
         n, beam = len(queries), min(beam, len(self.points))
@@ -80,25 +87,68 @@ class CentroidGraph:
             found, far = np.concatenate([found, new], 1), np.concatenate([far, apart], 1)
 
 
-def _assign(graph: CentroidGraph, beam: int, ratio: float, least: int, most: int, query: bool):
-    """(list, vec_id, vector) for each list within ``ratio`` of the nearest one's distance, but ``least`` to ``most`` lists."""
+def _in_lists(part: pa.RecordBatch, row: np.ndarray, lists: np.ndarray) -> pa.RecordBatch:
+    taken = part.take(pa.array(row))
+    return pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int64)), *taken.columns], ["list", *part.schema.names])
+
+
+def _assign(graph: CentroidGraph, beam: int, ratio: float, most: int):
+    """(list, vec_id, vector) for each list within ``ratio`` of the nearest one's distance, but ``most`` lists at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 512):
                 part = batch.slice(i, 512)
-                x = _rows(part.column("vector"))
-                lifted = np.concatenate([x, np.zeros((len(x), 1))], 1) if query else graph.lift(x)
-                lists, far = graph.search(lifted, beam)
+                lists, far = graph.search(graph.lift(_rows(part.column("vector"))), beam)
                 place = np.arange(far.shape[1])
-                near = np.isfinite(far) & (place < most) & ((far <= far[:, :1] * ratio**2) | (place < least))
-                row, place = np.nonzero(near)
-                taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(lists[row, place].astype(np.int64)), *taken.columns], ["list", *part.schema.names])
+                row, place = np.nonzero(np.isfinite(far) & (place < most) & ((far <= far[:, :1] * ratio**2) | (place < 1)))
+                yield _in_lists(part, row, lists[row, place])
+
+    return run
+
+
+def _ask(graph: CentroidGraph, searched: int):
+    """(list, vec_id, vector) for the ``searched`` lists nearest to each query."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 64):
+                part = batch.slice(i, 64)
+                lists = graph.ranked(_rows(part.column("vector")))[:, :searched]
+                yield _in_lists(part, np.repeat(np.arange(len(lists)), lists.shape[1]), lists.ravel())
 
     return run
 
 
+def _compare_all(ids: np.ndarray, queries: np.ndarray, k: int):
+    """(query_id, vec_id, score) of the ``k`` best vectors of each batch for every query."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, scores = batch.column("vec_id").to_numpy(), queries @ _rows(batch.column("vector")).T
+            scores[ids[:, None] == own] = -np.inf
+            best = np.lexsort((np.broadcast_to(own, scores.shape), -scores), axis=1)[:, :k]
+            columns = [np.repeat(ids, best.shape[1]), own[best].ravel(), np.take_along_axis(scores, best, 1).ravel()]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+    return run
+
+
+def _lists_needed(graph: CentroidGraph, vectors: DataFrame, postings: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
+    """How many of the nearest lists hold the share ``recall`` of the true neighbours, measured on some 200 queries."""
+    some = bounded_sample(queries, 200, "vec_id").collect() or queries.take(1)
+    if not some:
+        return 1
+    ids, asked = np.array([r["vec_id"] for r in some]), np.array([r["vector"] for r in some])
+    found = vectors.mapInArrow(_compare_all(ids, asked, k), "query_id long, vec_id long, score double").where("score > double('-inf')")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    true = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    held = postings.select("vec_id", "list").join(F.broadcast(true), "vec_id").groupBy("query_id", "vec_id").agg(F.collect_list("list").alias("lists"))
+    place = dict(zip(ids.tolist(), graph.ranked(asked).argsort(1)))
+    needed = np.sort([place[r["query_id"]][r["lists"]].min() + 1 for r in held.collect()])
+    return int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
+
+
 def _search(k: int):
     """The ``k`` best candidates of each query in each cell; a cell's queries arrive before its candidates."""
 
@@ -144,7 +194,7 @@ def _first_copies(vectors: DataFrame, most: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: str, k: int = 20, sample: int = 20_000, most_lists: int = 2_048, beam: int = 96, ratio: float = 1.3
+    vectors: DataFrame, is_query: str, k: int = 20, sample: int = 20_000, most_lists: int = 2_048, recall: float = 0.96
 ) -> DataFrame:
     """The ``k`` nearest vectors found for each row that meets the SQL condition ``is_query``.
 
@@ -155,7 +205,8 @@ def nearest_neighbours(
     non-finite number take no part.  A repeated vec_id counts once.
 
     The centroids come from about ``sample`` vectors and number ``most_lists``
-    at most; every vector is indexed.  A higher ``ratio`` searches more lists.
+    at most; every vector is indexed.  Queries search as many lists as hold the share
+    ``recall`` of the true neighbours of a sample of them, and 16 at least.
     """
     whole = "vec_id is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x <> 0)"
     usable = vectors.where(whole).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -171,8 +222,10 @@ def nearest_neighbours(
     graph = CentroidGraph(fitted, int(min(most_lists, max(1, n // 100))), radius)
 
     schema_in = "list long, vec_id long, vector array<double>"
-    postings = stored(_first_copies(usable, k + 1).mapInArrow(_assign(graph, 16, 1.1, 1, 4, False), schema_in), "postings")
-    queries = stored(usable.where(is_query).mapInArrow(_assign(graph, beam, ratio, 16, beam, True), schema_in), "queries")
+    postings = stored(_first_copies(usable, k + 1).mapInArrow(_assign(graph, 16, 1.1, 4), schema_in), "postings")
+    queries = usable.where(is_query)
+    searched = max(16, _lists_needed(graph, usable, postings, queries, k, recall))
+    queries = stored(queries.mapInArrow(_ask(graph, searched), schema_in), "queries")
     blocks = [
         t.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name)) for t, name in ((postings, "c"), (queries, "q"))
     ]
