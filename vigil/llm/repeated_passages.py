@@ -1,10 +1,9 @@
-"""Removal of passages that another document already holds, by seeding and extending.
+"""Removal of passages that another document already holds, by seeds and window hashes.
 
 Each window of consecutive words is seeded by its least k-gram, so two equal
 windows always have the same seed and neighbouring windows mostly share one:
-the table of seeds is a small fraction of the text.  Only around seeds that
-several documents hold are matches extended, a window at a time to both sides,
-by window fingerprints.  A passage held by many documents thus costs a row per
+the table of seeds is a small fraction of the text.  Only windows whose
+seed several documents hold are hashed whole, and equal hashes are grouped.  A passage held by many documents thus costs a row per
 holder and never a row per pair; the union of a document's matched windows is
 its maximal repeats.
 """
