@@ -83,10 +83,9 @@ def feature_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     head = sums[first] ^ np.uint32(0xFFFFFFFF)
     head = step[(head ^ np.uint32(32)) & 255] ^ (head >> 8) ^ np.uint32(0xFFFFFFFF)
     after = lengths[first + 1]
-    shift = shifts[np.minimum(after, _SHORT)]
     pairs = sums[first + 1]
     for k in range(4):
-        pairs = pairs ^ shift[np.arange(len(first)), k, (head >> np.uint32(8 * k)) & 255]
+        pairs = pairs ^ shifts[np.minimum(after, _SHORT), k, (head >> np.uint32(8 * k)) & 255]
     for i in np.flatnonzero(after > _SHORT):
         at = starts[first[i] + 1]
         pairs[i] = zlib.crc32(data[at : at + after[i]], int(head[i]))
