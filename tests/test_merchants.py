@@ -1,5 +1,9 @@
+import random
+
+import numpy as np
 import pytest
 
+from vigil.functions.similarity import Matcher, normalise, rank_candidates, weighted_ratio
 from vigil.operators import merchants as m
 
 
@@ -26,10 +30,46 @@ def test_empty_allowlist_fails(spark):
         m.require_names(allow)
 
 
-def test_allowlist_blocks_give_the_same_verdicts(spark, monkeypatch):
+def test_allowlist_blocks_give_the_same_matches(spark):
     # Made-up company names for the test.
-    allow = m.clean_allowlist(spark.createDataFrame([(f"Company {c}{d}",) for c in "ABCDE" for d in "xyz"], "name string"))
-    names = spark.createDataFrame([("Compny Ax",), ("Comp By",), ("Zzz",)], "merchant_name string")
-    whole = m.screen_names(names, "merchant_name", allow).orderBy("merchant_name").collect()
-    monkeypatch.setattr(m, "name_blocks", lambda clean, real=m.name_blocks: real(clean, 4))
-    assert m.screen_names(names, "merchant_name", allow).orderBy("merchant_name").collect() == whole
+    listed = [f"Company {c}{d}" for c in "ABCDE" for d in "xyz"]
+    allow = m.clean_allowlist(spark.createDataFrame([(n,) for n in listed], "name string"))
+    names = ["Compny Ax", "Comp By", "Zzz", ""]
+    for block in (4, 100):
+        found: dict = {}
+        for r in m.closest_names(spark.createDataFrame([(n,) for n in names], "_raw string"), allow, 3, block).collect():
+            found.setdefault(r["_raw"], []).append((-r["score"], r["name"]))
+        plain = {n: [(-s, c) for c, s in rank_candidates(n, [(c, normalise(c)) for c in listed], 3)] for n in names}
+        assert {n: sorted(f)[:3] for n, f in found.items()} == plain
+
+
+def _company(rng) -> str:
+    """A made-up company name: frequent and rare words, repeats, typos, signs and very different lengths."""
+    words = ["the", "and", "inc", "llc", "bank", "north", "river", "star", "coffee", "a", "of"]
+    own = ["".join(rng.choices("aeiorstnl", k=rng.randint(1, 9))) for _ in range(rng.choice([0, 1, 1, 2, 3]))]
+    parts = own + rng.choices(words, k=rng.choice([0, 1, 2, 2, 3, 8]))
+    rng.shuffle(parts)
+    return rng.choice([" ", " ", "-", ", "]).join(parts)
+
+
+def test_index_finds_what_a_plain_comparison_finds():
+    rng = random.Random(4)
+    listed = sorted({_company(rng) for _ in range(300)})
+    matcher, plain = Matcher(listed), [(c, normalise(c)) for c in listed]
+    names = [_company(rng) for _ in range(70)] + [n[:i] + n[i + 1 :] for i, n in enumerate(rng.sample(listed, 30))] + ["", "?", "zq"]
+    for name in names:
+        assert matcher.top(name, 3) == rank_candidates(name, plain, 3), name
+        lower, upper = matcher.bounds(normalise(name))
+        scores = np.array([weighted_ratio(normalise(name), norm) for _, norm in plain])
+        assert (lower <= scores).all() and (scores <= upper).all()
+
+
+def test_few_entries_of_a_long_list_are_compared(monkeypatch):
+    rng = random.Random(5)
+    listed = list({_company(rng) + " " + _company(rng) for _ in range(20_000)})
+    matcher, compared = Matcher(listed), []
+    real = Matcher._refined
+    monkeypatch.setattr(Matcher, "_refined", lambda *a: compared.append(0) or real(*a))
+    for name in rng.sample(listed, 50):
+        matcher.top(name.replace("o", "0", 1), 3)
+    assert len(compared) < 50 * len(listed) / 20

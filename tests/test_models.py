@@ -40,6 +40,43 @@ def test_isolation_forest_invariants(spark, work_dir):
     assert {r.trans_num: r.anomaly_score for r in loaded.collect()} == a
 
 
+def test_planted_rows_score_lowest_for_any_seed():
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(size=(600, 6)), np.tile([3.0, -2.0, 1.0, -4.0, 5.0, 9.0], (4, 1)) * 4])
+    x = (x - x.mean(0)) / x.std(0)
+    x = x @ np.linalg.eigh(np.cov(x.T))[1]  # the planted rows now stand out on one component
+    for seed in range(20):
+        trees = []
+        for tree in range(100):
+            pick = np.random.RandomState(1000 * seed + tree)
+            trees.append(iforest._grow_tree(x[pick.permutation(len(x))[:256]], pick, 8))
+        assert sorted(np.argsort(iforest.Forest(trees).path_lengths(x))[:4]) == [600, 601, 602, 603], seed
+
+
+def test_batches_walk_trees_like_single_rows():
+    rng = np.random.RandomState(0)
+    x = rng.normal(size=(300, 3))
+    trees = [iforest._grow_tree(x[rng.choice(300, n)], rng, 8) for n in (1, 2, 100, 256)]
+
+    def walk(tree, row):
+        at = 0
+        while tree["feature"][at] >= 0:
+            at = tree["left" if row[tree["feature"][at]] < tree["threshold"][at] else "right"][at]
+        return tree["value"][at]
+
+    expected = [np.mean([walk(t, row) for t in trees]) for row in x]
+    assert np.allclose(iforest.Forest(trees).path_lengths(x, rows=70), expected)
+
+
+def test_unreadable_models_are_fitted_again(spark, work_dir):
+    rows, path = _anomaly_rows(spark, 60, 0), f"{work_dir}/iforest-broken"
+    first = iforest.fit_or_load(spark, rows, path)  # nothing there yet
+    assert iforest.fit_or_load(spark, rows.limit(0), path) == first  # saved
+    spark.createDataFrame([("not a model",)], "model string").write.mode("overwrite").text(path)
+    assert iforest.fit_or_load(spark, rows, path) == first
+    assert iforest.fit_or_load(spark, rows.where("trans_num < 't00050'"), path, force=True) != first
+
+
 def test_contamination_for_small_inputs():
     assert [iforest.contamination_for(n) for n in (20, 40, 50)] == [0.05, 0.025, 0.05]
     assert iforest.contamination_for(1) == 0.5

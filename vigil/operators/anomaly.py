@@ -4,8 +4,14 @@ The isolation forest follows Liu, Ting and Zhou (ICDM 2008).  Fitting only
 ever touches a bounded sample: a seeded-hash Bernoulli pre-sample of about
 ``trees * max_samples`` rows, from which each tree takes its ``max_samples``
 rows with the smallest per-tree hash.  Trees are grown in parallel with one
-``applyInPandas`` group per tree, gathered (a few hundred nodes each) and
-shipped to every task, where rows are scored in Arrow batches.
+``applyInPandas`` group per tree and gathered (a few hundred nodes each).
+
+A cut picks a component in proportion to its spread in the node, as in random
+cut forests (Guha et al., ICML 2016).  After the rotation an extreme row stands
+out on a single component, which a uniform pick would miss more often than not.
+
+To score rows, all trees form one set of flat arrays and a whole Arrow batch
+walks down them level by level.  Only the components travel to Python.
 """
 
 from __future__ import annotations
@@ -17,16 +23,19 @@ from pyspark import cloudpickle
 import json
 import math
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
 from vigil.functions.stats import exact_quantiles
 from vigil.operators.features import anomaly_features, anomaly_inputs, exact_medians, fit_standardizer, impute
-from vigil.session import cut_lineage
+from vigil.session import written
 
 EULER_GAMMA = 0.5772156649
 
@@ -80,11 +89,11 @@ def _grow_tree(x: np.ndarray, rng: np.random.RandomState, max_depth: int) -> dic
             return idx
         sub = x[rows]
         lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
+        spread = np.cumsum(hi - lo)
+        if not spread[-1] > 0:
             value[idx] = depth + float(average_path(np.array([len(rows)]))[0])
             return idx
-        f = int(usable[rng.randint(usable.size)])
+        f = int(np.searchsorted(spread, rng.uniform(0, spread[-1]), "right"))
         t = float(rng.uniform(lo[f], hi[f]))
         go_left = sub[:, f] < t
         feature[idx], threshold[idx] = f, t
@@ -96,22 +105,34 @@ def _grow_tree(x: np.ndarray, rng: np.random.RandomState, max_depth: int) -> dic
     return {"feature": feature, "threshold": threshold, "left": left, "right": right, "value": value}
 
 
-def _path_lengths(x: np.ndarray, trees: list[dict]) -> np.ndarray:
-    total = np.zeros(len(x))
-    rows = np.arange(len(x))
-    for tree in trees:
-        feat = np.asarray(tree["feature"])
-        thr = np.asarray(tree["threshold"])
-        left, right = np.asarray(tree["left"]), np.asarray(tree["right"])
-        at = np.zeros(len(x), dtype=int)
-        active = feat[at] >= 0
-        while active.any():
-            f = feat[at[active]]
-            goes_left = x[rows[active], f] < thr[at[active]]
-            at[active] = np.where(goes_left, left[at[active]], right[at[active]])
-            active = feat[at] >= 0
-        total += np.asarray(tree["value"])[at]
-    return total / max(len(trees), 1)
+class Forest:
+    """All trees in flat arrays; a leaf leads back to itself, so every row may take the same number of steps."""
+
+    def __init__(self, trees: list[dict]):
+        sizes = [len(t["feature"]) for t in trees]
+        self.roots = np.cumsum([0, *sizes[:-1]])
+        joined = lambda name: np.concatenate([np.asarray(t[name]) for t in trees])
+        feature, base = joined("feature"), np.repeat(self.roots, sizes)
+        leaf = feature < 0
+        own = np.arange(len(feature))
+        self.feature = np.where(leaf, 0, feature)
+        self.threshold = np.where(leaf, np.inf, joined("threshold"))
+        self.children = np.stack([np.where(leaf, own, joined(side) + base) for side in ("left", "right")], 1).ravel()
+        self.value = joined("value")
+        reached, self.depth = self.roots, 0
+        while not leaf[reached].all():
+            reached, self.depth = np.unique(self.children.reshape(-1, 2)[reached]), self.depth + 1
+
+    def path_lengths(self, x: np.ndarray, rows: int = 2048) -> np.ndarray:
+        """Mean path length of each row over all trees."""
+        out = np.zeros(len(x))
+        for i in range(0, len(x), rows):
+            part = x[i : i + rows]
+            at, row = np.tile(self.roots, (len(part), 1)), np.arange(len(part))[:, None]
+            for _ in range(self.depth):
+                at = self.children[2 * at + (part[row, self.feature[at]] >= self.threshold[at])]
+            out[i : i + rows] = self.value[at].mean(1)
+        return out
 
 
 @dataclass
@@ -137,37 +158,26 @@ class AnomalyModel:
         return AnomalyModel(**d)
 
 
-def prepare(df: DataFrame, model: AnomalyModel) -> DataFrame:
-    """Impute, standardise and rotate: adds the array column ``pc``."""
-    df = impute(df, model.medians)
+def components(model: AnomalyModel) -> list[Column]:
+    """The imputed, standardised and rotated features, one expression per component."""
     z = []
     for c in model.features:
         mean, std = model.scaling[c]
-        z.append(F.lit(0.0) if not std else (F.col(c) - F.lit(mean)) / F.lit(std))
-    comps = np.asarray(model.components)
-    pcs = []
-    for j in range(comps.shape[1]):
-        term = F.lit(0.0)
-        for i in range(comps.shape[0]):
-            term = term + z[i] * F.lit(float(comps[i, j]))
-        pcs.append(term)
-    return df.withColumn("pc", F.array(*pcs))
-
-
-def _score_frame(df: DataFrame, model: AnomalyModel) -> DataFrame:
+        value = F.coalesce(F.col(c).cast("double"), F.lit(float(model.medians[c])))
+        z.append(F.lit(0.0) if not std else (value - F.lit(mean)) / F.lit(std))
+    return [reduce(add, [a * F.lit(float(w)) for a, w in zip(z, weights)]) for weights in np.asarray(model.components).T]
+
+
+def _with_strength(df: DataFrame, model: AnomalyModel) -> DataFrame:
     """Adds ``_raw`` = -s, the negated anomaly strength (lower is more anomalous)."""
-    trees, m = model.trees, model.sample_size
-    norm = float(average_path(np.array([m]))[0]) or 1.0
-    cols = df.columns
-    schema = df.select(*cols).schema.add("_raw", "double")
+    forest = Forest(model.trees)
+    norm = float(average_path(np.array([model.sample_size]))[0]) or 1.0
 
-    def score(batches):
-        for pdf in batches:
-            x = np.vstack(pdf["pc"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-            raw = -np.power(2.0, -_path_lengths(x, trees) / norm) if len(pdf) else np.zeros(0)
-            yield pdf.assign(_raw=raw)
+    @F.pandas_udf("double")
+    def strength(*parts: pd.Series) -> pd.Series:
+        return pd.Series(-np.power(2.0, -forest.path_lengths(np.column_stack(parts)) / norm))
 
-    return df.mapInPandas(score, schema)
+    return df.withColumn("_raw", strength(*components(model)))
 
 
 def fit_isolation_forest(
@@ -194,7 +204,7 @@ def fit_isolation_forest(
     k = min(cfg.pca_components, len(features), n)
     m = min(cfg.forest_max_samples, n)
     model = AnomalyModel(features, medians, scaling, vectors[:, :k].tolist(), values.tolist(), m)
-    rotated = prepare(df, model).select(key, "pc")
+    rotated = df.select(key, F.array(*components(model)).alias("pc"))
 
     # Bounded training sample: Bernoulli on a seeded hash, then per-tree picks.
     target = min(n, cfg.forest_trees * m)
@@ -220,7 +230,7 @@ def fit_isolation_forest(
     grown = picks.groupBy("tree").applyInPandas(grow, "tree int, nodes string").orderBy("tree").collect()
     model.trees = [json.loads(r["nodes"]) for r in grown]
 
-    scored = cut_lineage(_score_frame(prepare(df, model), model).drop("pc"))
+    scored = written(_with_strength(df, model), "anomaly-strengths")
     share = contamination_for(n, cfg)
     model.offset = float(exact_quantiles(scored, ["_raw"], share)["_raw"])
     return (model, scored) if keep_scores else model
@@ -232,11 +242,11 @@ def score_anomalies(df: DataFrame, model: AnomalyModel, decimals: int = 6, score
     ``scored`` may pass rows already scored by :func:`fit_isolation_forest`.
     """
     if scored is None:
-        scored = _score_frame(prepare(df, model), model)
+        scored = _with_strength(df, model)
     raw = F.col("_raw") - F.lit(model.offset)
     return scored.withColumn("anomaly_score", F.round(raw, decimals)).withColumn(
         "anomaly", (raw < 0).cast("int")
-    ).drop("_raw", "pc")
+    ).drop("_raw")
 
 
 def save_model(spark: SparkSession, model: AnomalyModel, path: str) -> None:
@@ -252,7 +262,7 @@ def fit_or_load(spark: SparkSession, df: DataFrame, path: str | None, force: boo
     if path and not force:
         try:
             return load_model(spark, path)
-        except Exception:
+        except (AnalysisException, ValueError, TypeError, KeyError):  # no such file, or not a model
             pass
     model = fit_isolation_forest(df, cfg)
     if path:

@@ -6,15 +6,14 @@ cut-off (legitimate), else suspicious with the closest suggestions.
 
 Work is done once per distinct normalised name and joined back, so a
 merchant that appears millions of times is screened once.  Names are matched
-exactly by a join; for similarity the allow-list is taken in blocks, so no
-task ever holds more than one block of it.
+exactly by a join.  For similarity the allow-list is dealt into blocks of
+bounded size; a task indexes the character pairs of one block and sends a share
+of the names through it, each meeting only the entries that can still win.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,13 +45,6 @@ def require_names(clean: DataFrame) -> None:
         raise ValueError("the cleaned allow-list is empty")
 
 
-def name_blocks(clean: DataFrame, size: int = BLOCK) -> Iterator[list[str]]:
-    """The allow-list's names in order, ``size`` at a time."""
-    names = (r["name"] for r in clean.select("name").orderBy("name").toLocalIterator())
-    while block := list(islice(names, size)):
-        yield block
-
-
 def name_key(c: str | Column) -> Column:
     return F.lower(trimmed(c))
 
@@ -71,26 +63,49 @@ def prefix_flag(column: str) -> Column:
     return F.coalesce(name_key(column).startswith(PREFIX), F.lit(False))
 
 
-def _closest(keys: DataFrame, names: list[str], k: int) -> DataFrame:
-    """The ``k`` entries of one block that are most similar to each distinct name, scored in Arrow batches."""
-    spark = keys.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _best_of_cells(k: int):
+    """The ``k`` closest entries of each cell for every name in it; a cell's entries arrive before its names."""
 
-    def score(batches):
-        matcher = Matcher(names)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cell, entries, matcher = None, [], None
         for pdf in batches:
-            rows = [(raw, name, float(score)) for raw in pdf["_raw"] for name, score in matcher.top(raw or "", k)]
-            yield pd.DataFrame(rows, columns=["_raw", "name", "score"])
-
-    # Distinct names are few bytes but much CPU: spread them over a fixed
-    # number of tasks so adaptive coalescing cannot fold them into one.
-    return keys.repartition(tasks).mapInPandas(score, "_raw string, name string, score double")
+            found = []
+            for c, is_name, text in zip(pdf["cell"], pdf["is_name"], pdf["text"]):
+                if c != cell:
+                    cell, entries, matcher = c, [], None
+                if not is_name:
+                    entries.append(text)
+                    continue
+                matcher = matcher or Matcher(entries)
+                found += [(text, name, float(score)) for name, score in matcher.top(text, k)]
+            yield pd.DataFrame(found, columns=["_raw", "name", "score"])
+
+    return run
+
+
+def closest_names(names: DataFrame, clean: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
+    """``_raw``, ``name`` and ``score``: the ``k`` most similar allow-list entries of every block for each name.
+
+    Blocks hold about ``block`` entries each, however long the list is.  Every
+    cell pairs one of them with a share of the names; there are several cells
+    per task, as some names take longer than others.
+    """
+    spark = names.sparkSession
+    blocks = max(1, round(clean.count() / block))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shares = max(1, 4 * tasks // blocks)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    entries = clean.select(F.pmod(F.xxhash64("name"), F.lit(blocks)).alias("block"), every(shares).alias("share"), F.lit(False).alias("is_name"), F.col("name").alias("text"))
+    asked = names.select(every(blocks).alias("block"), F.pmod(F.xxhash64("_raw"), F.lit(shares)).alias("share"), F.lit(True).alias("is_name"), F.col("_raw").alias("text"))
+    dealt = entries.union(asked).select((F.col("block") * shares + F.col("share")).cast("int").alias("cell"), "is_name", "text")
+    cells = dealt.repartition(blocks * shares, "cell").sortWithinPartitions("cell", "is_name")
+    return cells.mapInPandas(_best_of_cells(k), "_raw string, name string, score double")
 
 
 def _fuzzy_table(keys: DataFrame, clean: DataFrame, cfg: Settings) -> DataFrame:
     """Best match and suggestions for each distinct name: the best of every block, merged."""
     k = max(cfg.suggestions, 1)
-    found = reduce(DataFrame.union, [_closest(keys, names, k) for names in name_blocks(clean)])
+    found = closest_names(keys, clean, k)
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("lower"), "name", "score")))
     top = found.groupBy("_raw").agg(F.slice(ranked, 1, k).alias("top"))
     best = F.try_element_at("top", F.lit(1))

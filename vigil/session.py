@@ -30,15 +30,13 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder.
+    """Store ``df`` as a table in the shared folder and go on from there.
 
-    Used between expensive stages (model fits, repeated scans) so that a
-    lost executor recomputes from the checkpoint, not from the raw scan.
+    Used between expensive stages (model fits, repeated scans), so that a lost
+    executor costs a re-read, not the stages before.  Later steps read only the
+    columns that they use.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-    return df.checkpoint(eager=True)
+    return written(df, "steps")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
