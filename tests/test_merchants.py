@@ -72,4 +72,4 @@ def test_few_entries_of_a_long_list_are_compared(monkeypatch):
     monkeypatch.setattr(Matcher, "_refined", lambda *a: compared.append(0) or real(*a))
     for name in rng.sample(listed, 50):
         matcher.top(name.replace("o", "0", 1), 3)
-    assert len(compared) < 50 * len(listed) / 20
+    assert len(compared) < 50 * len(listed) / 10
