@@ -36,9 +36,8 @@ def _token_bytes(ranks: bytes) -> list[bytes]:
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """doc_id and the token ids of each whole text (array ``ids``); null and empty texts have none."""
-    ranks = file_bytes(docs.sparkSession, ranks_path)
+def _encoding(ranks: bytes):
+    """Batches of doc_id and text to batches of doc_id and token ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(ranks)
@@ -46,7 +45,13 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
             for part in slices(batch, "text"):
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), _lists(*encoder.encode(part.column("text")))], ["doc_id", "ids"])
 
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return run
+
+
+def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """doc_id and the token ids of each whole text (array ``ids``); null and empty texts have none."""
+    ranks = file_bytes(docs.sparkSession, ranks_path)
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(_encoding(ranks), "doc_id long, ids array<int>")
 
 
 def _id_lists(column: pa.Array) -> list[list[int]]:
@@ -55,9 +60,8 @@ def _id_lists(column: pa.Array) -> list[list[int]]:
     return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """The columns of ``encoded`` and the bytes that its ``ids`` stand for (column ``decoded``)."""
-    ranks = file_bytes(encoded.sparkSession, ranks_path)
+def _decoding(ranks: bytes):
+    """Adds the bytes that each row's ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_bytes(ranks)
@@ -65,7 +69,13 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             decoded = [b"".join(map(table.__getitem__, ids)) for ids in _id_lists(batch.column("ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary")
+    return run
+
+
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
+    """The columns of ``encoded`` and the bytes that its ``ids`` stand for (column ``decoded``)."""
+    ranks = file_bytes(encoded.sparkSession, ranks_path)
+    return encoded.mapInArrow(_decoding(ranks), f"{', '.join(f'`{n}` {t}' for n, t in encoded.dtypes)}, decoded binary")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +93,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Per document: number of tokens, and digests of its ids and of the bytes decoded from them."""
-    path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/{RANKS}"
-    decoded = decode_documents(encode_documents(documents(spark, sf_dir), path), path)
-    return decoded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    """Per document: number of tokens, and digests of its ids and of the bytes decoded from them.
+
+    Ids and decoded bytes never leave the worker that makes them.
+    """
+    ranks = file_bytes(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/{RANKS}")
+    docs = documents(spark, sf_dir).selectExpr("cast(doc_id as long) as doc_id", "text")
+    encode, decode = _encoding(ranks), _decoding(ranks)
+    return docs.mapInArrow(lambda batches: _digests(decode(encode(batches))), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

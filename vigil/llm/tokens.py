@@ -53,9 +53,12 @@ def cut_points(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes batches of texts; ``encode_pieces`` gives the ids of a list of byte strings, one array each."""
+    """Encodes batches of texts; ``encode_pieces`` gives the ids of a list of byte strings, one array each.
 
-    def __init__(self, encode_pieces: Callable[[list[bytes]], list], most: int = 600_000):
+    The ids of up to ``most`` pieces are kept, some 150 bytes each.
+    """
+
+    def __init__(self, encode_pieces: Callable[[list[bytes]], list], most: int = 300_000):
         self.encode_pieces, self.most = encode_pieces, most
         self.forget()
 
