@@ -88,6 +88,23 @@ def test_fingerprints_survive_shifts():
     assert near > 0.95 and far < 0.1 and (a[0] == a[1]).all()
 
 
+def test_equal_texts_have_equal_fingerprints_in_any_batch():
+    texts = [" ".join(words(s, n)) for n in (1, 2, 5, 20, 100) for s in range(40)]
+    whole, rng = fingerprints(pa.array(texts)), random.Random(3)
+    for size in (1, 7, 64):
+        order = rng.sample(range(200), 200)
+        for i in range(0, 200, size):
+            some = order[i : i + size]
+            assert (fingerprints(pa.array([texts[k] for k in some])) == whole[some]).all()
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = dict(enumerate(["12 34", "²½①Ⅷ", "?! ...", "_", "", None, "a1", "日2", "é"]))
+    docs = documents(spark, texts).withColumn("lang", language())
+    found = {r.doc_id: r.lang_pred for r in identify_languages(docs, learn_languages(docs)).collect()}
+    assert [found[i] == "und" for i in range(9)] == [True] * 6 + [False] * 3
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, 16)) * rng.uniform(0.5, 2, (3000, 1))

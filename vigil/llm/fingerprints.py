@@ -51,6 +51,7 @@ def _parse(names: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         labels = _toss(labels, first)
     peak = np.zeros(len(names), bool)
     peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
+    peak[np.r_[first[1:], len(names)] - 1] = False  # a text's last name has no right neighbour: never look at the next text
     peak[first] = True
     cuts = np.flatnonzero(peak)
     return Prefixes(names).spans(cuts, np.r_[cuts[1:], len(names)]), np.searchsorted(cuts, bounds)
