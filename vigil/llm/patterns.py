@@ -13,25 +13,27 @@ from collections import defaultdict
 
 import numpy as np
 
-MOST_PATTERNS = 200_000
+FITS = 2
 
 
 def enumerate_patterns(counts: np.ndarray) -> np.ndarray:
-    """Rows (a, b, c), a >= b >= c, of present lengths that sum to the capacity; c = 0 in pairs."""
+    """All rows (a, b, c), a >= b >= c, of present lengths that sum to the capacity; c = 0 in pairs.
+
+    There are about capacity ** 2 / 12 at most, 350,000 for sequences of 2048 tokens.
+    """
     capacity = len(counts) - 1
     present = counts > 0
     a = np.arange(capacity - 1, (capacity - 1) // 2, -1)
     pairs = np.stack([a, capacity - a, np.zeros_like(a)], 1)
-    least = np.flatnonzero(present[: capacity // 3 + 1])
-    least = least[:: max(1, int(np.ceil(len(least) * capacity / 3 / MOST_PATTERNS)))]
-    triples = [pairs]
-    for c in least[least > 0]:
-        b = np.arange(c, (capacity - c) // 2 + 1)
-        triples.append(np.stack([capacity - c - b, b, np.full_like(b, c)], 1))
-    found = np.concatenate(triples)
     usable = present.copy()
     usable[0] = True
-    return found[usable[found].all(1) & (found[:, 1] > 0)]
+    found = [pairs[usable[pairs].all(1)]]
+    for c in np.flatnonzero(present[: capacity // 3 + 1]):
+        if c:
+            b = np.arange(c, (capacity - c) // 2 + 1)
+            b = b[present[b] & present[capacity - c - b]]
+            found.append(np.stack([capacity - c - b, b, np.full_like(b, c)], 1))
+    return np.concatenate(found)
 
 
 def fit_counts(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) -> np.ndarray:
@@ -106,10 +108,10 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
     if full := int(plan.left[capacity]):
         plan.place(capacity, full, 0, 0)
         plan.sequences = full
-    patterns = enumerate_patterns(plan.left)
-    if len(patterns):
+    for _ in range(FITS):  # what rounding down leaves over is fitted again
+        patterns = enumerate_patterns(plan.left)
         patterns = patterns[np.lexsort(patterns.T)]
-        repeats = np.floor(fit_counts(patterns, plan.left)).astype(np.int64)
+        repeats = np.floor(fit_counts(patterns, plan.left)).astype(np.int64) if len(patterns) else np.zeros(0, np.int64)
         for k in np.flatnonzero(repeats):
             lengths = [int(x) for x in patterns[k] if x]
             number = min([int(repeats[k]), *(int(plan.left[x]) // lengths.count(x) for x in lengths)])
