@@ -3,7 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from helpers import accounts, tx_rows
-from vigil.operators.prepare import conform, current_accounts, row_index, sample_rows
+from vigil.operators import prepare
+from vigil.operators.prepare import conform, current_accounts, row_index, sample_rows, smallest_hashes, with_row_keys
 
 
 def test_current_accounts_latest_version(spark):
@@ -64,3 +65,31 @@ def test_account_upsert_keeps_newest_version(spark):
     merged = upsert_accounts(upsert_accounts(stored, newer), older)
     got = {r.account_id: r.lat for r in merged.collect()}
     assert got == {"A": 2.0, "B": 5.0}
+
+
+def test_row_keys_last(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "_COPIES", 7)
+    rows = [("a", None, 1.5)] * 30 + [("a", "", 1.5), ("A", None, 1.5), (None, None, None), (None, None, None), ("b", "null", 0.1 + 0.2)]
+    feed = spark.createDataFrame(rows, "merchant string, city string, amt double")
+    keyed = {tuple(r) for r in with_row_keys(feed).select("trans_num", "occurrence", "merchant", "city", "amt").collect()}
+    assert len({r[0] for r in keyed}) == len(rows) and None not in {r[0] for r in keyed}
+    assert sorted((r[2:] for r in keyed), key=str) == sorted(rows, key=str)
+    assert sorted(r[1] for r in keyed if r[2:] == rows[0]) == list(range(1, 31))
+    other = spark.createDataFrame([*rows[::-1], ("new", None, 1.0)], feed.schema).select("amt", "merchant", "city").repartition(5)
+    assert keyed < {tuple(r) for r in with_row_keys(other).select("trans_num", "occurrence", "merchant", "city", "amt").collect()}
+
+
+def test_rows_with_a_key_keep_it(spark):
+    feed = spark.createDataFrame([("k1", "a"), (None, "a"), (None, "a")], "trans_num string, merchant string")
+    found = with_row_keys(feed).orderBy("occurrence").collect()
+    assert [r.occurrence for r in found] == [None, 1, 2] and found[0].trans_num == "k1"
+    assert {r.trans_num for r in with_row_keys(feed.drop("trans_num")).filter("occurrence < 3").collect()} == {r.trans_num for r in found[1:]}
+
+
+def test_smallest_hashes_with_ties(spark):
+    hashes = [(5 << 48) + i // 3 for i in range(30)] + [-(7 << 48)] * 3 + [9 << 48] * 5
+    table = spark.createDataFrame(list(enumerate(hashes)), "key int, h long").repartition(4)
+    order = [k for _, k in sorted((h, k) for k, h in enumerate(hashes))]
+    for n in (1, 3, 11, 33, 34, 38):
+        assert sorted(r.key for r in smallest_hashes(table, n, "h", "key").collect()) == sorted(order[:n])
+    assert smallest_hashes(table.limit(0), 3, "h", "key").count() == 0

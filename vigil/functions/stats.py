@@ -16,6 +16,8 @@ from vigil.session import cut_lineage
 
 #: Accuracy of the sketches that :func:`exact_quantiles` starts from; results don't depend on it.
 _ACCURACY = 10_000
+#: Terms of the kernel's expansion around a cell, and how far it reaches: beyond, it is below 1e-18.
+_MOMENTS, _REACH = 16, 6.5
 
 
 def _col(c: str | Column) -> Column:
@@ -69,7 +71,7 @@ def grouped_histogram(df: DataFrame, group: str, value: str, bins: int = 20) ->
         F.when(same, F.col("_hi") + 0.5).otherwise(F.col("_hi")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     counts = (
-        vals.join(F.broadcast(ranges), group)  # a row per group
+        vals.join(ranges, group)
         .groupBy(group, bin_index(F.col("v"), F.col("_lo"), F.col("_w"), bins).alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -115,7 +117,7 @@ def ranked_values(df: DataFrame, by: str, value: str) -> DataFrame:
     vals = df.select(by, _col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counts = descending_running_totals(vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("n")), by, "v", ["n"])
     totals = counts.groupBy(by).agg(F.sum("n").alias("total"))
-    return counts.join(F.broadcast(totals), by).select(  # a row per group
+    return counts.join(totals, by).select(
         by, "v", "n", (F.col("total") - F.col("cum_n")).alias("before"), "total"
     )
 
@@ -131,32 +133,48 @@ def quantile(q: float) -> Column:
     return low + (high - low) * F.max(at - F.floor(at))
 
 
+def _whiskers(low: Column, high: Column, rows: Column) -> list[Column]:
+    """Last values within the fences ``low`` and ``high``, and how many ``rows`` lie beyond them."""
+    v = F.col("v")
+    return [
+        F.min(F.when(v >= low, v)).alias("whisker_low"),
+        F.max(F.when(v <= high, v)).alias("whisker_high"),
+        F.coalesce(F.sum(F.when((v < low) | (v > high), rows)), F.lit(0)).cast("bigint").alias("outliers"),
+    ]
+
+
 def box_stats(df: DataFrame, value: str, by: str | None = None) -> DataFrame:
     """Quartiles by linear interpolation, whiskers at the last values within 1.5 IQR, outliers.
 
     A value lies below the low whisker exactly when it lies below the lower
     fence (and likewise above), so whiskers and outliers come from one pass.
     """
-    key = by or "_all"
-    values = ranked_values(df if by else df.withColumn(key, F.lit(0)), key, value)
-    q = values.groupBy(key).agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
+    if not by:
+        vals = cut_lineage(df.select(_col(value).cast("double").alias("v")).filter(F.col("v").isNotNull()))
+        q1, median, q3 = (quantiles["v"] for quantiles in exact_quantile_sets(vals, ["v"], (0.25, 0.5, 0.75)))
+        if median is None:
+            return vals.select(F.lit(0).cast("bigint").alias("n"), *[F.col("v").alias(c) for c in ("q1", "median", "q3", "whisker_low", "whisker_high")],
+                               F.lit(0).cast("bigint").alias("outliers"))
+        fences = F.lit(q1 - 1.5 * (q3 - q1)), F.lit(q3 + 1.5 * (q3 - q1))
+        quartiles = [F.lit(q).alias(name) for q, name in ((q1, "q1"), (median, "median"), (q3, "q3"))]
+        return vals.agg(F.count(F.lit(1)).alias("n"), *_whiskers(*fences, F.lit(1))).select(
+            "n", *quartiles, "whisker_low", "whisker_high", "outliers"
+        )
+    values = ranked_values(df, by, value)
+    q = values.groupBy(by).agg(quantile(0.25).alias("q1"), quantile(0.5).alias("median"), quantile(0.75).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("_lo", F.col("q1") - 1.5 * iqr).withColumn("_hi", F.col("q3") + 1.5 * iqr)
-    v = F.col("v")
-    out = values.join(F.broadcast(q), key).groupBy(key, F.col("total").alias("n"), "q1", "median", "q3").agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("n"))), F.lit(0)).alias("outliers"),
-    )
-    return out.drop("_all")
+    return values.join(q, by).groupBy(by, F.col("total").alias("n"), "q1", "median", "q3").agg(*_whiskers(F.col("_lo"), F.col("_hi"), F.col("n")))
 
 
 def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on an even grid from min to max.
 
-    Values are first collapsed to distinct values with weights; each distinct
-    value then adds its kernel to every grid point, and the per-point sums
-    are a grouped aggregate, so no value list ever reaches one task.
+    A fast Gauss transform: values are summed into cells narrower than the
+    kernel, each with the moments of its values around its centre.  A cell then
+    acts on the grid points near it through the Hermite expansion of the kernel,
+    which equals the sum over single values to about 1e-12.  The work after the
+    one aggregate depends on the range in bandwidths, not on how many values there are.
     """
     vals = df.select(_col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     row = vals.agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
@@ -164,18 +182,32 @@ def density_curve(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     empty = "point int, x double, density double"
     if n is None or n < 2 or not s or lo == hi:
         return df.sparkSession.createDataFrame([], empty)
-    h = s * n ** (-0.2)
+    scale = math.sqrt(2) * s * n ** (-0.2)  # the kernel is exp(-u * u) for u in this unit
     step = (hi - lo) / (points - 1)
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    weights = vals.groupBy("v").agg(F.count(F.lit(1)).alias("w"))
-    grid = F.sequence(F.lit(0), F.lit(points - 1))
-    contrib = weights.select(
-        F.posexplode(
-            F.transform(grid, lambda p: F.col("w") * F.exp(-F.pow(F.lit(lo) + p * F.lit(step) - F.col("v"), 2) / F.lit(2 * h * h)))
-        ).alias("point", "k")
-    )
-    return contrib.groupBy("point").agg((F.sum("k") * F.lit(norm)).alias("density")).select(
-        F.col("point").cast("int").alias("point"), (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"), "density"
+    width = scale / 2
+    cell = F.floor((F.col("v") - lo) / width)
+    apart = (F.col("v") - (lo + (F.col("_cell") + 0.5) * width)) / scale
+    cells = vals.withColumn("_cell", cell).withColumn("_d", apart).groupBy("_cell").agg(
+        F.array(*[F.sum(F.pow("_d", F.lit(k))) / math.factorial(k) for k in range(_MOMENTS)]).alias("_moments")
+    ).withColumn("_centre", lo + (F.col("_cell") + 0.5) * width)
+    reach = _REACH * scale
+    first = F.greatest(F.ceil((F.col("_centre") - reach - lo) / step), F.lit(0))
+    last = F.least(F.floor((F.col("_centre") + reach - lo) / step), F.lit(points - 1))
+    near = cells.filter(first <= last).withColumn("point", F.explode(F.sequence(first, last)))
+    near = near.withColumn("_u", (lo + F.col("point") * step - F.col("_centre")) / scale)
+
+    def add_term(acc: Column, moment: Column) -> Column:
+        """Adds a moment times its Hermite polynomial, and finds the next one: H(k+1) = 2 u H(k) - 2 k H(k-1)."""
+        after = 2 * F.col("_u") * acc["h"] - 2 * acc["k"] * acc["before"]
+        return F.struct((acc["sum"] + moment * acc["h"]).alias("sum"), after.alias("h"), acc["h"].alias("before"), (acc["k"] + 1).alias("k"))
+
+    start = F.struct(F.lit(0.0).alias("sum"), F.lit(1.0).alias("h"), F.lit(0.0).alias("before"), F.lit(0.0).alias("k"))
+    part = F.exp(-F.col("_u") * F.col("_u")) * F.aggregate("_moments", start, add_term, lambda acc: acc["sum"])
+    sums = near.groupBy("point").agg(F.sum(part).alias("_sum"))
+    grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("point"))
+    return grid.join(sums, "point", "left").select(
+        "point", (F.lit(lo) + F.col("point") * F.lit(step)).alias("x"),
+        (F.coalesce("_sum", F.lit(0.0)) / (n * scale * math.sqrt(math.pi))).alias("density"),
     )
 
 
@@ -200,7 +232,12 @@ def descending_running_totals(df: DataFrame, group: str, order: str, sums: list[
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5) -> dict[str, float | None]:
-    """Exact quantile of each column (linear interpolation at rank ``(n - 1) * q``), without gathering values.
+    """Exact quantile of each column (linear interpolation at rank ``(n - 1) * q``), without gathering values."""
+    return exact_quantile_sets(df, columns, (q,))[0]
+
+
+def exact_quantile_sets(df: DataFrame, columns: list[str], shares: tuple[float, ...]) -> list[dict[str, float | None]]:
+    """:func:`exact_quantiles` for several ``shares`` at once.
 
     Narrows an open interval around each wanted rank: a mergeable sketch picks
     two values near the rank, and counts below and up to them tell whether one
@@ -208,12 +245,12 @@ def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5) -> dict[s
     of two aggregates do for any number of rows and columns.
     """
     if not columns:
-        return {}
+        return [{} for _ in shares]
     vals = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
     counts = vals.agg(*[F.count(c).alias(c) for c in columns]).first()
-    ranks = {c: (math.floor((counts[c] - 1) * q), math.ceil((counts[c] - 1) * q)) for c in columns if counts[c]}
+    places = {(c, q): (counts[c] - 1) * q for c in columns for q in shares if counts[c]}
     # (column, rank) -> lower bound, upper bound, values up to the lower bound, values between the bounds
-    open_ = {(c, r): (None, None, 0, counts[c]) for c, both in ranks.items() for r in both}
+    open_ = {(c, r): (None, None, 0, counts[c]) for (c, _), at in places.items() for r in (math.floor(at), math.ceil(at))}
     found: dict[tuple[str, int], float] = {}
     while open_:
         wanted = list(open_.items())
@@ -239,7 +276,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], q: float = 0.5) -> dict[s
                 open_[key] = (y, high, to_y, before + inside - to_y)
             if key in found:
                 del open_[key]
-    out: dict[str, float | None] = dict.fromkeys(columns)
-    for c, (r1, r2) in ranks.items():
-        out[c] = found[c, r1] + (found[c, r2] - found[c, r1]) * ((counts[c] - 1) * q - r1)
+    out: list[dict[str, float | None]] = []
+    for q in shares:
+        ends = {c: (found[c, math.floor(at)], found[c, math.ceil(at)], at % 1) for (c, own), at in places.items() if own == q}
+        out.append({c: ends[c][0] + (ends[c][1] - ends[c][0]) * ends[c][2] if c in ends else None for c in columns})
     return out

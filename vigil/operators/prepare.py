@@ -13,6 +13,8 @@ TRANSACTION_COLUMNS = [
     "first", "last", "gender", "city", "state", "zip", "lat", "long", "city_pop", "job", "dob",
     "unix_time", "merch_lat", "merch_long", "is_fraud", "received_at",
 ]
+#: Copies of one row that are written out together.
+_COPIES = 10_000
 REQUIRED_COLUMNS = ("trans_num", "trans_date_trans_time", "amt", "merchant", "category")
 
 
@@ -87,6 +89,36 @@ def conform(df: DataFrame, required=REQUIRED_COLUMNS, label: str = "is_fraud") -
     return df
 
 
+def with_row_keys(df: DataFrame, key: str = "trans_num") -> DataFrame:
+    """Give rows without a key a lasting one, and an ``occurrence`` that numbers equal rows from 1.
+
+    The key is a digest of the row's other values and its occurrence.  It stays
+    the same in every run, partitioning and column order, and whatever other
+    rows there are.  Rows that have a key keep it; their occurrence is null.
+
+    Equal rows are counted, which combines them before the shuffle, and written
+    out again in two steps, so that no task holds or expands all copies of a
+    row that repeats very often.
+    """
+    values = [c for c in df.columns if c != key]
+    copies = (df.filter(F.col(key).isNull()) if key in df.columns else df).groupBy(*values).agg(F.count(F.lit(1)).alias("_n"))
+    parts = copies.withColumn("_part", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / _COPIES).cast("int"))))
+    first = F.col("_part").cast("bigint") * _COPIES + 1
+    many = parts.filter(F.col("_n") > _COPIES).repartition(F.xxhash64(*values), "_part")
+    numbered = parts.filter(F.col("_n") <= _COPIES).unionByName(many).withColumn(
+        "occurrence", F.explode(F.sequence(first, F.least(first + _COPIES - 1, F.col("_n"))))
+    )
+    instants = {f.name for f in df.schema if f.dataType.typeName() == "timestamp"}  # whose text depends on the session's zone
+    nested = {f.name for f in df.schema if f.dataType.typeName() in ("array", "map", "struct")}
+    exact = [(F.unix_micros(c) if c in instants else F.col(c) if c in nested else F.col(c).cast("string")).alias(c) for c in sorted(values)]
+    content = F.to_json(F.struct(F.struct(*exact).alias("row"), "occurrence"), {"ignoreNullFields": "false"})
+    found = numbered.select(F.sha2(content, 256).alias(key), "occurrence", *values)
+    if key not in df.columns:
+        return found
+    kept = df.filter(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key), F.lit(None).cast("bigint").alias("occurrence"), *values)
+    return kept.unionByName(found)
+
+
 def coerce_types(tx: DataFrame) -> DataFrame:
     """Malformed event times and out-of-range merchant coordinates become null."""
     lat_ok = F.abs(F.col("merch_lat")) <= 90
@@ -125,22 +157,42 @@ def row_index(df: DataFrame, order: list[str], name: str = "row_idx", partitions
     )
 
 
+def smallest_hashes(df: DataFrame, n: int, hashed: str, key: str) -> DataFrame:
+    """The ``n`` rows with the smallest 64-bit hashes, ties by ``key``.
+
+    One count per leading 16 bits shows below which of them the ``n``-th hash
+    lies.  All rows with lower ones are in; only those that share its leading
+    bits, one in 65,536, have to be put in order.
+    """
+    lead = F.shiftright(hashed, 48)
+    taken, edge = 0, None
+    for r in df.groupBy(lead.alias("lead")).count().orderBy("lead").collect():
+        edge = r["lead"]
+        if taken + r["count"] >= n:
+            break
+        taken += r["count"]
+    if edge is None:
+        return df.limit(0)
+    return df.filter(lead < edge).unionByName(df.filter(lead == edge).orderBy(hashed, key).limit(max(0, n - taken)))
+
+
 def sample_rows(tx: DataFrame, n: int, seed: int, key: str = "trans_num") -> DataFrame:
     """Exactly ``n`` rows, reproducible for ``seed`` whatever the partitioning.
 
     Without replacement when ``n`` fits the population: the ``n`` smallest
-    seeded hashes.  Otherwise ``n`` independent draws, each a seeded uniform
-    position joined to a distributed row index.
+    seeded hashes, numbered in their order.  Otherwise ``n`` independent draws,
+    each a seeded uniform position joined to a distributed row index.  Neither
+    way do all sampled rows pass one task.
     """
     pop = deduplicate_transactions(tx)
     total = pop.count()
     if total == 0 or n <= 0:
         return pop.limit(0).withColumn("draw", F.lit(0).cast("bigint"))
-    score = F.xxhash64(F.lit(seed), F.col(key))
+    hashed = pop.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
     if n <= total:
-        picked = pop.withColumn("_h", score).orderBy("_h", key).limit(n)
-        return picked.withColumn("draw", F.row_number().over(Window.orderBy("_h", key)).cast("bigint")).drop("_h")
-    indexed = row_index(pop.withColumn("_h", score), ["_h", key]).drop("_h")
+        picked = row_index(smallest_hashes(hashed, n, "_h", key), ["_h", key], "draw")
+        return picked.withColumn("draw", (F.col("draw") + 1).cast("bigint")).drop("_h")
+    indexed = row_index(hashed, ["_h", key]).drop("_h")
     draws = df_range(pop, n).withColumn(
         "row_idx", F.pmod(F.xxhash64(F.lit(seed), F.lit("draw"), F.col("draw")), F.lit(total))
     )
