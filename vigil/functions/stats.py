@@ -115,7 +115,12 @@ def ranked_values(df: DataFrame, by: str, value: str) -> DataFrame:
     Quantiles follow from it without any task holding all values of a group.
     """
     vals = df.select(by, _col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    counts = descending_running_totals(vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("n")), by, "v", ["n"])
+    return ranked_counts(vals.groupBy(by, "v").agg(F.count(F.lit(1)).alias("n")), by)
+
+
+def ranked_counts(counts: DataFrame, by: str) -> DataFrame:
+    """:func:`ranked_values` from rows ``by, v, n`` that are counted already."""
+    counts = descending_running_totals(counts, by, "v", ["n"])
     totals = counts.groupBy(by).agg(F.sum("n").alias("total"))
     return counts.join(totals, by).select(
         by, "v", "n", (F.col("total") - F.col("cum_n")).alias("before"), "total"
