@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, bucket string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, bucket string, _text string"
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -14,7 +14,7 @@ def words(seed: int, n: int) -> list[str]:
 
 def documents(spark, texts: dict):
     """A documents table with extra columns whose names the operators also use inside."""
-    rows = [(i, t, "en", "s", len(t or ""), "x", "y") for i, t in texts.items()]
+    rows = [(i, t, "en", "s", len(t or ""), "x", "y", "z") for i, t in texts.items()]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -22,5 +22,5 @@ def odd_documents(spark):
     """Null, empty, blank, very long and repeated texts, a repeated row and a null id."""
     long = " ".join(words(1, 40_000))
     texts = [None, "", " \n\t ", "one", long, long, "x" * 5_000, "é ñ 日本    z", "a\n\nb\r\n", " ".join(words(2, 80))]
-    rows = [(i, t, None, None, None, None, None) for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[-1], (None, "no id here", None, None, None, None, None)], SCHEMA)
+    rows = [(i, t, None, None, None, None, None, None) for i, t in enumerate(texts)]
+    return spark.createDataFrame([*rows, rows[-1], (None, "no id here", None, None, None, None, None, None)], SCHEMA)

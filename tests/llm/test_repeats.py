@@ -10,7 +10,7 @@ from samples import documents, words
 
 from vigil.llm import near_duplicates as near
 from vigil.llm.repeated_lines import drop_repeated_lines, one_word_apart
-from vigil.llm.repeated_passages import cut_repeats, keyed
+from vigil.llm.repeated_passages import cut_repeats
 
 
 def edited(text: list[str], seed: int, share: float) -> list[str]:
@@ -82,7 +82,7 @@ def test_passages_go_from_later_documents_only(spark):
     shared, own = words(1, 50), [words(s, 30) for s in range(10, 14)]
     texts = {3: " ".join(own[0] + shared), 1: " ".join(own[1] + shared + own[2]), 2: " ".join(own[3] + shared[:49])}
     docs = documents(spark, texts)
-    found = cut_repeats(docs).join(keyed(docs).select("row", "doc_id"), "row").collect()
+    found = cut_repeats(docs).collect()
     assert [(r.doc_id, r.text.split(), r.n_removed) for r in found] == [(3, own[0], 50)]
 
 

@@ -31,7 +31,9 @@ ORDERS = 20
 PREFIX = 4
 HASHES = ORDERS * PREFIX
 REGION = 16384
+#: Texts that one task compares; a text counts once for every ``TEXT`` shingles, so that long ones fit into memory too.
 FAMILY = 4096
+TEXT = 1000
 CENTRAL = 16
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -182,7 +184,7 @@ def _central(members: DataFrame) -> DataFrame:
     most = values.groupBy("family", "at").agg(F.max(F.struct("count", "value"))["value"].alias("value"))
     usual = most.groupBy("family").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("all"))
     usual = usual.select("family", F.expr("unhex(array_join(transform(all, x -> x.value), ''))").alias("usual"))
-    scored = members.join(F.broadcast(usual), "family").select("family", "node", "signature", "usual")
+    scored = members.join(usual, "family").select("family", "node", "signature", "usual")
     scored = scored.mapInArrow(_agreement, "family long, node long, score long")
     order = Window.partitionBy("family").orderBy(F.desc("score"), "node")
     return scored.withColumn("place", F.row_number().over(order)).where(F.col("place") <= CENTRAL).select("family", "node")
@@ -256,7 +258,7 @@ def _compare(size: int, percent: int):
 
 
 def _links_across(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links that connect families too large for one task, from rows (family, node, signature, n) with the family's size n.
+    """Links that connect families too large for one task, from rows (family, node, signature, load, n) with the family's load n.
 
     No link between two parts is missed: all of a family but its largest
     connected part is compared with every block.  ``compare`` finds the links
@@ -266,19 +268,19 @@ def _links_across(members: DataFrame, compare: Callable[[DataFrame], DataFrame])
     blocks = members.withColumn("blocks", F.ceil(F.col("n") / half).cast("int"))
     own = blocks.select("family", "node", F.expr("cast(pmod(xxhash64(node), blocks) as int)").alias("block"))
     sizes = blocks.select("family", "blocks").distinct()
-    everywhere = _central(members).join(F.broadcast(sizes), "family").select("family", "node", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
+    everywhere = _central(members).join(sizes, "family").select("family", "node", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"))
     first = own.union(everywhere).select(F.xxhash64("family", "block").alias("unit"), "node", F.lit(False).alias("joined"))
     links = stored(compare(first), "first-links")
 
-    parts = members.select("family", "node").join(connected_components(links), "node", "left")
+    parts = members.select("family", "node", "load").join(connected_components(links), "node", "left")
     largest = parts.where("root is not null").groupBy("family", "root").count().groupBy("family").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    parts = parts.join(F.broadcast(largest), "family", "left").select("family", "node", F.expr("coalesce(root = largest, false)").alias("joined"))
+    parts = parts.join(largest, "family", "left").select("family", "node", "load", F.expr("coalesce(root = largest, false)").alias("joined"))
     parts = stored(parts, "parts")
     sizes = parts.groupBy("family").agg(
-        F.ceil(F.count_if(~F.col("joined")) / half).cast("int").alias("open"), F.ceil(F.count_if("joined") / half).cast("int").alias("closed")
+        F.expr(f"cast(ceil(sum(if(joined, 0, load)) / {half}) as int)").alias("open"), F.expr(f"cast(ceil(sum(if(joined, load, 0)) / {half}) as int)").alias("closed")
     )
     # Blocks 0 to open - 1 hold what is not connected yet; each meets every other block once, and itself.
-    dealt = parts.join(F.broadcast(sizes.where("open > 0")), "family").withColumn(
+    dealt = parts.join(sizes.where("open > 0"), "family").withColumn(
         "block", F.expr("cast(if(joined, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) as int)")
     )
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, if(joined, open, open + closed) - 1)")))
@@ -293,20 +295,22 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     component_id (the smallest doc_id reachable over links) and kept (whether
     that is the document itself).  Null and blank texts have no shingles and
     link with nothing.  Rows that repeat a doc_id share its name in the result;
-    a null doc_id is never a group's name unless all its members lack one.
+    a null doc_id is never a group's name.  Texts that only rows without a
+    doc_id hold link with equal texts alone.
     """
     signed = stored(
         docs.select("doc_id", "text").mapInArrow(_sign(shingle_size), "doc_id long, n_shingles long, node long, signature binary"),
         "signatures",
     )
     classes = signed.where("node is not null").groupBy("node")
-    nodes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")), "nodes")
+    load = F.ceil(F.first("n_shingles") / TEXT).cast("long")
+    nodes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), load.alias("load")), "nodes")
 
     threshold = percent / 100
     slack = 4.5 * (threshold * (1 - threshold) / HASHES) ** 0.5
     ties = _forest(nodes).mapInArrow(_families(int((threshold - slack) * HASHES)), _EDGES)
     families = connected_components(ties)
-    sizes = families.groupBy("root").agg(F.count("*").alias("n"))
+    sizes = families.join(nodes.select("node", "load"), "node").groupBy("root").agg(F.sum("load").alias("n"))
     families = stored(families.join(sizes, "root").select("node", F.col("root").alias("family"), "n"), "families")
 
     def compare(units: DataFrame) -> DataFrame:
@@ -318,7 +322,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80) -
     links = compare(families.where(F.col("n") <= FAMILY).select(F.col("family").alias("unit"), "node", F.lit(False).alias("joined")))
     large = families.where(F.col("n") > FAMILY)
     if not large.isEmpty():
-        links = links.union(_links_across(stored(large.join(nodes.select("node", "signature"), "node"), "large-families"), compare))
+        links = links.union(_links_across(stored(large.join(nodes.select("node", "signature", "load"), "node"), "large-families"), compare))
     groups = connected_components(links)
 
     named = nodes.select("node", "doc_id").join(groups, "node")

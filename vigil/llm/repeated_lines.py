@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.repeated_passages import keyed
+from vigil.llm.repeated_passages import by_number, keyed, same_row
 from vigil.llm.tables import documents, stored
 from vigil.llm.words import Prefixes, Words, find_words, mix, ranges, slices
 
@@ -193,7 +193,7 @@ def _near_copies(lines: DataFrame, classes: DataFrame, docs: DataFrame) -> DataF
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents that lose lines, as (row, gone): the lines' numbers from 0; see ``keyed`` for ``row``.
+    """The documents that lose lines, as (row, doc_id, gone): the lines' numbers from 0; see ``keyed`` for ``row``.
 
     Of equal lines and near copies the earliest stays, in the order of doc_id
     and place in the document; null ids come first.  A line goes if any earlier
@@ -208,14 +208,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = _near_copies(lines, classes, docs).withColumn("near", F.lit(True))
     repeated = classes.withColumnRenamed("place", "first").join(near, "line", "left").where("n > 1 or near")
     gone = lines.drop("halves", "brief").join(repeated, "line").where(F.coalesce("near", F.lit(False)) | (place != F.col("first")))
-    return gone.groupBy("row").agg(F.collect_list("number").alias("gone"))
+    return gone.groupBy("row", "doc_id").agg(F.collect_list("number").alias("gone"))
 
 
 def _cut(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines, its columns by number (c0 and so on), and ``n_removed``."""
     gone = repeated_lines(docs)
-    columns = [docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)]
-    joined = docs.join(gone, F.xxhash64(docs["doc_id"], docs["text"]) == gone["row"], "left").select(*columns, gone["gone"])
+    joined = by_number(docs).join(gone, same_row(docs, gone), "left").drop("row", "doc_id")
     schema = joined.drop("gone").schema.add("n_removed", "long")
     return joined.mapInArrow(_leave_out(docs.columns.index("text")), schema)
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.tables import documents, stored
@@ -93,7 +93,8 @@ def _cut(length: int):
                     texts.append(b"".join(words.data[x:y].tobytes() for x, y in spans).decode())
                     removed.append(int(b - a - kept.sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["row", "text", "n_removed"]
+                    [part.column("row"), part.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
+                    ["row", "doc_id", "text", "n_removed"],
                 )
 
     return run
@@ -105,7 +106,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
-    """The documents that lose words, as (row, text, n_removed); see :func:`keyed` for ``row``.
+    """The documents that lose words, as (row, doc_id, text, n_removed); see :func:`keyed` for ``row``.
 
     A word goes if it lies in ``length`` consecutive words that also occur in
     a document with a smaller doc_id, as both were given.  Null and short texts
@@ -122,21 +123,32 @@ def cut_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     repeated = prints.join(first.select("print", "first"), "print").where("doc_id > first")
     repeated = repeated.groupBy("doc_id").agg(F.collect_list("print").alias("repeated"))
-    return texts.select("row", "doc_id", "text").join(repeated, "doc_id").select("row", "text", "repeated").mapInArrow(
-        _cut(length), "row long, text string, n_removed long"
+    return texts.select("row", "doc_id", "text").join(repeated, "doc_id").select("row", "doc_id", "text", "repeated").mapInArrow(
+        _cut(length), "row long, doc_id long, text string, n_removed long"
     ).where("n_removed > 0")
 
 
+def by_number(docs: DataFrame) -> DataFrame:
+    """``docs`` with its columns named c0, c1 and so on, which clash with no name used inside."""
+    return docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+
+
+def same_row(docs: DataFrame, changed: DataFrame) -> Column:
+    """Whether rows of :func:`by_number` columns and of ``changed`` (row, doc_id) are the same, by id and by a hash of id and text."""
+    doc_id, text = (F.col(f"c{docs.columns.index(c)}") for c in ("doc_id", "text"))
+    return (F.xxhash64(doc_id, text) == changed["row"]) & doc_id.cast("long").eqNullSafe(changed["doc_id"])
+
+
 def with_texts(docs: DataFrame, changed: DataFrame, drop_blank: bool = False) -> DataFrame:
-    """``docs`` with the texts of ``changed`` (row, text) in place of their own.
+    """``docs`` with the texts of ``changed`` (row, doc_id, text) in place of their own.
 
     ``drop_blank`` leaves out documents whose new text has no words.
     """
-    new = changed.select(F.col("row").alias("_row"), F.col("text").alias("_text"))
-    joined = docs.join(new, F.xxhash64(docs["doc_id"], docs["text"]) == new["_row"], "left")
+    joined = by_number(docs).join(changed, same_row(docs, changed), "left")
     if drop_blank:
-        joined = joined.where(F.col("_text").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
-    return joined.select(*[F.coalesce("_text", docs[c]).alias(c) if c == "text" else docs[c] for c in docs.columns])
+        joined = joined.where(changed["text"].isNull() | changed["text"].rlike(r"[^\x20\x09-\x0D]"))
+    columns = [F.col(f"c{i}") for i in range(len(docs.columns))]
+    return joined.select(*[(F.coalesce(changed["text"], c) if name == "text" else c).alias(name) for name, c in zip(docs.columns, columns)])
 
 
 def drop_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -161,7 +173,7 @@ def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: its words, how many belong to earlier documents' 50-word passages, and a digest of the rest."""
     docs = documents(spark, sf_dir)
     own = keyed(docs).mapInArrow(_digests, "row long, doc_id long, n_words long, kept_sha256 string")
-    cut = cut_repeats(docs).mapInArrow(_digests, "row long, n_removed long, _left long, _kept string")
-    return own.join(cut, "row", "left").select(
+    cut = cut_repeats(docs).mapInArrow(_digests, "row long, doc_id long, n_removed long, _left long, _kept string")
+    return own.join(cut, ["row", "doc_id"], "left").select(
         "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), F.coalesce("_kept", "kept_sha256").alias("kept_sha256")
     )
