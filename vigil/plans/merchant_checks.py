@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators import merchants as m
 from vigil.operators.prepare import deduplicate_transactions
+from vigil.operators.spellings import unify_names
 from vigil.session import load_table
 
 
@@ -67,6 +68,12 @@ def screen_transaction_merchants(spark: SparkSession, tables_dir: str) -> DataFr
     return out.select("trans_num", "merchant", "is_legitimate", "match_type", "matched_name", "reason")
 
 
+def unify_merchant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name that each merchant text stands for, misspellings of frequent names included."""
+    tx = deduplicate_transactions(load_table(spark, tables_dir, "card_txns"), ["merchant"])
+    return unify_names(tx.filter("merchant is not null").groupBy("merchant").agg(F.count(F.lit(1)).alias("transactions")))
+
+
 # The same results stated as DuckDB SQL, for the tests.
 CLEAN_ALLOWLIST_SQL = """
 SELECT DISTINCT regexp_replace(name, '^\\s+|\\s+$', '', 'g') AS name,
