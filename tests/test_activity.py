@@ -1,8 +1,13 @@
 import random
 
+import numpy as np
+
 from helpers import tx_rows
 from vigil.config import Settings
+from vigil.functions.geo import SPHERE_ERROR, spherical_km, vincenty_km
+from vigil.functions.times import event_time
 from vigil.operators import activity
+from vigil.session import load_table
 
 
 def _events(n=400, seed=3):
@@ -54,3 +59,29 @@ def test_quick_successions_next_quick(spark):
     gaps = activity.transaction_gaps(tx_rows(spark, txs), Settings(bucket_seconds=600))
     q = {r.trans_num: (r.gap_minutes, r.minutes_to_next_quick) for r in activity.quick_successions(gaps, cfg=Settings(bucket_seconds=600)).collect()}
     assert q == {"t0001": (2.0, 61.0), "t0003": (3.0, 0.0), "t0004": (0.0, None)}
+
+
+def test_travel_equals_a_plain_comparison(spark, small_tables):
+    tx, rows, expected = load_table(spark, small_tables, "card_txns"), {}, {}
+    for r in tx.select("trans_num", "account_id", event_time("trans_date_trans_time").alias("t"), "category", "merch_lat", "merch_long").distinct().collect():
+        placed = None not in (r.account_id, r.t, r.merch_lat, r.merch_long) and abs(r.merch_lat) <= 90 and abs(r.merch_long) <= 180
+        if placed and not r.category.endswith("_online"):
+            rows.setdefault(r.account_id, []).append((r.t, r.trans_num, r.merch_lat, r.merch_long))
+    for own in rows.values():
+        own.sort()
+        for (t1, k1, *a), (t2, k2, *b) in zip(own, own[1:]):
+            km = float(vincenty_km(*(np.array([x]) for x in (*a, *b)))[0])
+            if km > 500 and km > 1000 * (t2 - t1).total_seconds() / 3600:
+                expected[k2] = (k1, round(km, 6))
+    found = {r.trans_num: (r.previous_trans_num, round(r.km, 6)) for r in activity.impossible_travel(tx).collect()}
+    assert found == expected and found
+
+
+def test_sphere_stays_within_its_error(spark):
+    rng = np.random.default_rng(1)
+    a, b = rng.uniform(-90, 90, (2, 3000)), rng.uniform(-180, 180, (2, 3000))
+    a[1, :1500], b[1, :1500] = np.clip(a[0, :1500] + rng.normal(0, 3, 1500), -90, 90), np.clip(b[0, :1500] + rng.normal(0, 3, 1500), -180, 180)
+    table = spark.createDataFrame([tuple(map(float, r)) for r in zip(a[0], b[0], a[1], b[1])], "a double, b double, c double, d double")
+    found = np.array([r[0] for r in table.select(spherical_km("a", "b", "c", "d")).collect()])
+    exact = vincenty_km(a[0], b[0], a[1], b[1])
+    assert (np.abs(found / exact - 1) < SPHERE_ERROR).all()

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 WGS84_B = WGS84_A * (1 - WGS84_F)
+#: Radius of the sphere that stands for the ellipsoid, and the largest relative error of its distances.
+SPHERE_KM = 6371.0088
+SPHERE_ERROR = 0.007
 
 
 def _col(c: str | Column) -> Column:
@@ -113,12 +116,25 @@ def geodesic_km(lat1, lon1, lat2, lon2) -> Column:
     return F.when(ok, _geodesic_udf(la1, lo1, la2, lo2))
 
 
+def spherical_km(lat1, lon1, lat2, lon2) -> Column:
+    """Great-circle distance in km on a sphere, within :data:`SPHERE_ERROR` of the geodesic; a plain expression."""
+    la1, lo1, la2, lo2 = (F.radians(_col(c)) for c in (lat1, lon1, lat2, lon2))
+    half = lambda x: F.pow(F.sin(x / 2), F.lit(2))
+    return 2 * SPHERE_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half(la2 - la1) + F.cos(la1) * F.cos(la2) * half(lo2 - lo1))))
+
+
+def surely_within_km(km: float, lat1, lon1, lat2, lon2) -> Column:
+    """True where two valid places are closer than ``km`` whatever the sphere's error; others need the geodesic."""
+    near = spherical_km(lat1, lon1, lat2, lon2) * (1 + SPHERE_ERROR) < km
+    return coordinates_valid(lat1, lon1) & coordinates_valid(lat2, lon2) & near
+
+
 def with_geodesic_km(df: DataFrame, name: str, lat1, lon1, lat2, lon2) -> DataFrame:
     """Add ``name`` = :func:`geodesic_km` of the four coordinate columns."""
     return df.withColumn(name, geodesic_km(lat1, lon1, lat2, lon2))
 
 
-__all__ = ["geodesic_km", "with_geodesic_km", "vincenty_km", "coordinates_valid"]
+__all__ = ["geodesic_km", "with_geodesic_km", "vincenty_km", "coordinates_valid", "spherical_km", "surely_within_km"]
 
 # Tasks receive these helpers by value, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from vigil.config import DEFAULT, Settings
 from vigil.functions.geo import with_geodesic_km
@@ -18,7 +19,10 @@ from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 from vigil.session import cut_lineage
 
 CLASSIFIER_NUMERIC = ["amt", "lat", "long", "city_pop", "unix_time", "merch_lat", "merch_long"]
-IMPUTED = ["distance_km", "hour", "day_of_week", "log_amount", *CLASSIFIER_NUMERIC]
+#: Derived features that can be null.
+IMPUTED = ["distance_km", "hour", "day_of_week", "log_amount"]
+#: Numeric columns that never are features.
+NOT_FEATURES = ("is_fraud", "unix_time")
 
 
 def distance_features(df: DataFrame) -> DataFrame:
@@ -86,18 +90,28 @@ def impute(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     return df
 
 
-def classifier_features(tx: DataFrame, current: DataFrame) -> DataFrame:
-    """Un-imputed classifier features per distinct transaction (bins before imputation)."""
-    wanted = ["account_id", "trans_date_trans_time", "merchant", "category", "is_fraud", *CLASSIFIER_NUMERIC]
+def numeric_columns(df: DataFrame, drop: tuple[str, ...] = NOT_FEATURES) -> list[str]:
+    """The numeric columns of ``df`` less a drop list, in the order of their names."""
+    return sorted(f.name for f in df.schema if isinstance(f.dataType, NumericType) and f.name not in drop)
+
+
+def classifier_features(tx: DataFrame, current: DataFrame, numeric: list[str] = CLASSIFIER_NUMERIC) -> DataFrame:
+    """Un-imputed classifier features per distinct transaction (bins before imputation), with the columns ``numeric`` as they are."""
+    wanted = ["account_id", "trans_date_trans_time", "merchant", "category", "is_fraud", "amt", "merch_lat", "merch_long", *numeric]
     base = attach_accounts(deduplicate_transactions(tx, wanted), current)
     return amount_features(time_features(distance_features(base)))
 
 
-FEATURE_COLUMNS = [
-    "trans_num", "distance_km", "dist_bin_close", "dist_bin_medium", "dist_bin_far", "hour", "day_of_week",
-    "is_weekend", "is_night", "log_amount", "amount_bin_small", "amount_bin_medium", "amount_bin_large",
-    "amount_bin_xlarge", "suspicious_merchant", "category_onehot", *CLASSIFIER_NUMERIC,
-]
+def feature_columns(numeric: list[str]) -> list[str]:
+    """The columns of a feature row: its key, derived features and the numeric columns."""
+    return [
+        "trans_num", "distance_km", "dist_bin_close", "dist_bin_medium", "dist_bin_far", "hour", "day_of_week",
+        "is_weekend", "is_night", "log_amount", "amount_bin_small", "amount_bin_medium", "amount_bin_large",
+        "amount_bin_xlarge", "suspicious_merchant", "category_onehot", *numeric,
+    ]
+
+
+FEATURE_COLUMNS = feature_columns(CLASSIFIER_NUMERIC)
 
 
 def engineer_features(
@@ -112,14 +126,14 @@ def engineer_features(
     if vocabulary is None or medians is None:
         raw = cut_lineage(raw)
         vocabulary = category_vocabulary(raw) if vocabulary is None else vocabulary
-        medians = exact_medians(raw, IMPUTED) if medians is None else medians
+        medians = exact_medians(raw, IMPUTED + CLASSIFIER_NUMERIC) if medians is None else medians
     return feature_rows(raw, vocabulary, medians), vocabulary, medians
 
 
-def feature_rows(raw: DataFrame, vocabulary: list[str], medians: dict) -> DataFrame:
+def feature_rows(raw: DataFrame, vocabulary: list[str], medians: dict, numeric: list[str] = CLASSIFIER_NUMERIC) -> DataFrame:
     """Rows of :func:`classifier_features` imputed and laid out for the classifier."""
     feats = one_hot(impute(raw, medians), vocabulary)
-    return feats.select(*FEATURE_COLUMNS, *[c for c in ("is_fraud",) if c in feats.columns])
+    return feats.select(*feature_columns(numeric), *[c for c in ("is_fraud",) if c in feats.columns])
 
 
 def anomaly_features(df: DataFrame, cfg: Settings = DEFAULT) -> list[str]:

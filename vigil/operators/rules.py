@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT, Settings
-from vigil.functions.geo import with_geodesic_km
+from vigil.functions.geo import surely_within_km, with_geodesic_km
 from vigil.functions.times import epoch_seconds, event_time
 from vigil.operators.prepare import attach_accounts, deduplicate_transactions
 from vigil.operators.windows import trailing_counts
@@ -46,7 +46,8 @@ def prepare_rule_inputs(
     apply).  The 24-hour count is only computed for transactions on accounts
     at most ``recent_account_days`` old: every row inside such a
     transaction's look-back is younger still, so older accounts never enter
-    the window.
+    the window.  Transactions are counted per account and second before the
+    accounts are joined, so few rows move and a busy account is spread.
     """
     wanted = RULE_INPUTS + list(columns) if columns is not None else None
     base = attach_accounts(deduplicate_transactions(tx, wanted), current)
@@ -59,10 +60,13 @@ def prepare_rule_inputs(
         )
         .withColumn("home_known", F.col("account_found") & F.col("home_lat").isNotNull() & F.col("home_long").isNotNull())
     )
-    recent = base.filter(
-        F.col("account_id").isNotNull() & F.col("age_days").isNotNull() & (F.col("age_days") <= cfg.recent_account_days)
-    ).select("account_id", "_s")
-    counts = trailing_counts(recent, "account_id", "_s", cfg.velocity_span_seconds).select(
+    seconds = deduplicate_transactions(tx, ["account_id", "trans_date_trans_time"]).select(
+        "account_id", epoch_seconds(event_time("trans_date_trans_time")).alias("_s")
+    )
+    seconds = seconds.filter("account_id is not null and _s is not null").groupBy("account_id", "_s").agg(F.count(F.lit(1)).alias("at"))
+    age = F.floor((F.col("_s") * 1_000_000 - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(DAY_MICROS))
+    recent = seconds.join(current.select("account_id", "created_at"), "account_id").filter(age <= cfg.recent_account_days)
+    counts = trailing_counts(recent.select("account_id", "_s", "at"), "account_id", "_s", cfg.velocity_span_seconds, counted=True).select(
         "account_id", "_s", (F.col("before") + 1).alias("trans_24h")
     )
     recent_row = F.col("age_days").isNotNull() & (F.col("age_days") <= cfg.recent_account_days)
@@ -162,6 +166,8 @@ def rule_far_from_home(tx: DataFrame, current: DataFrame, cfg: Settings = DEFAUL
     """Transactions whose merchant is beyond the distance limit from a known home."""
     base = attach_accounts(deduplicate_transactions(tx, RULE_INPUTS), current)
     base = base.filter(F.col("home_lat").isNotNull() & F.col("home_long").isNotNull())
+    places = ("merch_lat", "merch_long", "home_lat", "home_long")
+    base = base.filter(~F.coalesce(surely_within_km(cfg.far_from_home_km, *places), F.lit(False)))  # most rows end here
     base = with_geodesic_km(base, "distance_km", "merch_lat", "merch_long", "home_lat", "home_long")
     hit = F.col("distance_km").isNull() | (F.col("distance_km") > cfg.far_from_home_km)
     return base.filter(hit).select("trans_num", "account_id", "distance_km", far_from_home_text(cfg).alias("flag"))

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing_counts(events: DataFrame, key: str, seconds: str, span: int) -> DataFrame:
+def trailing_counts(events: DataFrame, key: str, seconds: str, span: int, counted: bool = False) -> DataFrame:
     """For every distinct ``(key, seconds)``: events of the key in ``[s - span, s)``.
 
+    ``counted`` events hold one row per key and second already, with their number ``at``.
+
     Equal times are aggregated first, so a bucket never holds more than
     ``2 * span`` distinct seconds, however many events share the key.  Each
     second is also copied into the next bucket so that a frame reaching back
@@ -22,7 +24,7 @@ def trailing_counts(events: DataFrame, key: str, seconds: str, span: int) -> Dat
     before, at`` where ``at`` counts the events sharing that exact second.
     """
     # Explicit exchanges: an earlier join on the key alone would otherwise keep all its rows in one task.
-    per_second = events.repartition(key, seconds).groupBy(key, seconds).agg(F.count(F.lit(1)).alias("at"))
+    per_second = events if counted else events.repartition(key, seconds).groupBy(key, seconds).agg(F.count(F.lit(1)).alias("at"))
     own_bucket = F.floor(F.col(seconds) / span)
     spread = per_second.withColumn("_own", own_bucket).withColumn(
         "_b", F.explode(F.array(own_bucket, own_bucket + 1))

@@ -15,7 +15,7 @@ from vigil.operators.activity import transaction_gaps, velocity_stats
 from vigil.operators.backtest import backtest
 from vigil.operators.prepare import current_accounts, deduplicate_transactions
 from vigil.plans.common import inputs, transactions
-from vigil.session import cut_lineage, written
+from vigil.session import cut_lineage, run_dir, written
 from vigil.sources.files import read_accounts, read_results, read_transactions, table_complete, write_report, write_table
 
 log = logging.getLogger(__name__)
@@ -27,17 +27,18 @@ RISK_COLUMNS = [
 
 
 def detect_anomalies(spark: SparkSession, tables_dir: str, model_path: str | None = None, force: bool = False) -> DataFrame:
-    """Isolation-forest scores for every distinct transaction.
+    """Isolation-forest scores for every distinct transaction, as written to the shared folder along with the model.
 
     With ``model_path`` a saved model is reused (refit when missing,
     unreadable or ``force``) and the fitted one is saved there.
     """
     rows = iforest.anomaly_inputs(transactions(spark, tables_dir))
     if model_path is None:
-        _, scored = iforest.fit_and_score(rows)
+        model, scored = iforest.fit_and_score(rows)
+        iforest.save_model(spark, model, run_dir(spark, "anomaly-model"))
     else:
         scored = iforest.score_anomalies(rows, iforest.fit_or_load(spark, rows, model_path, force))
-    return scored.select("trans_num", "is_fraud", "anomaly", "anomaly_score")
+    return written(scored.select("trans_num", "is_fraud", "anomaly", "anomaly_score"), "anomaly-scores")
 
 
 def classifier_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None, cfg: Settings = DEFAULT):
@@ -49,9 +50,20 @@ def classifier_scores(spark: SparkSession, tables_dir: str, model_path: str | No
 
 
 def classify_fraud(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Class-balanced random-forest probability and prediction for every distinct transaction."""
-    _, scores = classifier_scores(spark, tables_dir, model_path)
-    return scores.select("trans_num", "is_fraud", "fraud_probability", "predicted_fraud")
+    """Class-balanced random-forest probability and prediction for every distinct transaction.
+
+    The scores and the model are written to the shared folder, or the model to ``model_path``.
+    """
+    _, scores = classifier_scores(spark, tables_dir, model_path or run_dir(spark, "classifier"))
+    return written(scores.select("trans_num", "is_fraud", "fraud_probability", "predicted_fraud"), "fraud-scores")
+
+
+def classify_feed(feed: DataFrame, current: DataFrame, cfg: Settings = DEFAULT) -> DataFrame:
+    """Fraud scores of a feed by a classifier that uses every numeric column the feed has; scores and model are written."""
+    spark = feed.sparkSession
+    model, assembled = rf.train_classifier(feed, current, cfg, all_numeric=True)
+    rf.save(model, spark, run_dir(spark, "classifier"))
+    return written(rf.predict(model, assembled, cfg).select("trans_num", "fraud_probability", "predicted_fraud"), "fraud-scores")
 
 
 def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,10 +72,11 @@ def feature_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_unlabelled_transactions(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
-    """Score with the saved classifier, never retraining; fails when no model is saved."""
+    """Score with the saved classifier, never retraining, and write the scores; fails when no model is saved."""
     model = rf.load(spark, model_path)
     tx, current = inputs(spark, tables_dir)
-    return rf.score_unlabelled(tx.drop("is_fraud"), current, model).select("trans_num", "fraud_probability", "predicted_fraud")
+    scores = rf.score_unlabelled(tx.drop("is_fraud"), current, model).select("trans_num", "fraud_probability", "predicted_fraud")
+    return written(scores, "fraud-scores")
 
 
 def top_anomalies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -111,7 +124,8 @@ def assess(spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT, models
 
 
 def assess_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assess(spark, tables_dir)
+    """The risk table, as written to the shared folder."""
+    return written(assess(spark, tables_dir), "risk")
 
 
 def backtest_fraud_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,9 +23,9 @@ def flagged_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the four rules to every distinct transaction and record its flags and notes."""
+    """Apply the four rules to every distinct transaction; the table of flags and notes, as written to the shared folder."""
     tx, current = inputs(spark, tables_dir)
-    return rules.flag_transactions(tx, current)
+    return written(rules.flag_transactions(tx, current), "flags")
 
 
 def rule_far_from_home(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +114,11 @@ def account_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.account_sessions(transactions(spark, tables_dir))
 
 
+def find_impossible_travel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards used at two places too far apart for their holder to have travelled between the purchases."""
+    return activity.impossible_travel(transactions(spark, tables_dir))
+
+
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.late_arrival_profile(transactions(spark, tables_dir))
 
