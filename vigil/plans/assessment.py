@@ -119,7 +119,7 @@ def assess(spark: SparkSession, tables_dir: str, cfg: Settings = DEFAULT, models
     if classifier_path:
         rf.save(c_model, spark, classifier_path)
     classifier = rf.predict(c_model, assembled, cfg)
-    merged = risk.merge_signals(detail, anomaly, classifier)
+    merged = risk.merge_signals(written(detail.select(*risk.BASE_COLUMNS), "flags"), anomaly, written(classifier.select("trans_num", "fraud_probability", "predicted_fraud"), "fraud-scores"))
     return risk.blend(merged, cfg).select(*RISK_COLUMNS)
 
 
