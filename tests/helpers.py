@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 TX_SCHEMA = (
     "trans_num string, account_id string, trans_date_trans_time string, cc_num string, merchant string, "
@@ -36,3 +39,22 @@ def accounts(spark: SparkSession, rows: list[dict]):
     defaults = {"lat": 0.0, "long": 0.0, "account_creation_date": "2024-01-01T00:00:00", "updated_at": dt.datetime(2024, 1, 1)}
     data = [tuple({**defaults, **r}.get(f) for f in fields) for r in rows]
     return spark.createDataFrame(data, ACC_SCHEMA)
+
+
+def moved_with(df, column: str, capsys) -> int:
+    """How many exchanges of the plan, without broadcasts, carry ``column``."""
+    capsys.readouterr()
+    df.explain("formatted")
+    return len(re.findall(rf"\) Exchange\s*\nInput \[\d+\]: \[[^\]]*\b{column}#", capsys.readouterr().out))
+
+
+def counted_reads(df, column: str):
+    """``df`` with an accumulator that counts how often a value of ``column`` is computed."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def same(v):
+        reads.add(1)
+        return v
+
+    return df.withColumn(column, same(column)), reads

@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import accounts, tx_rows
+from helpers import accounts, counted_reads, tx_rows
 from vigil.functions import similarity, stats
 from vigil.functions.geo import vincenty_km
 from vigil.operators import anomaly, evaluation, features, flags, prepare, rules
@@ -120,6 +121,12 @@ def test_anomaly_features_that_are_there(spark):
         features.anomaly_inputs(df.select("trans_num"))
 
 
+def test_anomaly_model_reads_its_rows_once(spark):
+    df, reads = counted_reads(spark.range(60).select(F.col("id").cast("string").alias("trans_num"), F.col("id").cast("double").alias("amt")), "amt")
+    _, scored = anomaly.fit_and_score(features.anomaly_inputs(df))
+    assert scored.count() == 60 and reads.value == 60
+
+
 def test_fraud_scores_do_not_depend_on_partitions(spark):
     rng = random.Random(3)
     tx = tx_rows(spark, [

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from vigil.config import DEFAULT, Settings
 from vigil.functions.stats import exact_quantiles
 from vigil.operators.features import anomaly_features, anomaly_inputs, exact_medians, fit_standardizer, impute
-from vigil.session import written
+from vigil.session import cut_lineage, written
 
 EULER_GAMMA = 0.5772156649
 
@@ -188,7 +188,11 @@ def fit_isolation_forest(
     With ``keep_scores`` it returns ``(model, scored)``: the training rows
     already scored and stored, so callers scoring the same rows do not
     traverse the forest twice.
+
+    The rows are stored first: the fit reads them about ten times, and each
+    time would otherwise remove the re-deliveries again.
     """
+    df = cut_lineage(df)
     features = anomaly_features(df, cfg)
     medians = exact_medians(df, features)
     empty = [c for c, v in medians.items() if v is None]
