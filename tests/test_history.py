@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from helpers import accounts, tx_rows
+from helpers import accounts, counted_reads, tx_rows
 from vigil.config import Settings
 from vigil.operators import history, rules
 from vigil.operators.backtest import backtest
@@ -77,3 +77,9 @@ def test_backtest_never_looks_ahead(spark, small_tables):
     part, more = (backtest(rows, current, cfg).orderBy("month").collect() for rows in (early, tx.filter("trans_date_trans_time < '2024-05'")))
     assert [r.month.month for r in more] == [2, 3, 4] and part == more[:2]
     assert all(r.train_rows > 0 and r.test_rows >= r.frauds for r in more) and more[1].train_rows == more[0].train_rows + more[0].test_rows
+
+
+def test_account_history_reads_the_transactions_once(spark):
+    tx, reads = counted_reads(tx_rows(spark, [{"trans_date_trans_time": f"2024-01-{d:02d} 00:00:00"} for d in range(1, 21)]), "amt")
+    assert history.account_history(tx).filter("prior_transactions = 19 and prior_mean = 10").count() == 1
+    assert reads.value == 20

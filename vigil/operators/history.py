@@ -10,6 +10,7 @@ from vigil.functions.geo import coordinates_valid, with_geodesic_km
 from vigil.functions.times import DAY_SECONDS, epoch_seconds, event_time
 from vigil.operators.merchants import name_key
 from vigil.operators.prepare import current_accounts, deduplicate_transactions
+from vigil.session import cut_lineage
 
 
 def _timed(tx: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,16 +31,18 @@ def account_history(tx: DataFrame) -> DataFrame:
     summed up by second; totals then run within an (account, day) and add those
     of the days before, so no task holds a busy account.  Amounts count from the
     account's first one, which keeps sums of squares exact enough for any level.
+    The distinct rows are stored, so that each step moves only what it needs of them.
     """
-    rows = _timed(tx, ["amt", "merchant"]).withColumn("_s", epoch_seconds("t")).withColumn("_m", _merchant())
+    timed = _timed(tx, ["amt", "merchant"])
+    rows = cut_lineage(timed.select("trans_num", "account_id", "amt", epoch_seconds("t").alias("_s"), _merchant().alias("_m")))
     first_amount = rows.filter(F.col("amt").isNotNull()).groupBy("account_id").agg(
         F.min_by("amt", F.struct("_s", "trans_num")).alias("_base")
     )
-    rows = rows.join(first_amount, "account_id", "left")
+    amounts = rows.select("account_id", "_s", "amt").join(first_amount, "account_id", "left")
     over = F.col("amt") - F.col("_base")
     sums = ["_n", "_k", "_d", "_dd"]
-    seconds = rows.repartition("account_id", "_s").groupBy("account_id", "_s").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("amt").alias("_k"),
+    seconds = amounts.repartition("account_id", "_s").groupBy("account_id", "_s").agg(
+        F.max("_base").alias("_base"), F.count(F.lit(1)).alias("_n"), F.count("amt").alias("_k"),
         F.coalesce(F.sum(over), F.lit(0.0)).alias("_d"), F.coalesce(F.sum(over * over), F.lit(0.0)).alias("_dd"),
     ).withColumn("_day", F.floor(F.col("_s") / DAY_SECONDS)).repartition("account_id", "_day")
 
@@ -49,18 +52,17 @@ def account_history(tx: DataFrame) -> DataFrame:
 
     days = seconds.groupBy("account_id", "_day").agg(*[F.sum(c).alias(c) for c in sums])
     days = days.select("account_id", "_day", *before(["account_id"], "_day"))
-    earlier = seconds.select("account_id", "_day", "_s", *before(["account_id", "_day"], "_s")).join(days, ["account_id", "_day"])
+    earlier = seconds.select("account_id", "_day", "_s", "_base", *before(["account_id", "_day"], "_s")).join(days, ["account_id", "_day"])
     n, k, d, dd = (F.col(f"_day{c}") + F.col(f"account_id{c}") for c in sums)
     variance = F.greatest((dd - d * d / k) / (k - 1), F.lit(0.0))
     earlier = earlier.select(
-        "account_id", "_s", n.alias("prior_transactions"), F.when(k > 0, d / k).alias("_mean"), F.when(k > 1, F.sqrt(variance)).alias("prior_sd")
+        "account_id", "_s", n.alias("prior_transactions"), (F.col("_base") + F.when(k > 0, d / k)).alias("prior_mean"), F.when(k > 1, F.sqrt(variance)).alias("prior_sd")
     )
     firsts = rows.filter(F.col("_m").isNotNull()).groupBy("account_id", "_m").agg(F.min("_s").alias("_first"))
     out = rows.join(earlier, ["account_id", "_s"]).join(firsts, ["account_id", "_m"], "left")
-    mean = F.col("_base") + F.col("_mean")
     return out.select(
-        "trans_num", "account_id", F.col("prior_transactions").cast("bigint").alias("prior_transactions"), mean.alias("prior_mean"), "prior_sd",
-        F.when(F.col("prior_sd") > 0, (F.col("amt") - mean) / F.col("prior_sd")).alias("amt_z"),
+        "trans_num", "account_id", F.col("prior_transactions").cast("bigint").alias("prior_transactions"), "prior_mean", "prior_sd",
+        F.when(F.col("prior_sd") > 0, (F.col("amt") - F.col("prior_mean")) / F.col("prior_sd")).alias("amt_z"),
         (F.col("_first") == F.col("_s")).alias("new_merchant"),
     )
 
