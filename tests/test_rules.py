@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import accounts, tx_rows
+from helpers import accounts, moved_with, tx_rows
 from vigil.operators import flags, rules
 from vigil.operators.prepare import current_accounts
 from vigil.operators.windows import trailing_counts
@@ -105,3 +105,13 @@ def test_amount_by_flag_status_empty_group(spark):
     rows = {r.status: r for r in flags.amount_by_flag_status(df).collect()}
     assert rows["flagged"].median_amt == 2.0
     assert (rows["unflagged"].mean_amt, rows["unflagged"].max_amt) == (0.0, 0.0)
+
+
+def test_whole_transactions_move_once(spark, capsys):
+    tx, current = tx_rows(spark, [{}]), current_accounts(accounts(spark, [{"account_id": "A"}]), ["lat", "long"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many accounts
+    try:
+        assert moved_with(rules.flag_detail(tx, current), "city_pop", capsys) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

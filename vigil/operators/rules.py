@@ -26,6 +26,8 @@ MISSING_HOME = "INFO:Missing_Account_Coordinates_For_Location_Check"
 MISSING_AMOUNT = "INFO:Missing_Amount_For_Check"
 VIOLATION_PATTERN = r"RULE_VIOLATION:([^(;]+)"
 DAY_MICROS = 86_400_000_000
+#: Stands for the second of transactions without a valid time; before any that can be written.
+_NO_TIME = -(10**12)
 
 
 def _num(value: float) -> str:
@@ -46,13 +48,30 @@ def prepare_rule_inputs(
     apply).  The 24-hour count is only computed for transactions on accounts
     at most ``recent_account_days`` old: every row inside such a
     transaction's look-back is younger still, so older accounts never enter
-    the window.  Transactions are counted per account and second before the
-    accounts are joined, so few rows move and a busy account is spread.
+    the window.
+
+    Whole transactions move once: they are dealt by account and second, which
+    serves both to remove re-deliveries and to join what belongs to that
+    account and second.  The accounts and the 24-hour counts meet in a narrow
+    table of these pairs first.  A busy account is spread over its seconds.
     """
-    wanted = RULE_INPUTS + list(columns) if columns is not None else None
-    base = attach_accounts(deduplicate_transactions(tx, wanted), current)
+    wanted = RULE_INPUTS + list(columns) if columns is not None else tx.columns
+    second = F.coalesce(epoch_seconds(event_time("trans_date_trans_time")), F.lit(_NO_TIME))
+    dealt = lambda names: deduplicate_transactions(
+        tx.select(*[c for c in dict.fromkeys(names) if c in tx.columns], second.alias("_second")).repartition("account_id", "_second")
+    )
+    pairs = dealt(["trans_num", "account_id"]).filter("account_id is not null").groupBy("account_id", "_second").agg(F.count(F.lit(1)).alias("at"))
+    pairs = attach_accounts(pairs, current)
+    age = F.floor((F.col("_second") * 1_000_000 - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(DAY_MICROS))
+    recent = pairs.filter(F.col("_second") != _NO_TIME).filter(age <= cfg.recent_account_days)
+    counts = trailing_counts(recent.select("account_id", "_second", "at"), "account_id", "_second", cfg.velocity_span_seconds, counted=True).select(
+        "account_id", "_second", (F.col("before") + 1).alias("trans_24h")
+    )
+    known = pairs.drop("at").join(counts, ["account_id", "_second"], "left")
     base = (
-        base.withColumn("t", event_time("trans_date_trans_time"))
+        dealt(wanted).join(known, ["account_id", "_second"], "left")
+        .withColumn("account_found", F.coalesce("account_found", F.lit(False)))
+        .withColumn("t", event_time("trans_date_trans_time"))
         .withColumn("_s", epoch_seconds("t"))
         .withColumn(
             "age_days",
@@ -60,17 +79,8 @@ def prepare_rule_inputs(
         )
         .withColumn("home_known", F.col("account_found") & F.col("home_lat").isNotNull() & F.col("home_long").isNotNull())
     )
-    seconds = deduplicate_transactions(tx, ["account_id", "trans_date_trans_time"]).select(
-        "account_id", epoch_seconds(event_time("trans_date_trans_time")).alias("_s")
-    )
-    seconds = seconds.filter("account_id is not null and _s is not null").groupBy("account_id", "_s").agg(F.count(F.lit(1)).alias("at"))
-    age = F.floor((F.col("_s") * 1_000_000 - F.unix_micros(F.col("created_at").cast("timestamp"))) / F.lit(DAY_MICROS))
-    recent = seconds.join(current.select("account_id", "created_at"), "account_id").filter(age <= cfg.recent_account_days)
-    counts = trailing_counts(recent.select("account_id", "_s", "at"), "account_id", "_s", cfg.velocity_span_seconds, counted=True).select(
-        "account_id", "_s", (F.col("before") + 1).alias("trans_24h")
-    )
     recent_row = F.col("age_days").isNotNull() & (F.col("age_days") <= cfg.recent_account_days)
-    joined = base.join(counts, ["account_id", "_s"], "left").withColumn("trans_24h", F.when(recent_row, F.col("trans_24h")))
+    joined = base.withColumn("trans_24h", F.when(recent_row, F.col("trans_24h"))).drop("_second")
     return with_geodesic_km(joined, "distance_km", "merch_lat", "merch_long", "home_lat", "home_long")
 
 

@@ -217,7 +217,7 @@ def analyze_flags_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     import json
 
     tx, current = inputs(spark, tables_dir)
-    detail = cut_lineage(rules.flag_detail(tx, current))
+    detail = cut_lineage(rules.flag_transactions(tx, current))
     sections = report_sections(detail, tx)
     data = [(name, json.dumps(body, default=str, sort_keys=True)) for name, body in sections.items()]
     return spark.createDataFrame(data, "section string, content string")
