@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from helpers import accounts, tx_rows
+from helpers import accounts, moved_with, tx_rows
 from vigil.operators import prepare
 from vigil.operators.prepare import conform, current_accounts, row_index, sample_rows, smallest_hashes, with_row_keys
 
@@ -27,6 +27,13 @@ def test_row_index_is_dense(spark):
     assert idx == list(range(5000))
 
 
+def test_numbered_rows_stay_where_they_are_stored(spark, capsys):
+    numbered = row_index(spark.range(0, 50).select("id", (F.col("id") % 7).alias("k")), ["k", "id"], partitions=3)
+    assert moved_with(numbered, "id", capsys) == 0
+    rows = numbered.orderBy("row_idx").collect()
+    assert [(r.k, r.id) for r in rows] == sorted((i % 7, i) for i in range(50)) and [r.row_idx for r in rows] == list(range(50))
+
+
 def test_sample_rows_reproducible_and_exact(spark):
     tx = tx_rows(spark, [{"trans_date_trans_time": "2024-01-01 00:00:00"} for _ in range(50)])
     a = [r.trans_num for r in sample_rows(tx, 10, seed=1).orderBy("draw").collect()]
