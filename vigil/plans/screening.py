@@ -166,7 +166,7 @@ def export_flagged_csv(spark: SparkSession, tables_dir: str, path: str) -> None:
 
 def export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the flagged rows as a CSV folder in the shared folder, and return their main columns."""
-    rows = written(_flagged_by_time(spark, tables_dir), "flagged")
+    rows = _flagged_by_time(spark, tables_dir)  # stored already, as the rows were numbered
     write_ordered_csv(rows, run_dir(spark, "flagged-csv"), ["seq"])
     return rows.select("seq", "trans_num", "trans_date_trans_time", "account_id", "merchant", "amt", "rule_flags", "rule_triggered")
 
