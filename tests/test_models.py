@@ -5,6 +5,7 @@ from vigil.config import Settings
 from vigil.operators import anomaly as iforest
 from vigil.operators import classifier as rf
 from vigil.operators.prepare import current_accounts
+from vigil.plans.assessment import with_details
 from vigil.session import load_table
 
 
@@ -40,6 +41,21 @@ def test_isolation_forest_invariants(spark, work_dir):
     assert {r.trans_num: r.anomaly_score for r in loaded.collect()} == a
 
 
+def test_scored_training_rows_are_stored_without_features(spark):
+    _, scored = iforest.fit_and_score(_anomaly_rows(spark, 60, 0))
+    assert scored.columns == ["trans_num", "is_fraud", "anomaly_score", "anomaly"]
+    assert scored.count() == 60
+
+
+def test_details_of_ranked_rows_come_once(spark):
+    from helpers import tx_rows
+
+    tx = tx_rows(spark, [{"trans_num": f"t{i}", "amt": float(i), "merchant": f"m{i}"} for i in range(9)])
+    top = spark.createDataFrame([(1, "t7"), (2, "t3"), (3, "gone")], "rank int, trans_num string")
+    found = with_details(top, tx.unionByName(tx)).orderBy("rank").collect()
+    assert [(r.rank, r.trans_num, r.amt, r.merchant) for r in found] == [(1, "t7", 7.0, "m7"), (2, "t3", 3.0, "m3")]
+
+
 def test_planted_rows_score_lowest_for_any_seed():
     rng = np.random.default_rng(3)
     x = np.concatenate([rng.normal(size=(600, 6)), np.tile([3.0, -2.0, 1.0, -4.0, 5.0, 9.0], (4, 1)) * 4])

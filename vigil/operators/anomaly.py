@@ -186,8 +186,8 @@ def fit_isolation_forest(
     """Fit the scaling, the rotation and the forest on ``df`` (one row per transaction).
 
     With ``keep_scores`` it returns ``(model, scored)``: the training rows
-    already scored and stored, so callers scoring the same rows do not
-    traverse the forest twice.
+    already scored and stored, without their features, so callers scoring the
+    same rows do not traverse the forest twice.
 
     The rows are stored first: the fit reads them about ten times, and each
     time would otherwise remove the re-deliveries again.
@@ -234,7 +234,7 @@ def fit_isolation_forest(
     grown = picks.groupBy("tree").applyInPandas(grow, "tree int, nodes string").orderBy("tree").collect()
     model.trees = [json.loads(r["nodes"]) for r in grown]
 
-    scored = written(_with_strength(df, model), "anomaly-strengths")
+    scored = written(_with_strength(df, model).drop(*features), "anomaly-strengths")
     share = contamination_for(n, cfg)
     model.offset = float(exact_quantiles(scored, ["_raw"], share)["_raw"])
     return (model, scored) if keep_scores else model

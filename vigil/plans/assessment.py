@@ -79,27 +79,29 @@ def score_unlabelled_transactions(spark: SparkSession, tables_dir: str, model_pa
     return written(scores, "fraud-scores")
 
 
+def with_details(top: DataFrame, tx: DataFrame) -> DataFrame:
+    """A few ranked rows with the details of their transactions; only these transactions' deliveries are moved."""
+    columns = ["trans_num", "trans_date_trans_time", "amt", "merchant", "category"]
+    top = cut_lineage(top)
+    deliveries = tx.select(*columns).join(F.broadcast(top.select("trans_num")), "trans_num", "left_semi")
+    return top.join(deduplicate_transactions(deliveries), "trans_num")
+
+
 def top_anomalies(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     scores = detect_anomalies(spark, tables_dir)
-    details = deduplicate_transactions(
-        transactions(spark, tables_dir), ["trans_date_trans_time", "amt", "merchant", "category"]
-    )
     top = scores.select("trans_num", "anomaly_score").orderBy("anomaly_score", "trans_num").limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("anomaly_score", "trans_num")).cast("int"))
-    return ranked.join(details, "trans_num").select(
+    return with_details(ranked, transactions(spark, tables_dir)).select(
         "rank", "trans_num", "trans_date_trans_time", "amt", "merchant", "category", "anomaly_score"
     )
 
 
 def top_fraud_probabilities(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     scores = classify_fraud(spark, tables_dir)
-    details = deduplicate_transactions(
-        transactions(spark, tables_dir), ["trans_date_trans_time", "amt", "merchant", "category"]
-    )
     order = [F.desc("fraud_probability"), F.asc("trans_num")]
     top = scores.select("trans_num", "is_fraud", "fraud_probability").orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.join(details, "trans_num").select(
+    return with_details(ranked, transactions(spark, tables_dir)).select(
         "rank", "trans_num", "trans_date_trans_time", "amt", "merchant", "category", "is_fraud", "fraud_probability"
     )
 
